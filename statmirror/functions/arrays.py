@@ -1,0 +1,21 @@
+"""Array helpers that settle repeats inside one row, so that no shuffle is needed."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly `value` once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def last_per_key(items: Column, key: str) -> Column:
+    """Keep the greatest struct for each value of `key`, which must be the first field."""
+    return let(
+        F.sort_array(items),
+        lambda ordered: F.filter(
+            ordered, lambda item, i: ~item[key].eqNullSafe(F.get(ordered, i + 1)[key])
+        ),
+    )
