@@ -26,6 +26,7 @@ def split_into_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tupl
     """
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
+        yield "undated", rows
         return
     bounds = [first + (last - first) * step // count for step in range(count + 1)]
     column, kind = F.col(arrival), rows.schema[arrival].dataType

@@ -78,6 +78,8 @@ class MergeTable(_StoredTable):
 
     def add(self, load: str, rows: DataFrame) -> DataFrame:
         """Commit a load and return it as stored. A load that is already there is left alone."""
+        if not load or load.startswith("_"):
+            raise ValueError(f"a load needs a name that does not start with '_': {load!r}")
         for version in self._folder.finished():
             if version.label == load:
                 return self._scan([version], self.schema)
