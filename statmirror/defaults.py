@@ -10,6 +10,7 @@ HISTORY_SUFFIX = ".data.1.History"
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 FIRST_QUARTER = QUARTERS[0]
 ANNUAL_PERIOD = "Q05"
+PERIODS = (*QUARTERS, ANNUAL_PERIOD)
 
 HEADLINE_DIR = "pr"
 HEADLINE_SERIES = "PRS30006032"

@@ -1,5 +1,7 @@
 """Trimming, missing-value tokens and marker-based slicing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,24 +19,26 @@ MISSING_TOKENS = (
 )
 
 
-def _starts_visibly(text: Column) -> Column:
-    return text.between("!", "~")
-
-
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; a blank becomes the empty string.
 
-    Trimming by a character set is several times slower than trimming spaces, so it is kept for
-    the rare text that does not begin and end in visible ASCII once its spaces are gone.
+    Trimming by a character set is several times slower than trimming spaces, so it is skipped for
+    ASCII text that begins and ends in a visible character once its spaces are gone.
     """
     unpadded = F.trim(text)
-    done = _starts_visibly(unpadded) & _starts_visibly(F.substring(unpadded, -1, 1))
+    is_ascii = F.length(text) == F.octet_length(text)
+    done = is_ascii & (unpadded >= "!") & (F.substring(unpadded, -1, 1) >= "!")
     return F.when(done, unpadded).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
+def strip_code(code: Column, usual: Sequence[str]) -> Column:
+    """Like `strip`, but nearly free for a column that mostly holds one of a few exact codes."""
+    return F.when(code.isin(*usual), code).otherwise(F.btrim(code, F.lit(WHITESPACE)))
+
+
 def has_content(text: Column) -> Column:
-    """Whether the text holds anything but white space."""
-    return _starts_visibly(text) | (F.btrim(text, F.lit(WHITESPACE)) != "")
+    """Whether the text holds anything but white space. Its first character usually tells."""
+    return text.between("!", "~") | (F.btrim(text, F.lit(WHITESPACE)) != "")
 
 
 def null_if_missing(text: Column) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from statmirror.defaults import QUARTERS
-from statmirror.operators.observations import figure_means
 
 # Growth is the median of the last few yearly rates, which one restated figure cannot move.
 GROWTH_STEPS = 5
@@ -87,55 +89,56 @@ def population_errors(forecasts: DataFrame, figures: DataFrame) -> DataFrame:
     return errors.withColumn("ratio", F.try_divide("error", "baseline_error"))
 
 
-def recent_quarters(rows: DataFrame, year: int) -> DataFrame:
-    """The quarter means that a forecast of `year` is made from and judged by."""
-    recent = F.col("year").between(year - TRAINING_YEARS, year)
-    return figure_means(rows.where(recent & F.col("period").isin(*QUARTERS))).drop("n")
-
-
-def forecast_quarters(quarters: DataFrame, year: int) -> DataFrame:
-    """Forecast each series' quarters of `year` from earlier years as level + drift + season.
-
-    All three are medians, so that a tenfold slip does not carry into the forecast. The `baseline`
-    repeats the year before. Every step is by series, which has 24 rows at most, in one shuffle.
-    """
+@F.pandas_udf(ArrayType(DoubleType()))
+def _next_year(histories: pd.Series) -> pd.Series:
+    """Level + drift + season for a batch of series, each a row of quarters with NaN for gaps."""
     per_year = len(QUARTERS)
-    series = Window.partitionBy("series_id")
-    same_quarter = Window.partitionBy("series_id", "period")
-    value, step, level = F.col("value"), F.col("step"), F.col("level")
-    offset = F.array_position(F.lit(list(QUARTERS)), F.col("period")) - 1
-    by_step = same_quarter.orderBy("step")
-    slope = (value - F.lag(value).over(by_step)) / (step - F.lag(step).over(by_step))
-    parts = (
-        quarters.where(F.col("year").between(year - TRAINING_YEARS, year - 1))
-        .repartition("series_id")
-        .withColumn("step", (F.col("year") - year) * per_year + offset)
-        .withColumn("slope", slope)
-        .withColumn("drift", F.median("slope").over(series))
-        .withColumn("recent", F.count_if(step >= -COMPLETE_YEARS * per_year).over(series))
-        .where(F.col("recent") == COMPLETE_YEARS * per_year)
-        .withColumn("level", value - F.col("drift") * step)
-        .withColumn("swing", level - F.avg(level).over(Window.partitionBy("series_id", "year")))
-        .withColumn("season", F.median("swing").over(same_quarter))
-        .where(F.col("year") == year - 1)
+    values = np.stack(histories)
+    drift = np.nanmedian(values[:, per_year:] - values[:, :-per_year], axis=1, keepdims=True)
+    drift /= per_year
+    flat = values - drift * np.arange(-values.shape[1], 0)
+    years = flat.reshape(len(values), -1, per_year)
+    season = np.nanmedian(years - years.mean(axis=2, keepdims=True), axis=1)
+    level = np.median((years[:, -1] - season)[:, -LEVEL_QUARTERS:], axis=1, keepdims=True)
+    return pd.Series(list(level + drift * np.arange(per_year) + season))
+
+
+def forecast_quarters(rows: DataFrame, year: int) -> DataFrame:
+    """Forecast each series' quarters of `year` from its usable rows of earlier years.
+
+    Level, drift and season are all medians, so a tenfold slip does not carry into the `forecast`.
+    Beside it stand the `baseline`, which repeats the year before, and the `actual` value if known.
+    One aggregate turns a series, however many rows it has, into a fixed row of quarter means.
+    """
+    per_year, first = len(QUARTERS), year - TRAINING_YEARS
+    past, required = TRAINING_YEARS * per_year, COMPLETE_YEARS * per_year
+    names = F.lit(list(QUARTERS))
+    step = (F.col("year") - first) * per_year + F.array_position(names, F.col("period")) - 1
+    means = [F.avg(F.when(F.col("step") == i, F.col("value"))) for i in range(past + per_year)]
+    series = (
+        rows.where(F.col("year").between(first, year) & F.col("period").isin(*QUARTERS))
+        .withColumn("step", step)
+        .groupBy("series_id")
+        .agg(F.array(*means[:past]).alias("history"), F.array(*means[past:]).alias("actual"))
+        .where(F.forall(F.slice("history", -required, required), F.isnotnull))
+    )
+    quarters = F.arrays_zip(
+        names.alias("period"),
+        F.col("forecast"),
+        F.slice("history", -per_year, per_year).alias("baseline"),
+        F.col("actual"),
     )
-    latest_level = F.median(F.when(step >= -LEVEL_QUARTERS, level - F.col("season"))).over(series)
-    forecast = latest_level + F.col("drift") * offset + F.col("season")
-    return parts.select("series_id", "period", forecast.alias("forecast"), value.alias("baseline"))
+    return series.withColumn("forecast", _next_year("history")).select("series_id", F.inline(quarters))
 
 
-def quarter_errors(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
+def quarter_errors(forecasts: DataFrame) -> DataFrame:
     """One row: the median absolute error of forecasts and baseline per series, and of their ratio.
 
     Series that the baseline gets exactly right have no ratio and are not counted.
     """
-    per_series = (
-        forecasts.join(actual, ["series_id", "period"])
-        .groupBy("series_id")
-        .agg(
-            F.sum(F.abs(F.col("forecast") - F.col("value"))).alias("error"),
-            F.sum(F.abs(F.col("baseline") - F.col("value"))).alias("baseline_error"),
-        )
+    per_series = forecasts.groupBy("series_id").agg(
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("error"),
+        F.sum(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_error"),
     )
     return per_series.where(F.col("baseline_error") >= 1e-6).agg(
         F.count("*").alias("series"),

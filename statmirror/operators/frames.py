@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from statmirror.functions.text import strip
+from statmirror.functions.text import strip, strip_code
 
 
 def _column(name: str) -> Column:
@@ -32,10 +32,15 @@ def all_present(*names: str) -> Column:
     return reduce(and_, map(F.isnotnull, names))
 
 
-def trim_all_strings(rows: DataFrame) -> DataFrame:
-    """Trim Unicode white space from every text cell; other types pass through."""
+def trim_all_strings(rows: DataFrame, **usual_codes: Sequence[str]) -> DataFrame:
+    """Trim Unicode white space from every text cell; other types pass through.
+
+    Naming a column's usual codes only makes this faster.
+    """
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: strip(_column(name)) for name in texts})
+    trimmed = {name: strip(_column(name)) for name in texts if name not in usual_codes}
+    trimmed |= {name: strip_code(_column(name), codes) for name, codes in usual_codes.items()}
+    return rows.withColumns(trimmed)
 
 
 def strip_column_names(rows: DataFrame) -> DataFrame:

@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.defaults import ANNUAL_PERIOD
+from statmirror.defaults import ANNUAL_PERIOD, PERIODS
 from statmirror.functions.numbers import finite_or_null, is_finite, steady_mean
 from statmirror.operators.frames import all_present, trim_all_strings
+from statmirror.operators.joins import lookup
 from statmirror.operators.ranking import first_per_group, highest_first, top_n
 
 # What identifies a figure. Revisions and repeated deliveries share it.
 FIGURE_KEY = ("series_id", "year", "period")
 
 
+def trimmed(rows: DataFrame) -> DataFrame:
+    """Trim every text cell."""
+    return trim_all_strings(rows, period=PERIODS)
+
+
 def clean(rows: DataFrame) -> DataFrame:
     """Trim every text cell, and turn NaN and infinite values into null."""
-    return trim_all_strings(rows).withColumn("value", finite_or_null(F.col("value")))
+    return trimmed(rows).withColumn("value", finite_or_null(F.col("value")))
 
 
 def complete(rows: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def complete(rows: DataFrame) -> DataFrame:
 
 def usable(rows: DataFrame) -> DataFrame:
     """The complete rows, trimmed. Filtering first lets the tests reach the Parquet scan."""
-    return trim_all_strings(complete(rows))
+    return trimmed(complete(rows))
 
 
 def is_annual() -> Column:
@@ -59,7 +65,7 @@ def extract(
     """The chosen columns of rows from a year on, below a value, and with a series prefix."""
     value = F.col("value")
     in_range = rows.where((F.col("year") >= from_year) & (value < below_value) & is_finite(value))
-    return trim_all_strings(in_range).where(F.col("series_id").startswith(prefix)).select(*columns)
+    return trimmed(in_range).where(F.col("series_id").startswith(prefix)).select(*columns)
 
 
 def annual_row_counts(rows: DataFrame) -> DataFrame:
@@ -76,6 +82,15 @@ def figure_means(rows: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_figures(rows: DataFrame, having: Column) -> DataFrame:
+    """The rows of the figures that meet an aggregate condition.
+
+    Most figures are published once. One hash aggregate keeps them out of costlier steps.
+    """
+    chosen = rows.groupBy(*FIGURE_KEY).agg(having.alias("chosen")).where("chosen")
+    return lookup(rows, chosen.drop("chosen"), FIGURE_KEY, "left_semi")
+
+
 def peak_row(rows: DataFrame, series_id: str, period: str) -> DataFrame:
     """The single highest row of one series and period, the earliest year on a tie."""
     matching = filter_series_period(rows, series_id, period).select(*FIGURE_KEY, "value")

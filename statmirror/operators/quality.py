@@ -8,11 +8,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmirror.defaults import ANNUAL_PERIOD, QUARTERS
+from statmirror.defaults import ANNUAL_PERIOD, PERIODS, QUARTERS
 from statmirror.functions.numbers import from_millionths, to_millionths
-from statmirror.functions.text import strip
+from statmirror.functions.text import strip_code
 from statmirror.operators.frames import all_present
-from statmirror.operators.observations import FIGURE_KEY, clean
+from statmirror.operators.joins import lookup
+from statmirror.operators.observations import FIGURE_KEY, clean, rows_of_figures
 from statmirror.sources.data_files import ROWS, Load
 
 # Rank error of at most 0.1%, and a standard error of 0.8% in 8 KiB per distinct count.
@@ -39,23 +40,22 @@ def line_counts(load: Load) -> DataFrame:
 def repeated_figures(observations: DataFrame) -> DataFrame:
     """The figures with several rows: how many, from how many releases, and how far apart."""
     rows = clean(observations.where(all_present(*FIGURE_KEY)))
-    per_figure = rows.groupBy(*FIGURE_KEY).agg(
+    repeated = rows_of_figures(rows, F.count("*") > 1)
+    return repeated.groupBy(*FIGURE_KEY).agg(
         F.count("*").alias("n"),
         F.count_distinct("released_at").alias("releases"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    return per_figure.where(F.col("n") > 1)
 
 
 def annual_agreement(rows: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Compare each annual row with the mean of its year's four quarters."""
-    periods = (*QUARTERS, ANNUAL_PERIOD)
     means = (
         rows.withColumn("value", to_millionths(F.col("value")))
         .groupBy("series_id", "year")
-        .agg(*(F.avg(F.when(F.col("period") == p, F.col("value"))).alias(p) for p in periods))
+        .agg(*(F.avg(F.when(F.col("period") == p, F.col("value"))).alias(p) for p in PERIODS))
     )
     annual, quarters = F.col(ANNUAL_PERIOD), [F.col(name) for name in QUARTERS]
     quarter_mean = reduce(add, quarters) / len(quarters)
@@ -137,14 +137,15 @@ def series_counts(rows: DataFrame) -> DataFrame:
 def audit_rows(observations: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` rows from each year's kept rows and from its `removed` annual rows.
 
-    Each row gets a random ticket and the lowest win. Every task passes on only its own winners.
+    Each row gets a random ticket and the lowest win. Only tickets that can win are sorted: the
+    cut-off leaves several times `size` per group, and falls short with odds below 1e-40.
     """
-    ticketed = observations.select(
-        *FIGURE_KEY,
-        "value",
-        "footnote_codes",
-        strip(F.col("period")).eqNullSafe(ANNUAL_PERIOD).alias("removed"),
-        F.rand(seed).alias("ticket"),
-    )
-    place = F.row_number().over(Window.partitionBy("year", "removed").orderBy("ticket"))
-    return ticketed.withColumn("place", place).where(F.col("place") <= size).drop("ticket", "place")
+    removed = strip_code(F.col("period"), PERIODS).eqNullSafe(ANNUAL_PERIOD).alias("removed")
+    rows = observations.select(*FIGURE_KEY, "value", "footnote_codes", removed)
+    # As a struct, the key also matches where the year is null.
+    grouped = rows.withColumn("group", F.struct("year", "removed"))
+    cutoffs = grouped.groupBy("group").agg(((4 * size + 100) / F.count("*")).alias("cutoff"))
+    ticketed = lookup(grouped.withColumn("ticket", F.rand(seed)), cutoffs, "group")
+    place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
+    drawn = ticketed.where(F.col("ticket") < F.col("cutoff")).withColumn("place", place)
+    return drawn.where(F.col("place") <= size).select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statmirror.functions.numbers import rounded_mean
 from statmirror.operators import yearly
 from statmirror.operators.frames import all_present
-from statmirror.operators.observations import FIGURE_KEY, clean, complete, quarterly
+from statmirror.operators.observations import FIGURE_KEY, clean, complete, quarterly, rows_of_figures
 from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
@@ -21,8 +21,7 @@ from statmirror.sources.tables import SCHEMAS
 def split_into_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut a table into named loads over equal spans of `arrival`, a time or a serial number.
 
-    Every row is in exactly one load. The bounds are pushed into the scan, so a table kept in order
-    of arrival is read about once in all.
+    Every row is in exactly one load, and the same table always gives the same names.
     """
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
@@ -83,7 +82,8 @@ class BestYearReport:
 
 def revisions(rows: DataFrame) -> DataFrame:
     """Each release of usable rows that changed a figure, numbered per figure as `revision`."""
-    published = rows.groupBy(*FIGURE_KEY, "released_at").agg(
+    varying = rows_of_figures(rows, F.min("value") < F.max("value"))
+    published = varying.groupBy(*FIGURE_KEY, "released_at").agg(
         rounded_mean(F.col("value")).alias("value")
     )
     releases = Timeline(FIGURE_KEY, ["released_at"])

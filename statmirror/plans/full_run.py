@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmirror.concurrency import side_by_side
 from statmirror.defaults import (
     BASE_URL,
     FIRST_QUARTER,
@@ -84,10 +85,15 @@ def run(
     pages = pages_to_sync(publisher.pages())
     if settings.require_listing and pages.isEmpty():
         raise NoListingError(f"no usable index page under {settings.base_url}")
-    publish(sync.sync(mirror, pages, publisher), settings.output_dir, "receipts")
+    receipts = sync.sync(mirror, pages, publisher)
     snapshot_receipts = sync.store_snapshots(mirror.store, publisher.responses())
-    publish(snapshot_receipts, settings.output_dir, "snapshot_receipts")
-    return report_from_store(spark, settings.store_root, settings.output_dir, estimates)
+    reports, *_ = side_by_side(
+        spark,
+        partial(report_from_store, spark, settings.store_root, settings.output_dir, estimates),
+        partial(publish, receipts, settings.output_dir, "receipts"),
+        partial(publish, snapshot_receipts, settings.output_dir, "snapshot_receipts"),
+    )
+    return reports
 
 
 def report_from_store(
@@ -106,19 +112,27 @@ def report_from_store(
     if not store.exists():
         raise FileNotFoundError(f"there is no store at {store_root}")
     objects = store.read()
-    rows = ingest_files(current_files(objects), output_dir, "current_rows").rows
+    rows, snapshots = side_by_side(
+        spark,
+        lambda: ingest_files(current_files(objects), output_dir, "current_rows").rows,
+        lambda: materialize(sync.stored_snapshots(objects)),
+    )
     counted = observations.exclude_period(observations.complete(rows))
-    snapshots = materialize(sync.stored_snapshots(objects))
-    peak = observations.peak_row(counted, series_id, period)
     reports = {
-        "row_count_audit": observations.annual_row_counts(rows),
-        "best_year": yearly.best_years(yearly.yearly_sums(counted)).orderBy("series_id", "year"),
-        "series_peak": population.attach_population(
-            peak, population.national_figures(snapshots), estimates
+        "row_count_audit": lambda: observations.annual_row_counts(rows),
+        "best_year": lambda: yearly.best_years(yearly.yearly_sums(counted)).sort("series_id", "year"),
+        "series_peak": lambda: population.attach_population(
+            observations.peak_row(counted, series_id, period),
+            population.national_figures(snapshots),
+            estimates,
         ),
-        "population_stats": population.statistics_by_position(snapshots, "endpoint"),
+        "population_stats": lambda: population.statistics_by_position(snapshots, "endpoint"),
     }
-    return {name: publish(report, output_dir, name) for name, report in reports.items()}
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, publish(reports[name](), output_dir, name)
+
+    return dict(side_by_side(spark, *(partial(write, name) for name in reports)))
 
 
 def sync_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -62,11 +62,9 @@ def series_forecast(
     """
     output_dir = run_folder(spark, output_dir)
     rows = usable(read_table(spark, data_dir, "observations"))
-    quarters = materialize(forecasting.recent_quarters(rows, year))
-    forecasts = publish(forecasting.forecast_quarters(quarters, year), output_dir, "series_forecast")
-    errors = forecasting.quarter_errors(forecasts, quarters.where(F.col("year") == year))
-    publish(errors, output_dir, "series_forecast_error")
-    return forecasts.drop("baseline")
+    forecasts = publish(forecasting.forecast_quarters(rows, year), output_dir, "series_forecast")
+    publish(forecasting.quarter_errors(forecasts), output_dir, "series_forecast_error")
+    return forecasts.select("series_id", "period", "forecast")
 
 
 def series_clusters(

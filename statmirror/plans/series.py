@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from statmirror.defaults import FIRST_QUARTER, HEADLINE_SERIES, REPORT_YEARS
 from statmirror.functions.text import has_content
 from statmirror.operators import observations, yearly
-from statmirror.operators.frames import trim_all_strings
 from statmirror.operators.observations import FIGURE_KEY
 from statmirror.operators.ranking import first_per_group, highest_first, number_rows, top_ranks
 from statmirror.sources.reports import publish, publish_in_all_formats
@@ -98,7 +97,7 @@ def clean_observations(
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all rows, and those that the annual-row filter keeps and removes."""
-    rows = trim_all_strings(read_table(spark, data_dir, "observations"))
+    rows = observations.trimmed(read_table(spark, data_dir, "observations"))
     return observations.annual_row_counts(rows)
 
 

@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Outputs have a handful of subfolders; keeping them all open saves a sort before the write.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A run has more stages than the default cache holds, and streams repeat them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketches per year and period fit in memory; the default falls back to a sort at 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Streaming state that never expires would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

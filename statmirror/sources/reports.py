@@ -61,11 +61,11 @@ def read_report(
     schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read the report in force, which is the last one written to its end."""
-    versions = VersionedFolder(spark, f"{output_dir}/{name}").finished()
-    if not versions:
+    version = VersionedFolder(spark, f"{output_dir}/{name}").latest()
+    if version is None:
         raise FileNotFoundError(f"no report {name!r} has been published in {output_dir}")
     options = _READ_OPTIONS.get(file_format, {})
-    return spark.read.load(versions[-1].path, file_format, schema, **options)
+    return spark.read.load(version.path, file_format, schema, **options)
 
 
 def publish_in_all_formats(

@@ -40,13 +40,16 @@ class _StoredTable(ABC):
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._folder.finished())
+        return self._folder.latest() is not None
 
     def _live(self) -> list[Version]:
         """The last compacted version and all that followed it."""
-        versions = self._folder.finished()
-        start = max((i for i, v in enumerate(versions) if v.label == _COMPACTED), default=0)
-        return versions[start:]
+        live = []
+        for version in self._folder.finished():
+            live.insert(0, version)
+            if version.label == _COMPACTED:
+                break
+        return live
 
     def _scan(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
@@ -80,9 +83,8 @@ class MergeTable(_StoredTable):
         """Commit a load and return it as stored. A load that is already there is left alone."""
         if not load or load.startswith("_"):
             raise ValueError(f"a load needs a name that does not start with '_': {load!r}")
-        for version in self._folder.finished():
-            if version.label == load:
-                return self._scan([version], self.schema)
+        if stored := self._folder.latest(load):
+            return self._scan([stored], self.schema)
         merged = self._merge(rows).select(*self.columns)
         return self._write(merged, self._folder.next_version(load))
 
@@ -118,8 +120,7 @@ class KeyedTable(_StoredTable):
         A table that has already been started stays as it is.
         """
         if not self.exists():
-            pointer = self.spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
-            self._write(pointer, self._folder.next_version(_ADOPTED))
+            self._folder.write_pointer(self._folder.next_version(_ADOPTED), path)
 
     def commit(self, changes: DataFrame) -> DataFrame:
         """Apply a change set, whole or not at all, and return it as stored.
@@ -171,6 +172,6 @@ class KeyedTable(_StoredTable):
     def _changes(self, versions: Sequence[Version]) -> DataFrame:
         if not versions or versions[0].label != _ADOPTED:
             return self._scan(versions, f"{self.schema}, {CHANGE} string, {_VERSION} bigint")
-        path = self._scan(versions[:1], "path string").first().path
-        adopted = self.puts(self.spark.read.schema(self.schema).parquet(path))
-        return adopted.withColumn(_VERSION, F.lit(0)).unionByName(self._changes(versions[1:]))
+        rows = self.spark.read.schema(self.schema).parquet(self._folder.read_pointer(versions[0]))
+        adopted = self.puts(rows).withColumn(_VERSION, F.lit(0))
+        return adopted.unionByName(self._changes(versions[1:])) if versions[1:] else adopted

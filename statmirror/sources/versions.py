@@ -8,11 +8,14 @@ rename. Nothing is overwritten or deleted. A root has one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _FOLDER_NAME = re.compile(r"v(\d{8,})(?:-([\w.-]+))?", re.ASCII)
+_SUCCESS, _POINTER = "_SUCCESS", "_POINTER"
 
 
 class Version(NamedTuple):
@@ -30,16 +33,17 @@ class VersionedFolder:
         self.root = root.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._known_finished: set[Version] = set()
 
-    def finished(self) -> list[Version]:
-        """The versions whose write completed, oldest first."""
-        self._known_finished.update(
-            version
-            for version in set(self._started()) - self._known_finished
-            if self._files.exists(self._path(f"{version.path}/_SUCCESS"))
-        )
-        return sorted(self._known_finished)
+    def finished(self, label: str | None = None) -> Iterator[Version]:
+        """The versions whose write completed, newest first; with a label, only those of it."""
+        for version in sorted(self._started(), reverse=True):
+            if label in (None, version.label):
+                if self._files.exists(self._path(f"{version.path}/{_SUCCESS}")):
+                    yield version
+
+    def latest(self, label: str | None = None) -> Version | None:
+        """The newest version whose write completed, if any."""
+        return next(self.finished(label), None)
 
     def next_version(self, label: str = "") -> Version:
         """A version numbered after all that were started, finished or not."""
@@ -49,6 +53,19 @@ class VersionedFolder:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         return Version(number, label, f"{self.root}/{name}")
 
+    def write_pointer(self, version: Version, target: str) -> None:
+        """Commit a version that names a table elsewhere instead of holding rows."""
+        path = self._path(target)
+        absolute = path.getFileSystem(self._files.getConf()).getFileStatus(path).getPath()
+        for name, content in ((_POINTER, absolute.toString().encode()), (_SUCCESS, b"")):
+            with closing(self._files.create(self._path(f"{version.path}/{name}"), False)) as file:
+                file.write(content)
+
+    def read_pointer(self, version: Version) -> str:
+        """The table that such a version names."""
+        with closing(self._files.open(self._path(f"{version.path}/{_POINTER}"))) as file:
+            return file.readAllBytes().decode()
+
     def _started(self) -> list[Version]:
         root = self._path(self.root)
         if not self._files.exists(root):

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import zip_longest
 from typing import ClassVar
 
@@ -23,27 +21,6 @@ ARRIVAL = {
     "api_responses": "response_id",
 }
 
-# State that never expires outgrows the heap, so it is kept in RocksDB.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
 
 def read_stream(
     spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None
@@ -62,7 +39,9 @@ class StreamJob(ABC):
     must leave the same result when it is repeated, whole or in part.
     """
 
+    # The tables that the job reads as streams, and the columns of them that it does not need.
     inputs: ClassVar[tuple[str, ...]]
+    unread: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,7 +50,7 @@ class StreamJob(ABC):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that is planned on the streams, given in the order of `inputs`."""
         (stream,) = streams
-        return stream
+        return stream.drop(*self.unread)
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, name: str) -> None:
@@ -84,31 +63,33 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: `every` so often, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
-            return (
-                self.prepare(*streams)
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.root}/checkpoint")
-                .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch{number}"))
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch{number}"))
+            .trigger(**trigger)
+            .start()
+        )
 
     def backfill(self, data_dir: str, deliveries: int) -> DataFrame:
         """Feed a data folder's tables through the job in order of arrival; return the result.
 
         After each delivery the query starts from its checkpoint, reads what is new, and stops.
         """
-        spark = self.spark
-        landings = {table: f"{self.root}/landing/{table}" for table in self.inputs}
         loads = [
-            split_into_loads(read_table(spark, data_dir, table), ARRIVAL[table], deliveries)
+            split_into_loads(read_table(self.spark, data_dir, table), ARRIVAL[table], deliveries)
             for table in self.inputs
         ]
         for delivery in zip_longest(*loads):
-            for table, load in zip(self.inputs, delivery, strict=True):
-                if load:
-                    MergeTable(spark, landings[table], SCHEMAS[table]).add(*load)
-            streams = [read_stream(spark, f"{path}/*", table) for table, path in landings.items()]
-            self.start(*streams).awaitTermination()
+            self.start(*map(self._land, self.inputs, delivery)).awaitTermination()
         return self.result()
+
+    def _land(self, table: str, load: tuple[str, DataFrame] | None) -> DataFrame:
+        """Put a load, if there is one, in the table's landing folder; return that folder's stream."""
+        folder = f"{self.root}/landing/{table}"
+        if load:
+            name, rows = load
+            rows = rows.drop(*self.unread)
+            MergeTable(self.spark, folder, rows.schema.toDDL()).add(name, rows)
+        return read_stream(self.spark, f"{folder}/*", table)

@@ -140,6 +140,7 @@ class FetchOutagesStream(StreamJob):
     """
 
     inputs = ("listing_pages", "api_responses")
+    unread = ("html", "body")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -17,6 +17,9 @@ from statmirror.streaming.base import StreamJob
 
 LATE_AFTER_HOURS = 24
 
+# Two deliveries are the same row if they differ only in when they were loaded.
+_ROW_IDENTITY = (*FIGURE_KEY, "value", "footnote_codes", "released_at")
+
 
 def _from_latest_file(figures: DataFrame) -> DataFrame:
     return first_per_group(figures, FIGURE_KEY, [F.desc("last_modified"), F.desc("file")])
@@ -55,14 +58,12 @@ class BestYearStream(StreamJob):
     """Keeps the best-year report current. A batch rewrites only the series that it touches."""
 
     inputs = ("observations",)
+    unread = ("footnote_codes", "released_at", "loaded_at")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.report = BestYearReport(spark, root)
 
-    def prepare(self, observations: DataFrame) -> DataFrame:
-        return observations.select(*FIGURE_KEY, "value")
-
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         self.report.refresh(name, batch)
 
@@ -92,6 +93,14 @@ class PopulationStatsStream(StreamJob):
         return self.statistics.read()
 
 
+def _in_both(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The distinct rows that two sets of deliveries share. Nulls match, and so do NaNs."""
+    released = F.col("released_at")
+    late_ones = new.where(released <= old.agg(F.max(released)).scalar())
+    recent_ones = old.where(released >= new.agg(F.min(released)).scalar())
+    return recent_ones.select(*_ROW_IDENTITY).intersect(late_ones.select(*_ROW_IDENTITY))
+
+
 def _add_up_days(counts: DataFrame) -> DataFrame:
     names = ("delivered", "distinct_rows", "late_rows")
     return counts.groupBy("release_day").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
@@ -100,36 +109,37 @@ def _add_up_days(counts: DataFrame) -> DataFrame:
 class ReleaseVolumeStream(StreamJob):
     """Counts deliveries, distinct rows and late arrivals per release day.
 
-    Repeats are recognised by a streaming aggregate that remembers in which batches each row came.
-    `dropDuplicates` would send every copy of a row to one task; an aggregate combines them first.
+    Since a repeat may come at any time, every distinct row has to be remembered for good. They are
+    kept as a Parquet table, which takes a fraction of the time and space of streaming state, and
+    a batch is compared with it only where their release times overlap.
     """
 
     inputs = ("observations",)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self.seen = MergeTable(
+            spark,
+            f"{root}/seen",
+            "series_id string, year bigint, period string, value double, footnote_codes string, "
+            "released_at timestamp_ntz, delivered bigint, late_rows bigint, batch string",
+        )
         schema = "release_day date, delivered bigint, distinct_rows bigint, late_rows bigint"
         self.days = MergeTable(spark, f"{root}/days", schema, _add_up_days)
 
-    def prepare(self, observations: DataFrame) -> DataFrame:
-        day, one = F.to_date("released_at").alias("release_day"), F.lit(1)
+    def apply_batch(self, batch: DataFrame, name: str) -> None:
         deadline = F.col("released_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-        late = (F.col("loaded_at") > deadline).cast("int")
-        deliveries = observations.select(day, one.alias("delivered"), late.alias("late_rows"))
-
-        # In a stream the current time is that of the batch, and is the same when it is repeated.
-        stamped = observations.withColumn("batch", F.current_timestamp())
-        first_deliveries = (
-            stamped.groupBy(*observations.drop("loaded_at").columns)
-            .agg((F.min("batch") == F.max("batch")).alias("is_first"))
-            .where("is_first")
-            .select(day, one.alias("distinct_rows"))
+        distinct = batch.groupBy(*_ROW_IDENTITY).agg(
+            F.count("*").alias("delivered"),
+            F.count_if(F.col("loaded_at") > deadline).alias("late_rows"),
+            F.lit(name).alias("batch"),
         )
-        return deliveries.unionByName(first_deliveries, allowMissingColumns=True)
-
-    def apply_batch(self, batch: DataFrame, name: str) -> None:
-        # The batch must be read to its end for its state to commit, even if it is already stored.
-        self.days.add(name, materialize(_add_up_days(batch)))
+        added = self.seen.add(name, distinct)
+        repeats = _in_both(added, self.seen.read().where(F.col("batch") != name))
+        counts = added.withColumn("distinct_rows", F.lit(1)).unionByName(
+            repeats.withColumn("distinct_rows", F.lit(-1)), allowMissingColumns=True
+        )
+        self.days.add(name, counts.withColumn("release_day", F.to_date("released_at")))
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB does, on generated and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from statmirror.plans import (
@@ -134,9 +136,22 @@ JOBS = [
     (report_steps.write_report, series_sql.BEST_YEAR),
 ]
 
-every_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, generated_dir, awkward_dir):
+    """Start all selected comparisons. On tables this small, one alone leaves most cores idle."""
+    folders = {"generated": generated_dir, "awkward": awkward_dir}
+
+    def compare(tables, job, sql):
+        assert_matches_sql(job(spark, folders[tables]), sql, folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_job_matches_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("tables", ["generated", "awkward"])
+@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_job_matches_sql(request, comparisons, tables, job, sql):
+    comparisons[request.node.name].result()
