@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statmirror.functions.arrays import last_per_key, let
+from statmirror.functions.rowwise import last_per_key, let
 
 # The members of a record that the reports read.
 YEAR_MEMBER = "ID Year"

@@ -8,8 +8,8 @@ An entry gives a date, a time and a size (or a folder tag), followed by its link
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statmirror.functions.arrays import last_per_key
 from statmirror.functions.objects import is_file_of
+from statmirror.functions.rowwise import last_per_key
 from statmirror.functions.text import text_after_marker, text_between
 
 # The fixed pieces of an index page. A link's path is what follows the site root.
@@ -23,7 +23,7 @@ LINK = f'{LINK_OPEN}[^"]*+{LINK_CLOSE}'
 DETAILS = rf"(\d{{1,2}}/\d{{1,2}}/\d{{4}})\s++(\d{{1,2}}:\d{{2}})\s++([AP]M)\s++(\d++|{FOLDER_TAG})"
 ENTRY = f'{DETAILS}{LINK_OPEN}[^"]++{LINK_CLOSE}'
 
-_DATE = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _TIME = r"\A(0?[1-9]|1[0-2]):(\d{2}) [AP]M\z"
 
 

@@ -1,4 +1,4 @@
-"""Array helpers that settle repeats inside one row, so that no shuffle is needed."""
+"""Doing costly work once, and within the row, so that it needs no shuffle."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select costly, named columns in such a way that later filters reuse their values.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would parse a page or a line again for every test. It does not push one below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.operators.joins import lookup
+from statmirror.operators.joins import join_saved, lookup
 from statmirror.sources.workspace import materialize
 
 MAX_VALUES_PER_TASK = 100_000
@@ -88,11 +88,11 @@ def _clip_across_tasks(counts: DataFrame, series: DataFrame, sigmas: float) -> I
     ranges = series.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
     passes = 0
     while not ranges.isEmpty():
-        inside = counts.join(ranges, "series_id").where(value.between(F.col("low"), F.col("high")))
+        bounded = join_saved(counts, ranges, "series_id", "inner")
+        inside = bounded.where(value.between(F.col("low"), F.col("high")))
         counts = materialize(inside.select("series_id", "value", "n"))
         means = counts.groupBy("series_id").agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-        # Saved, because an aggregate on the join's own key would stop Spark from splitting it.
-        centred = materialize(lookup(counts, means, "series_id", "inner"))
+        centred = lookup(counts, means, "series_id", "inner")
         variance = F.try_divide(F.sum(n * (value - mean) ** 2), F.sum(n) - 1)
         moments = centred.groupBy("series_id", "mean").agg(
             F.sum(n).alias("kept"),

@@ -128,7 +128,8 @@ def forecast_quarters(rows: DataFrame, year: int) -> DataFrame:
         F.slice("history", -per_year, per_year).alias("baseline"),
         F.col("actual"),
     )
-    return series.withColumn("forecast", _next_year("history")).select("series_id", F.inline(quarters))
+    modelled = series.withColumn("forecast", _next_year("history"))
+    return modelled.select("series_id", F.inline(quarters))
 
 
 def quarter_errors(forecasts: DataFrame) -> DataFrame:

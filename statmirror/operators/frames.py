@@ -18,15 +18,6 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def computed_once(*columns: Column) -> Column:
-    """Select costly, named columns in such a way that later filters reuse their values.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a page or a line again for every test. It does not push one below a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def all_present(*names: str) -> Column:
     """Whether none of these columns is null."""
     return reduce(and_, map(F.isnotnull, names))

@@ -1,22 +1,35 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+Adaptive execution splits a hot key over many tasks, but only if both sides of the join are plain
+shuffles and no later step relies on the join's partitioning. These joins see to both.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from statmirror.functions.rowwise import computed_once
 from statmirror.sources.workspace import materialize
 
 
+def join_saved(rows: DataFrame, saved: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """Join many rows to a written table that has one row per key.
+
+    The planner knows a written table's size. Within `spark.sql.autoBroadcastJoinThreshold` it is
+    broadcast and `rows` is never shuffled; beyond that, hot keys are split.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    joined = rows.join(saved, keys, how)
+    # The keys go on as new columns. A later aggregate by them then combines and shuffles for
+    # itself, instead of requiring each key to stay in one task of the join.
+    return joined.select(computed_once(*map(F.col, keys)), *joined.columns[len(keys) :])
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows to a derived table that has one row per key.
-
-    The table is written first, which gives the planner its measured size. Within
-    `spark.sql.autoBroadcastJoinThreshold` it is broadcast and `rows` is never shuffled. Beyond
-    that both sides are plain shuffles, the one shape in which adaptive execution can split a hot
-    key over many tasks; it cannot when a side ends in an aggregate or a window on that key.
-    """
-    return rows.join(materialize(table), on if isinstance(on, str) else list(on), how)
+    """Like `join_saved` for a derived table, which is written first and so measured."""
+    return join_saved(rows, materialize(table), on, how)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.functions.arrays import let
 from statmirror.functions.markup import (
     DETAILS,
     FOLDER_TAG,
@@ -20,8 +19,8 @@ from statmirror.functions.markup import (
     tokenize_details,
 )
 from statmirror.functions.objects import is_file_of
+from statmirror.functions.rowwise import computed_once, let
 from statmirror.functions.text import squeeze_spaces
-from statmirror.operators.frames import computed_once
 from statmirror.operators.ranking import first_per_group
 from statmirror.sources.publisher import status_is_ok
 from statmirror.sources.workspace import materialize
@@ -81,7 +80,8 @@ def linked_folders(pages: DataFrame) -> DataFrame:
     """One row per page's `dir` and `child` folder, with the time `shown_at` for the child."""
     entries = pages.select("dir", F.explode(folder_entries(F.col("html"))).alias("entry"))
     entry = F.col("entry")
-    return entries.select("dir", entry["path"].alias("child"), _entry_moment(entry).alias("shown_at"))
+    shown_at = _entry_moment(entry).alias("shown_at")
+    return entries.select("dir", entry["path"].alias("child"), shown_at)
 
 
 def fragments(html: Column) -> Column:
@@ -126,25 +126,31 @@ def _mark_superseded(links: Column) -> Column:
     return F.transform(links, mark)
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Every link of the answered pages: `pos`, `href`, `details` and `reason`.
+def _with_details(link: Column, pieces: Column) -> Column:
+    # A line with several links began in an earlier fragment.
+    earlier, lead = F.array_join(F.slice(pieces, 1, link["pos"] - 1), ""), link["lead"]
+    before = F.when(lead.contains(LINE_BREAK), lead).otherwise(F.concat(earlier, lead))
+    return F.struct(
+        link["pos"].cast("bigint").alias("pos"),
+        link["href"].alias("href"),
+        squeeze_spaces(F.substring_index(before, LINE_BREAK, -1)).alias("details"),
+        link["reason"].alias("reason"),
+    )
+
+
+def page_links(pages: DataFrame, rejected_only: bool = False) -> DataFrame:
+    """The links of the answered pages: `pos`, `href`, `details` and `reason`.
 
     The details are the text between the start of the link's line and the link. The reason says why
-    the mirror passes over the link, and is null for a listed file.
+    the mirror passes over the link, and is null for a listed file. All of it is settled within the
+    page's row, so there is no shuffle and no link carries a copy of its page.
     """
-    pieces, lead = F.col("pieces"), F.col("lead")
+    pieces = F.col("pieces")
     cut = pages.where(status_is_ok()).select(
         "listing_id", "dir", computed_once(fragments(F.col("html")).alias("pieces"))
     )
-    judged = F.sort_array(F.transform(F.transform(pieces, _link), _judged))
-    links = cut.select("listing_id", "pieces", F.inline(let(judged, _mark_superseded)))
-    # A line with several links began in an earlier fragment.
-    earlier = F.array_join(F.slice(pieces, 1, F.col("pos") - 1), "")
-    before = F.when(lead.contains(LINE_BREAK), lead).otherwise(F.concat(earlier, lead))
-    return links.select(
-        "listing_id",
-        F.col("pos").cast("bigint"),
-        "href",
-        squeeze_spaces(F.substring_index(before, LINE_BREAK, -1)).alias("details"),
-        "reason",
-    )
+    links = let(F.sort_array(F.transform(F.transform(pieces, _link), _judged)), _mark_superseded)
+    if rejected_only:
+        links = F.filter(links, lambda link: link["reason"].isNotNull())
+    described = F.transform(links, lambda link: _with_details(link, pieces))
+    return cut.select("listing_id", F.inline(described))

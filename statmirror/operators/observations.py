@@ -55,7 +55,9 @@ def quarterly(rows: DataFrame) -> DataFrame:
 def filter_series_period(rows: DataFrame, series_id: str, period: str) -> DataFrame:
     """The cleaned rows of one series and period."""
     # A test on trimmed text cannot be pushed into Parquet, but this looser one can.
-    candidates = rows.where(F.col("series_id").contains(series_id) & F.col("period").contains(period))
+    candidates = rows.where(
+        F.col("series_id").contains(series_id) & F.col("period").contains(period)
+    )
     return clean(candidates).where((F.col("series_id") == series_id) & (F.col("period") == period))
 
 

@@ -110,9 +110,9 @@ def attach_population(
 
 def correlation(sums: DataFrame, published: DataFrame) -> DataFrame:
     """Per series: the `years` it shares with the population, and their Pearson `correlation`."""
-    # Unlike `corr`, this gives null instead of an error where one side never varies.
+    both_vary = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
     spread = F.stddev_pop("value") * F.stddev_pop("population")
-    pearson = F.try_divide(F.covar_pop("value", "population"), spread)
+    pearson = F.when(both_vary, F.try_divide(F.covar_pop("value", "population"), spread))
     pairs = lookup(sums, published, "year", "inner")
     return pairs.groupBy("series_id").agg(F.count("*").alias("years"), pearson.alias("correlation"))
 

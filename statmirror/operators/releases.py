@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from statmirror.functions.numbers import rounded_mean
 from statmirror.operators import yearly
 from statmirror.operators.frames import all_present
-from statmirror.operators.observations import FIGURE_KEY, clean, complete, quarterly, rows_of_figures
+from statmirror.operators.observations import (
+    FIGURE_KEY,
+    clean,
+    complete,
+    quarterly,
+    rows_of_figures,
+)
 from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
@@ -32,14 +38,15 @@ def split_into_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tupl
     for step in range(count):
         # As text, a time without zone is not shifted by the machine's zone.
         low, high = (F.lit(str(bound)).cast(kind) for bound in bounds[step : step + 2])
-        span = column.isNull() | (column <= high) if step == 0 else (column > low) & (column <= high)
+        span = (column > low) & (column <= high) if step else column.isNull() | (column <= high)
         until = "".join(filter(str.isalnum, str(bounds[step + 1])))
         yield f"load{step + 1}-until-{until}", rows.where(span)
 
 
 def latest_release(rows: DataFrame) -> DataFrame:
     """Each figure's most recently published row. The order is total, so loads can come in any."""
-    order = [F.desc("released_at"), F.desc("loaded_at"), *highest_first("value", ["footnote_codes"])]
+    ties = highest_first("value", ["footnote_codes"])
+    order = [F.desc("released_at"), F.desc("loaded_at"), *ties]
     return first_per_group(rows, FIGURE_KEY, order)
 
 

@@ -127,7 +127,8 @@ def crawl(pages: DataFrame) -> DataFrame:
     while not levels[-1].isEmpty():
         children = levels[-1].join(links, "dir").groupBy(F.col("child").alias("dir"))
         nearest = children.agg(F.min("start_dir").alias("start_dir"))
-        levels.append(materialize(nearest.join(reduce(DataFrame.union, levels), "dir", "left_anti")))
+        visited = reduce(DataFrame.union, levels)
+        levels.append(materialize(nearest.join(visited, "dir", "left_anti")))
     reached = reduce(
         DataFrame.union,
         (level.withColumn("hops", F.lit(hops).cast("bigint")) for hops, level in enumerate(levels)),

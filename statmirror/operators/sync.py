@@ -97,7 +97,7 @@ def sync(mirror: Mirror, pages: DataFrame, publisher: Publisher) -> DataFrame:
 
 def mirror_state(mirror: Mirror) -> DataFrame:
     """Every file with an object or a manifest row: its `sha256`, whether `tracked`, its details."""
-    objects = mirror.store.digests().select(parent_dir(F.col("file")).alias("dir"), "file", "sha256")
+    objects = mirror.store.digests().withColumn("dir", parent_dir(F.col("file")))
     noted = mirror.manifest.read().withColumn("tracked", F.lit(True))
     return objects.join(noted, ["dir", "file"], "full").select(
         "dir", "file", "sha256", F.isnotnull("tracked").alias("tracked"), *DETAIL_COLUMNS

@@ -118,9 +118,10 @@ def report_from_store(
         lambda: materialize(sync.stored_snapshots(objects)),
     )
     counted = observations.exclude_period(observations.complete(rows))
+    sums = yearly.yearly_sums(counted)
     reports = {
         "row_count_audit": lambda: observations.annual_row_counts(rows),
-        "best_year": lambda: yearly.best_years(yearly.yearly_sums(counted)).sort("series_id", "year"),
+        "best_year": lambda: yearly.best_years(sums).orderBy("series_id", "year"),
         "series_peak": lambda: population.attach_population(
             observations.peak_row(counted, series_id, period),
             population.national_figures(snapshots),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.envelope import parse_records
 from statmirror.functions.objects import byte_count, is_object
-from statmirror.operators.frames import computed_once
+from statmirror.functions.rowwise import computed_once
 from statmirror.operators.quality import line_counts
 from statmirror.sources import extracts
 from statmirror.sources.code_lists import code_list_cells
@@ -65,7 +65,10 @@ def read_objects_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every mirrored object as UTF-8 text, unchanged; `text` is null where it is not text."""
     objects = read_table(spark, data_dir, "stored_objects").where(is_object(F.col("key")))
     return objects.withColumn("text", F.try_validate_utf8(F.col("body").cast("string"))).select(
-        "key", byte_count(F.col("body")).alias("bytes"), F.isnotnull("text").alias("is_utf8"), "text"
+        "key",
+        byte_count(F.col("body")).alias("bytes"),
+        F.isnotnull("text").alias("is_utf8"),
+        "text",
     )
 
 

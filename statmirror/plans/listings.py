@@ -31,7 +31,7 @@ def parse_listing(
 
 def rejected_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each link that the mirror passes over: bad_details, folder, outside or superseded."""
-    return page_links(read_table(spark, data_dir, "listing_pages")).where(F.isnotnull("reason"))
+    return page_links(read_table(spark, data_dir, "listing_pages"), rejected_only=True)
 
 
 def file_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

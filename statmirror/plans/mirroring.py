@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from statmirror.defaults import BASE_URL
 from statmirror.functions.objects import byte_count, file_url, is_object, sha256
 from statmirror.operators import sync
-from statmirror.operators.listings import (
-    DETAIL_COLUMNS,
-    is_good,
-    newest_pages,
-    pages_to_sync,
-    with_files,
-)
+from statmirror.operators.listings import is_good, newest_pages, pages_to_sync, with_files
 from statmirror.operators.reconcile import DOWNLOADS, FORGET, plan_actions, reconcile
 from statmirror.sources.mirror import Mirror
 from statmirror.sources.plain_files import read_files, write_files
@@ -132,7 +126,7 @@ def upsert_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     change = F.when(F.col("is_new"), "inserted").when(~F.col("is_new"), "replaced")
     merged = manifest.read().join(copied, ["dir", "file"], "left")
-    return merged.select("dir", "file", *DETAIL_COLUMNS, change.otherwise("unchanged").alias("change"))
+    return merged.select(*manifest.columns, change.otherwise("unchanged").alias("change"))
 
 
 def snapshot_api(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -156,7 +150,7 @@ def fetch_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def export_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the stored objects out as a new tree of plain files, and verify them by reading back."""
+    """Write the stored objects out as a new tree of plain files, and verify it by reading back."""
     root = f"{run_folder(spark, output_dir)}/files"
     objects = read_table(spark, data_dir, "stored_objects")
     errors = write_files(objects, root)

@@ -21,7 +21,8 @@ GROUP BY endpoint
 
 VALIDATE_API_RESPONSES = f"""
 WITH {POPULATION}, checks AS (
-    SELECT response_id, count(*) AS n, count(*) FILTER (year IS NULL OR population IS NULL) AS nulls,
+    SELECT response_id, count(*) AS n,
+        count(*) FILTER (year IS NULL OR population IS NULL) AS nulls,
         count(DISTINCT year) AS years, count(*) FILTER (step <> 1) AS breaks,
         count(*) FILTER (pos BETWEEN 2 AND 7 AND year = 2020 - pos) AS in_place
     FROM (

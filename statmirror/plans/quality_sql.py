@@ -34,7 +34,8 @@ FROM means GROUP BY series_id, year HAVING annual IS NOT NULL
 
 SERIES_GAPS = f"""
 WITH {OBSERVATIONS}, present AS (
-    SELECT DISTINCT series_id, year * 4 + list_position(['Q01', 'Q02', 'Q03', 'Q04'], period) - 1 AS n
+    SELECT DISTINCT series_id,
+        year * 4 + list_position(['Q01', 'Q02', 'Q03', 'Q04'], period) - 1 AS n
     FROM usable WHERE n IS NOT NULL
 ), gaps AS (
     SELECT series_id, lag(n) OVER (PARTITION BY series_id ORDER BY n) + 1 AS low, n - 1 AS high

@@ -1,12 +1,6 @@
 """The results of the jobs on releases and revisions, stated in DuckDB SQL."""
 
-from statmirror.plans.shared_sql import (
-    DATA_FILES,
-    OBSERVATIONS,
-    fine_mean,
-    six_places,
-    yearly_ctes,
-)
+from statmirror.plans.shared_sql import DATA_FILES, OBSERVATIONS, fine_mean, six_places, yearly_ctes
 
 REFRESH_BEST_YEAR = f"""
 WITH {OBSERVATIONS},

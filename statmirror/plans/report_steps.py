@@ -141,7 +141,8 @@ def filter_compound(
 ) -> DataFrame:
     """Search the mirrored rows by year, value and series prefix, and name the files they are in."""
     rows = read_observations(spark, data_dir)
-    return observations.extract(rows, from_year, below_value, prefix, ["file", *FIGURE_KEY, "value"])
+    columns = ["file", *FIGURE_KEY, "value"]
+    return observations.extract(rows, from_year, below_value, prefix, columns)
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:

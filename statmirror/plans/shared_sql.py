@@ -120,7 +120,8 @@ LEFT JOIN nation_figures USING (year) LEFT JOIN population_estimates USING (year
 
 _NEWEST = "row_number() OVER (PARTITION BY dir ORDER BY snapshot_ts DESC, listing_id DESC) = 1"
 
-LINK_PATH = "CASE WHEN contains(href, 'time.series/') THEN href[instr(href, 'time.series/') + 12:] END"
+LINK_PATH = """CASE WHEN contains(href, 'time.series/')
+    THEN href[instr(href, 'time.series/') + 12:] END"""
 OWN_FILE = """coalesce(starts_with(path, dir || '/') AND NOT contains(path[length(dir) + 2:], '/')
     AND path[length(dir) + 2:] NOT IN ('', '.', '..'), false)"""
 

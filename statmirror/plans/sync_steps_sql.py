@@ -29,7 +29,9 @@ ALL_OBJECTS = f"WITH {OBJECTS} SELECT dir, file, bytes, last_modified FROM objec
 
 SYNCED_OBJECTS = f"WITH {LISTINGS} SELECT * FROM ({ALL_OBJECTS}) SEMI JOIN listed USING (dir)"
 
-NEW_FILES = f"WITH {LISTINGS}, {OBJECTS} SELECT dir, file FROM listed ANTI JOIN objects USING (file)"
+NEW_FILES = f"""
+WITH {LISTINGS}, {OBJECTS} SELECT dir, file FROM listed ANTI JOIN objects USING (file)
+"""
 
 EXISTING_FILES = f"""
 WITH {LISTINGS}, {OBJECTS} SELECT dir, file FROM listed SEMI JOIN objects USING (file)

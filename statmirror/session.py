@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and file bodies compress tenfold, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Outputs have a handful of subfolders; keeping them all open saves a sort before the write.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statmirror.defaults import CURRENT_SUFFIX, HISTORY_SUFFIX
 from statmirror.functions.numbers import parse_bigint, parse_double
+from statmirror.functions.rowwise import computed_once
 from statmirror.functions.text import (
     decode_lenient,
     has_content,
@@ -20,7 +21,6 @@ from statmirror.functions.text import (
     split_lines,
     strip,
 )
-from statmirror.operators.frames import computed_once
 from statmirror.sources.reports import publish
 
 FIELDS = ("series_id", "year", "period", "value", "footnote_codes")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.functions.numbers import parse_bigint, parse_double
+from statmirror.functions.rowwise import computed_once
 from statmirror.functions.text import decode_lenient, has_content, null_if_missing
-from statmirror.operators.frames import computed_once
 
 MAX_COLUMNS = 10_000
 
@@ -61,13 +61,8 @@ def _cell(name: Column) -> Column:
 
 def infer_columns(records: DataFrame) -> DataFrame:
     """Per `column_name`: the narrowest type that fits, and the filled and missing cells."""
-    cells = records.select(
-        "*", F.posexplode(F.array_distinct("names")).alias("column", "column_name")
-    ).select(
-        "column_name",
-        _cell(F.col("column_name")).alias("cell"),
-        ((F.col("column") == 0) & F.isnotnull("cells")).alias("opens_row"),
-    )
+    named = records.withColumn("column_name", F.explode(F.array_distinct("names")))
+    cells = named.select("column_name", _cell(F.col("column_name")).alias("cell"))
     cell, filled = F.col("cell"), F.count("cell")
     inferred_type = (
         F.when(filled == 0, "double")
@@ -77,13 +72,9 @@ def infer_columns(records: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     columns = cells.groupBy("column_name").agg(
-        inferred_type.alias("inferred_type"),
-        filled.alias("filled"),
-        F.count_if("opens_row").alias("rows_opened"),
+        inferred_type.alias("inferred_type"), filled.alias("filled")
     )
-    # This window holds the schema, one row per column.
-    all_rows = F.sum("rows_opened").over(Window.partitionBy())
-    return columns.withColumn("missing", all_rows - F.col("filled")).drop("rows_opened")
+    return columns.withColumn("missing", records.agg(F.count("cells")).scalar() - F.col("filled"))
 
 
 def column_types(columns: DataFrame) -> dict[str, str]:

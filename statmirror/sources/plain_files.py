@@ -28,6 +28,10 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
+def _entry_name(entry: fs.FileInfo) -> str:
+    return entry.base_name if entry.is_file else f"{entry.base_name}/"
+
+
 def write_files(objects: DataFrame, root: str) -> DataFrame:
     """Write each object to `root/key`; return each `key` with its `error`, or null.
 
@@ -76,8 +80,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             for folder in batch["key"]:
                 selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True)
                 found = [
-                    (folder + f.base_name + ("" if f.is_file else "/"), f.size or 0, f.mtime_ns or 0)
-                    for f in files.get_file_info(selector)
+                    (folder + _entry_name(entry), entry.size or 0, entry.mtime_ns or 0)
+                    for entry in files.get_file_info(selector)
                 ]
                 yield pd.DataFrame(found, columns=["key", "bytes", "nanos"])
 

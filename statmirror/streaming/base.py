@@ -86,7 +86,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _land(self, table: str, load: tuple[str, DataFrame] | None) -> DataFrame:
-        """Put a load, if there is one, in the table's landing folder; return that folder's stream."""
+        """Put a load, if there is one, in the table's landing folder, and stream that folder."""
         folder = f"{self.root}/landing/{table}"
         if load:
             name, rows = load

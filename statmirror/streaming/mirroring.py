@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statmirror.functions.objects import parent_dir
 from statmirror.operators import sync
 from statmirror.operators.joins import lookup
 from statmirror.operators.listings import (
@@ -44,7 +45,8 @@ class MirrorStream(StreamJob):
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         page = F.struct(*PAGE_ORDER)
         candidates = newest_pages(good_pages(batch)).join(self.applied.read(), "dir", "left")
-        pages = materialize(candidates.where(F.isnull("page") | (page > F.col("page"))).drop("page"))
+        is_newer = F.isnull("page") | (page > F.col("page"))
+        pages = materialize(candidates.where(is_newer).drop("page"))
         if not pages.isEmpty():
             sync.sync(self.mirror, pages, self.publisher)
             self.applied.upsert(pages.select("dir", page.alias("page")))
@@ -53,10 +55,14 @@ class MirrorStream(StreamJob):
         return sync.mirror_state(self.mirror).select("dir", "file", *DETAIL_COLUMNS, "sha256")
 
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("dir", "file", *DETAIL_COLUMNS).agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_page").alias("last_page")
+def _seen_between(sightings: DataFrame, *keys: str) -> DataFrame:
+    # Grouping by `dir` as well would let a join on it keep a huge directory in one task.
+    merged = sightings.groupBy("file", *keys).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_page").alias("last_page"),
+        F.count("*").alias("merged"),
     )
+    return merged.withColumn("dir", parent_dir(F.col("file")))
 
 
 class ListingChangesStream(StreamJob):
@@ -76,19 +82,18 @@ class ListingChangesStream(StreamJob):
             f"{root}/sightings",
             "dir string, file string, date string, time string, size_bytes string, "
             f"first_seen timestamp_ntz, last_page {_PAGE}",
-            _merge_sightings,
+            lambda sightings: _seen_between(sightings, *DETAIL_COLUMNS),
         )
         self.files = KeyedTable(
             spark,
             f"{root}/files",
             "dir string, file string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
             "versions bigint, gone boolean",
-            ["dir", "file"],
+            ["file"],
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return listed_files(good_pages(pages)).select(
-            "dir",
             "file",
             *DETAIL_COLUMNS,
             F.col("snapshot_ts").alias("first_seen"),
@@ -97,22 +102,14 @@ class ListingChangesStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         dirs = materialize(self.sightings.add(name, batch).select("dir").distinct())
-        files = materialize(
-            self.sightings.read(matching=dirs)
-            .groupBy("dir", "file")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_page").alias("last_page"),
-                F.count("*").alias("versions"),
-            )
-        )
+        files = materialize(_seen_between(self.sightings.read(matching=dirs)))
         newest = files.groupBy("dir").agg(F.max("last_page").alias("newest_page"))
         states = lookup(files, newest, "dir").select(
             "dir",
             "file",
             "first_seen",
             F.col("last_page.snapshot_ts").alias("last_seen"),
-            "versions",
+            F.col("merged").alias("versions"),
             (F.col("last_page") < F.col("newest_page")).alias("gone"),
         )
         known = self.files.read().join(dirs, "dir", "left_semi")
@@ -174,7 +171,8 @@ class FetchOutagesStream(StreamJob):
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         slots = self.slots.read(matching=self.slots.add(name, batch).select("source", "url"))
         in_order = Window.partitionBy("source", "url").orderBy("started_at")
-        reach = F.lag("ended_at").over(in_order) + F.make_dt_interval(mins=F.lit(OUTAGE_GAP_MINUTES))
+        gap = F.make_dt_interval(mins=F.lit(OUTAGE_GAP_MINUTES))
+        reach = F.lag("ended_at").over(in_order) + gap
         numbered = slots.withColumn("opens", F.col("started_at") > reach).withColumn(
             "outage", F.count_if("opens").over(in_order)
         )

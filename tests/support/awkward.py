@@ -150,7 +150,9 @@ STORED_OBJECTS = [
     stored("zz/zz.data.0.Current", data_file("S1\t2020\tQ02\t6\t", "S3\t2020\tQ01\t2\t")),
     stored("cd/latin.txt", "caf\xe9".encode("latin-1")),
     stored("cd/marked.txt", "\N{ZERO WIDTH NO-BREAK SPACE} note\r\n".encode()),
-    stored("cd/a.tsv", "code \t title\xa0\tn\r\n01\t x  y \r\n\r\n02\t\t2\textra\n02\t\t2".encode()),
+    stored(
+        "cd/a.tsv", "code \t title\xa0\tn\r\n01\t x  y \r\n\r\n02\t\t2\textra\n02\t\t2".encode()
+    ),
     stored("cd/codes_only.tsv", b"code\n01\n"),
     stored("cd/empty.tsv", b""),
     stored("cd/a.csv", b'id,n,flag,note\r\n1,2,true,"a, ""b"""\r\n\r\n2,NA,FALSE\r\n3,4,true,x,y'),

@@ -38,7 +38,7 @@ def run_sql(sql, data_dir):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        columns = list(zip(result.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         return columns, result.fetchall()
 
 

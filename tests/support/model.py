@@ -163,5 +163,6 @@ def extract_table(bodies):
         names.update(header)
         for record in records:
             if ",".join(record).strip() and len(record) <= len(header):
-                rows.append({n: cell for n, cell in zip(header, record) if cell not in MISSING_TOKENS})
+                cells = zip(header, record)
+                rows.append({name: cell for name, cell in cells if cell not in MISSING_TOKENS})
     return names, rows

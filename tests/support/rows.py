@@ -48,7 +48,7 @@ def read_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def observation(series_id, year, period, value, note=None, released="2021-01-05 08:30", loaded=None):
+def observation(series_id, year, period, value, note=None, released="2021-01-05", loaded=None):
     return series_id, year, period, value, note, at(released), at(loaded or released)
 
 

@@ -53,7 +53,8 @@ def test_only_plain_numbers_parse(spark):
     rejected = dict.fromkeys(["", "+", "1,5", "0x10", "1d", "1\n", "NaN", "Infinity", "1e999"])
     integers = {"+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None}
     check(spark, numbers.parse_bigint, integers | rejected)
-    check(spark, numbers.parse_double, {"1.": 1.0, "-.5": -0.5, "2E+2": 200.0, ".": None} | rejected)
+    decimals = {"1.": 1.0, "-.5": -0.5, "2E+2": 200.0, ".": None}
+    check(spark, numbers.parse_double, decimals | rejected)
 
 
 def test_moments_use_the_twelve_hour_clock(spark):
@@ -63,6 +64,7 @@ def test_moments_use_the_twelve_hour_clock(spark):
         ("2/29/2020", "09:15 PM"): at("2020-02-29 21:15"),
         ("3/14/2021", "2:30 AM"): at("2021-03-14 02:30"),
         ("2/29/2021", "9:15 AM"): None,
+        ("1/1/0000", "9:15 AM"): None,
         ("3/4/2021", "0:15 AM"): None,
         ("3/4/2021", "13:15 PM"): None,
         ("3/4/2021", "9:60 AM"): None,
@@ -79,11 +81,13 @@ def test_keys_and_their_directories(spark):
 def test_a_page_lists_only_its_own_files(spark):
     leaving = ["pr/../x", "pr/..", "pr/.", "pr/", "pr/sub/x", "prices/x", "PR/x"]
     html = "".join(map(entry, ["pr/b", "pr/a%20b", "pr/b", *leaving])) + folder_entry("pr/sub")
-    check(spark, lambda c: markup.file_entries(c, F.lit("pr"))["path"], {html: ["pr/a%20b", "pr/b"]})
+    expected = {html: ["pr/a%20b", "pr/b"]}
+    check(spark, lambda page: markup.file_entries(page, F.lit("pr"))["path"], expected)
 
 
 def test_only_whole_json_objects_are_envelopes(spark):
-    valid = ["{}", ' {"data": 5}\n', '{"data": {"a": [1]}, "z": 1}', '{"data": ""}', '{"seal": "x"}']
+    valid = ["{}", ' {"data": 5}\n', '{"data": {"a": [1]}, "z": 1}', '{"data": ""}']
+    valid += ['{"seal": "x"}']
     invalid = [None, "", "null", "5", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'data': []}"]
     invalid += ['{"data": [],}', '{"data": [{"ID Year": NaN}]}', '{"data": [{}], "cut": [1,']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)

@@ -136,7 +136,9 @@ def test_manifest_upsert_changes_nothing_the_second_time(spark, data_dir, tmp_pa
     model.sync()
 
     def change(key, row):
-        return "inserted" if key not in before else "unchanged" if before[key] == row else "replaced"
+        if key not in before:
+            return "inserted"
+        return "unchanged" if before[key] == row else "replaced"
 
     first = mirroring.upsert_manifest(spark, data_dir, str(tmp_path))
     second = mirroring.upsert_manifest(spark, data_dir, str(tmp_path))
@@ -175,5 +177,6 @@ def test_a_failed_call_keeps_the_snapshot_of_an_earlier_run(spark, tmp_path):
     second = [response(3, "a", "busy", "2022-02-01", 503), response(4, "b", new, "2022-02-01")]
     for calls in (first, second):
         receipts = sync.store_snapshots(store, frame(spark, "api_responses", calls))
-    assert_rows(receipts.select("endpoint", "last_status", "fresh"), [("a", 503, False), ("b", 200, True)])
+    outcomes = receipts.select("endpoint", "last_status", "fresh")
+    assert_rows(outcomes, [("a", 503, False), ("b", 200, True)])
     assert_rows(sync.stored_snapshots(store.read()), [("a", old), ("b", new)])

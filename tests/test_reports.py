@@ -129,7 +129,8 @@ def test_values_too_large_for_a_decimal_still_sum(spark):
 
 
 def test_trimming_touches_only_text_whatever_its_column_is_called(spark):
-    table = frame(spark, "a string, b bigint, c string", [("\tx\n", 1, " y z "), (None, None, "  ")])
+    cells = [("\tx\n", 1, " y z "), (None, None, "  ")]
+    table = frame(spark, "a string, b bigint, c string", cells)
     trimmed = frames.strip_column_names(frames.trim_all_strings(table.toDF(" a.a", "b\xa0", "`c")))
     assert trimmed.columns == ["a.a", "b", "`c"]
     assert_rows(trimmed, [("x", 1, "y z"), (None, None, "")])

@@ -77,8 +77,10 @@ def test_lookup_broadcasts_by_measured_size_and_else_splits_a_hot_key(hot_rows,
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     joined = lookup(hot_rows, table, "key")
-    assert len(joined.collect()) == 6000
-    assert "skew=true" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    regrouped = joined.groupBy("key").agg(F.sum(F.col("highest") - F.col("value")), F.max("time"))
+    assert len(joined.collect()) == 6000 and len(regrouped.collect()) == 100
+    for plan in map(plan_of, (joined, regrouped)):
+        assert "skew=true" in plan and "Broadcast" not in plan
 
 
 def test_best_year_combines_before_its_two_shuffles_and_reads_four_columns(spark, generated_dir):
@@ -89,7 +91,8 @@ def test_best_year_combines_before_its_two_shuffles_and_reads_four_columns(spark
 
 
 def test_peak_filters_in_the_scan_and_sorts_nothing(spark, generated_dir):
-    plan = plan_of(observations.peak_row(read_table(spark, generated_dir, "observations"), "X", "Q"))
+    rows = read_table(spark, generated_dir, "observations")
+    plan = plan_of(observations.peak_row(rows, "X", "Q01"))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
     assert "StringContains(series_id,X)" in plan
 
@@ -104,7 +107,8 @@ def test_pages_and_files_are_parsed_once_and_without_a_shuffle(spark, generated_
 
 
 def test_planning_a_sync_reads_no_bodies(spark, generated_dir):
-    plan = plan_of(reconcile.plan_actions(mirroring.reconciled_files(spark, generated_dir), "base/"))
+    sides = mirroring.reconciled_files(spark, generated_dir)
+    plan = plan_of(reconcile.plan_actions(sides, "base/"))
     assert "body" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
 

@@ -87,12 +87,15 @@ def test_series_counts_are_within_five_percent_at_every_level(spark, larger_dir)
         assert row.series_count == pytest.approx(len(series[row[:2]]), rel=0.05, abs=2)
 
 
-def test_series_counts_hold_beyond_the_size_of_the_sketch(spark):
+def test_series_counts_hold_beyond_the_sketch_size_and_ignore_repeats(spark):
     rows = spark.range(600_000).selectExpr(
         "string(id div 2) as series_id", "id div 200000 as year", "'Q01' as period"
     )
-    for row in series_counts(rows).collect():
+    counts = series_counts(rows.coalesce(1))
+    for row in counts.collect():
         assert row.series_count == pytest.approx(row.n / 2, rel=0.05)
+    doubled = series_counts(rows.union(rows).repartition(5))
+    assert_rows(doubled.drop("n"), counts.drop("n").collect())
 
 
 def test_sample_has_twenty_real_rows_per_group_drawn_evenly(spark, larger_dir):
@@ -145,7 +148,8 @@ def test_population_forecast_ignores_later_years_and_survives_absurd_figures(spa
     }
     rows = [(name, *pair) for name, years in figures.items() for pair in years.items()]
     table = frame(spark, "endpoint string, year bigint, population bigint", rows)
-    found = {r.endpoint: r.estimate for r in forecasting.forecast_population(table, [2018], 1).collect()}
+    forecasts = forecasting.forecast_population(table, [2018], 1)
+    found = dict(forecasts.select("endpoint", "estimate").collect())
     assert math.isfinite(found.pop("ancient"))
     assert found == {"steady": pytest.approx(1464.1), "negative": 0.0}
 
@@ -192,7 +196,8 @@ def test_clusters_explain_most_of_the_spread(spark, larger_dir, tmp_path):
     labels = dict(models.series_clusters(spark, larger_dir, str(tmp_path)).collect())
     assert labels.keys() == shapes.keys() and set(labels.values()) <= set(range(6))
 
-    members = {c: np.array([shapes[s] for s in shapes if labels[s] == c]) for c in set(labels.values())}
+    used = set(labels.values())
+    members = {label: np.array([shapes[s] for s in shapes if labels[s] == label]) for label in used}
     within = sum(len(points) * points.var(axis=0).sum() for points in members.values())
     assert within <= 0.45 * len(shapes) * np.var(list(shapes.values()), axis=0).sum()
     assert_rows(
@@ -206,6 +211,6 @@ def test_clusters_explain_most_of_the_spread(spark, larger_dir, tmp_path):
 
 
 def test_equal_profiles_share_a_label_when_there_are_fewer_shapes_than_clusters(spark):
-    shapes = spark.range(6).selectExpr("string(id) as series_id", "array(double(id > 2)) as profile")
+    shapes = spark.range(6).selectExpr("id as series_id", "array(double(id > 2)) as profile")
     assigned = clustering.assign_clusters(shapes, 6, seed=1)
     assert assigned.select("profile", "cluster").distinct().count() == 2

@@ -37,7 +37,8 @@ class Feed:
 
     def run(self):
         spark = self.job.spark
-        query = self.job.start(*(read_stream(spark, f"{self.folder}/{t}", t) for t in self.job.inputs))
+        streams = [read_stream(spark, f"{self.folder}/{table}", table) for table in self.job.inputs]
+        query = self.job.start(*streams)
         query.awaitTermination()
         return [progress.batchId for progress in query.recentProgress]
 
@@ -63,7 +64,7 @@ class Feed:
 def mirrored_by_stream(data_dir):
     model = MirrorModel(data_dir, empty=True)
     model.sync(model.pages)
-    return [(directory, file, *details, digest) for directory, file, digest, _, *details in model.state()]
+    return [(folder, file, *details, digest) for folder, file, digest, _, *details in model.state()]
 
 
 @pytest.mark.parametrize(
@@ -116,7 +117,8 @@ def test_a_late_call_bridges_two_outages(spark, tmp_path):
 
 def test_only_files_whose_state_changed_are_written(spark, tmp_path):
     feed = Feed(ListingChangesStream(spark, f"{tmp_path}/job"), tmp_path)
-    feed.deliver(listing_pages=[page(1, "a", entry("a/x"), entry("a/y")), page(2, "b", entry("b/z"))])
+    first_pages = [page(1, "a", entry("a/x"), entry("a/y")), page(2, "b", entry("b/z"))]
+    feed.deliver(listing_pages=first_pages)
     feed.deliver(listing_pages=[page(3, "a", entry("a/x"))])
     written = spark.read.parquet(f"{tmp_path}/job/files/v00000002")
     assert_rows(written.select("file", "gone"), [("a/y", True)])
