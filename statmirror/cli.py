@@ -1,4 +1,4 @@
-"""The command line: `python -m statmirror {run,report,job,jobs}`."""
+"""The command line: `python -m statmirror {run,report,export,import,job,jobs}`."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ from statmirror.plans import (
 )
 from statmirror.session import build_session
 from statmirror.sources.http import HttpClient
+from statmirror.sources.mirror import ObjectStore
+from statmirror.sources.plain_files import export_files, read_files
 from statmirror.sources.reports import publish
 from statmirror.sources.tables import SCHEMAS
 from statmirror.streaming import jobs as streams
@@ -82,6 +84,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFram
     return full_run.report_from_store(spark, args.store, args.output, estimates)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    exported = export_files(ObjectStore.existing(spark, args.store).read(), args.folder)
+    return {"exported": exported.groupBy("verified").count()}
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    imported = ObjectStore(spark, args.store).upsert(read_files(spark, args.folder))
+    return {"imported": imported.groupBy().count()}
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     job = jobs()[args.name]
     if "output_dir" in inspect.signature(job).parameters:
@@ -112,6 +124,15 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", parents=[reporting], help="report without syncing")
     report.set_defaults(action=_report)
 
+    for name, action, purpose in (
+        ("export", _export, "write a store's objects to a new folder as plain files"),
+        ("import", _import, "put a folder's plain files into a store"),
+    ):
+        transfer = commands.add_parser(name, help=purpose)
+        transfer.add_argument("--store", required=True, help="root of the object store")
+        transfer.add_argument("folder")
+        transfer.set_defaults(action=action)
+
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from statmirror.defaults import ANNUAL_PERIOD, PERIODS
 from statmirror.functions.numbers import finite_or_null, is_finite, steady_mean
 from statmirror.operators.frames import all_present, trim_all_strings
-from statmirror.operators.joins import lookup
 from statmirror.operators.ranking import first_per_group, highest_first, top_n
 
 # What identifies a figure. Revisions and repeated deliveries share it.
@@ -84,15 +83,6 @@ def figure_means(rows: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_figures(rows: DataFrame, having: Column) -> DataFrame:
-    """The rows of the figures that meet an aggregate condition.
-
-    Most figures are published once. One hash aggregate keeps them out of costlier steps.
-    """
-    chosen = rows.groupBy(*FIGURE_KEY).agg(having.alias("chosen")).where("chosen")
-    return lookup(rows, chosen.drop("chosen"), FIGURE_KEY, "left_semi")
-
-
 def peak_row(rows: DataFrame, series_id: str, period: str) -> DataFrame:
     """The single highest row of one series and period, the earliest year on a tie."""
     matching = filter_series_period(rows, series_id, period).select(*FIGURE_KEY, "value")

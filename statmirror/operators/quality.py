@@ -13,7 +13,7 @@ from statmirror.functions.numbers import from_millionths, to_millionths
 from statmirror.functions.text import strip_code
 from statmirror.operators.frames import all_present
 from statmirror.operators.joins import lookup
-from statmirror.operators.observations import FIGURE_KEY, clean, rows_of_figures
+from statmirror.operators.observations import FIGURE_KEY, clean
 from statmirror.sources.data_files import ROWS, Load
 
 # Rank error of at most 0.1%, and a standard error of 0.8% in 8 KiB per distinct count.
@@ -38,9 +38,14 @@ def line_counts(load: Load) -> DataFrame:
 
 
 def repeated_figures(observations: DataFrame) -> DataFrame:
-    """The figures with several rows: how many, from how many releases, and how far apart."""
+    """The figures with several rows: how many, from how many releases, and how far apart.
+
+    Two distinct counts triple the rows that are shuffled. Most figures occur once, so a plain count
+    goes first and leaves only the repeated ones for that.
+    """
     rows = clean(observations.where(all_present(*FIGURE_KEY)))
-    repeated = rows_of_figures(rows, F.count("*") > 1)
+    keys = rows.groupBy(*FIGURE_KEY).count().where(F.col("count") > 1).drop("count")
+    repeated = lookup(rows, keys, FIGURE_KEY, "left_semi")
     return repeated.groupBy(*FIGURE_KEY).agg(
         F.count("*").alias("n"),
         F.count_distinct("released_at").alias("releases"),

@@ -57,7 +57,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """Put each row's position in the order, from 1, in front of its columns.
 
     Rows are cut into sorted ranges and numbered within them; then each range is shifted by the
-    sizes of those before it.
+    sizes of those before it. `rows` should come from a scan, not straight from a shuffle, so that
+    a retried task meets them in the same order.
     """
     # Without a tie-breaker, all copies of a row would have to share one range.
     ranges = (

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from statmirror.functions.numbers import rounded_mean
 from statmirror.operators import yearly
 from statmirror.operators.frames import all_present
-from statmirror.operators.observations import (
-    FIGURE_KEY,
-    clean,
-    complete,
-    quarterly,
-    rows_of_figures,
-)
+from statmirror.operators.observations import FIGURE_KEY, clean, complete, quarterly
 from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
@@ -78,8 +72,8 @@ class BestYearReport:
 
     def refresh(self, load: str, observations: DataFrame) -> None:
         """Add a load and replace the rows of the series in it. A load counts only once."""
-        added = self.totals.add(load, yearly.as_totals(quarterly(observations)))
-        affected = self.totals.read(matching=added.select("series_id"))
+        totals = yearly.as_totals(quarterly(observations))
+        affected = self.totals.add_and_read_affected(load, totals, ["series_id"])
         self.report.upsert(yearly.best_years(yearly.sums_from_totals(affected)))
 
     def read(self) -> DataFrame:
@@ -89,8 +83,7 @@ class BestYearReport:
 
 def revisions(rows: DataFrame) -> DataFrame:
     """Each release of usable rows that changed a figure, numbered per figure as `revision`."""
-    varying = rows_of_figures(rows, F.min("value") < F.max("value"))
-    published = varying.groupBy(*FIGURE_KEY, "released_at").agg(
+    published = rows.groupBy(*FIGURE_KEY, "released_at").agg(
         rounded_mean(F.col("value")).alias("value")
     )
     releases = Timeline(FIGURE_KEY, ["released_at"])

@@ -63,10 +63,9 @@ class RunSettings:
         """The recorded or the live publisher."""
         if self.recording:
             return RecordedPublisher(spark, self.recording, self.base_url)
-        endpoints = {NATIONAL_ENDPOINT: self.api_url}
-        return LivePublisher(
-            spark, self.base_url, self.dirs, endpoints, self.client, self.connections
-        )
+        dirs = spark.createDataFrame(list(zip(self.dirs)), "dir string")
+        endpoints = spark.createDataFrame([(NATIONAL_ENDPOINT, self.api_url)], ["endpoint", "url"])
+        return LivePublisher(self.base_url, dirs, endpoints, self.client, self.connections)
 
     def mirror(self, spark: SparkSession) -> Mirror:
         """The store and the manifest."""
@@ -108,10 +107,7 @@ def report_from_store(
 
     The files are parsed once, into `current_rows`, whose quarantine takes the over-long lines.
     """
-    store = ObjectStore(spark, store_root)
-    if not store.exists():
-        raise FileNotFoundError(f"there is no store at {store_root}")
-    objects = store.read()
+    objects = ObjectStore.existing(spark, store_root).read()
     rows, snapshots = side_by_side(
         spark,
         lambda: ingest_files(current_files(objects), output_dir, "current_rows").rows,

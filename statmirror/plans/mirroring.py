@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.defaults import BASE_URL
-from statmirror.functions.objects import byte_count, file_url, is_object, sha256
+from statmirror.functions.objects import byte_count, file_url, sha256
 from statmirror.operators import sync
 from statmirror.operators.listings import is_good, newest_pages, pages_to_sync, with_files
 from statmirror.operators.reconcile import DOWNLOADS, FORGET, plan_actions, reconcile
 from statmirror.sources.mirror import Mirror
-from statmirror.sources.plain_files import read_files, write_files
+from statmirror.sources.plain_files import export_files
 from statmirror.sources.publisher import RecordedPublisher, download, read_answers, status_is_ok
 from statmirror.sources.reports import publish
 from statmirror.sources.tables import read_table, table_path
+from statmirror.sources.versions import VersionedFolder
 from statmirror.sources.workspace import materialize, run_folder
 
 
@@ -151,11 +152,8 @@ def fetch_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def export_mirror(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored objects out as a new tree of plain files, and verify it by reading back."""
-    root = f"{run_folder(spark, output_dir)}/files"
-    objects = read_table(spark, data_dir, "stored_objects")
-    errors = write_files(objects, root)
-    body = F.col("body")
-    stored = objects.select("key", byte_count(body).alias("bytes"), sha256(body).alias("sha256"))
-    on_disk = read_files(spark, root).select("key", sha256(body).alias("found"))
-    checked = stored.where(is_object(F.col("key"))).join(errors, "key").join(on_disk, "key", "left")
-    return checked.withColumn("verified", F.col("sha256").eqNullSafe(F.col("found"))).drop("found")
+    output_dir = run_folder(spark, output_dir)
+    store = Mirror.below(spark, output_dir).store
+    store.adopt(table_path(data_dir, "stored_objects"))
+    tree = VersionedFolder(spark, f"{output_dir}/files").next_version()
+    return export_files(store.read(), tree.path)

@@ -17,14 +17,15 @@ from statmirror.functions.text import decode_lenient, has_content, null_if_missi
 
 MAX_COLUMNS = 10_000
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
+# A quoted cell may hold commas and line ends. One that is never closed takes the rest of its line.
+_OPENED = r'"((?:[^"]++|"")*+)'
+_CELL = rf'(?>{_OPENED}"|"[^\n]*(?=\n|,\z))?+[^,\n]*+'
 _NEXT_RECORD = rf"\G({_CELL}(?:,{_CELL})*+)\n"
 _NEXT_CELL = rf"\G({_CELL}),"
 
 
 def _unquote(cell: Column) -> Column:
-    opened = F.regexp_replace(cell, rf"\A{_QUOTED}", "$1")
+    opened = F.regexp_replace(cell, rf'\A{_OPENED}"?', "$1")
     return F.when(cell.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 

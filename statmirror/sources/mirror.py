@@ -21,7 +21,16 @@ class ObjectStore(KeyedTable):
     """Objects and folder markers by key. A root that does not exist is an empty store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, SCHEMAS["stored_objects"], ["key"])
+        # Compacting rewrites every body, so the store puts it off much longer than other tables.
+        super().__init__(spark, root, SCHEMAS["stored_objects"], ["key"], compact_after=1024)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> ObjectStore:
+        """The store at `root`, for readers that must not take a mistyped root for an empty one."""
+        store = cls(spark, root)
+        if not store.exists():
+            raise FileNotFoundError(f"there is no store at {root}")
+        return store
 
     def digests(self) -> DataFrame:
         """The `file`, `bytes` and `sha256` of every object."""

@@ -10,13 +10,14 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.functions.objects import is_object
+from statmirror.functions.objects import byte_count, is_object, sha256
 from statmirror.sources.workspace import materialize
 
 # A key that is absolute, or has an empty, `.` or `..` step, or a character that no path may hold.
@@ -24,7 +25,8 @@ _UNSAFE_KEY = r"\A\z|\A/|//|(\A|/)\.\.?(/|\z)|\x00"
 
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    files, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    uri = root.replace("s3a://", "s3://", 1) if urlsplit(root).scheme else posixpath.abspath(root)
+    files, path = fs.FileSystem.from_uri(uri)
     return files, path.rstrip("/")
 
 
@@ -114,3 +116,16 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     listed = list_files(spark, root).repartition(spark.sparkContext.defaultParallelism, "key")
     return listed.mapInPandas(read_all, "key string, last_modified timestamp_ntz, body binary")
+
+
+def export_files(objects: DataFrame, root: str) -> DataFrame:
+    """Write the objects to a new tree and read it back.
+
+    Returns each object's `key`, `bytes`, `sha256`, any `error`, and whether its file is `verified`.
+    """
+    body = F.col("body")
+    errors = write_files(objects, root)
+    given = objects.select("key", byte_count(body).alias("bytes"), sha256(body).alias("sha256"))
+    found = read_files(objects.sparkSession, root).select("key", sha256(body).alias("found"))
+    checked = given.where(is_object(F.col("key"))).join(errors, "key").join(found, "key", "left")
+    return checked.withColumn("verified", F.col("sha256").eqNullSafe(F.col("found"))).drop("found")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -82,31 +81,30 @@ class RecordedPublisher:
 
 @dataclass(frozen=True)
 class LivePublisher:
-    """Answers from the network. `endpoints` maps each API endpoint's name to its URL."""
+    """Answers from the network, for a table of each `dir` and one of `endpoint` and `url`."""
 
-    spark: SparkSession
     base_url: str
-    dirs: Sequence[str]
-    endpoints: Mapping[str, str]
+    dirs: DataFrame
+    endpoints: DataFrame
     client: HttpClient = HttpClient()
     connections: int = 8
 
     def pages(self) -> DataFrame:
-        calls = self._call({name: f"{self.base_url}{name}/" for name in self.dirs})
+        url = F.concat(F.lit(self.base_url), "dir", F.lit("/"))
+        calls = self._call(self.dirs.select("dir", url))
         return calls.toDF("listing_id", "dir", "url", "snapshot_ts", "status", "html")
 
     def responses(self) -> DataFrame:
-        calls = self._call(self.endpoints)
+        calls = self._call(self.endpoints.select("endpoint", "url"))
         return calls.toDF("response_id", "endpoint", "url", "fetched_at", "status", "body")
 
     def answer(self, requests: DataFrame) -> DataFrame:
         return fetch_all(requests, self.client, self.connections)
 
-    def _call(self, urls: Mapping[str, str]) -> DataFrame:
+    def _call(self, named_urls: DataFrame) -> DataFrame:
         """Call each URL once and keep a log of id, name, URL, time, status and text."""
-        requests = self.spark.createDataFrame(list(urls.items()), "name string, url string")
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        calls = download(self, requests).select(
+        calls = download(self, named_urls.toDF("name", "url")).select(
             F.xxhash64("name", now).alias("id"),
             "name",
             "url",

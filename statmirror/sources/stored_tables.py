@@ -88,6 +88,12 @@ class MergeTable(_StoredTable):
         merged = self._merge(rows).select(*self.columns)
         return self._write(merged, self._folder.next_version(load))
 
+    def add_and_read_affected(self, load: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Commit a load, and return all merged rows of the keys that it touched."""
+        added = self.add(load, rows)
+        is_all = [version.label for version in self._live()] == [load]
+        return added if is_all else self.read(matching=added.select(*keys))
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The merged rows; with `matching`, only those that agree with one of its rows."""
         versions = self._live()

@@ -169,7 +169,7 @@ class FetchOutagesStream(StreamJob):
         return failed(pages, "listing", "snapshot_ts").union(failed(responses, "api", "fetched_at"))
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
-        slots = self.slots.read(matching=self.slots.add(name, batch).select("source", "url"))
+        slots = self.slots.add_and_read_affected(name, batch, ["source", "url"])
         in_order = Window.partitionBy("source", "url").orderBy("started_at")
         gap = F.make_dt_interval(mins=F.lit(OUTAGE_GAP_MINUTES))
         reach = F.lag("ended_at").over(in_order) + gap

@@ -95,10 +95,10 @@ class PopulationStatsStream(StreamJob):
 
 def _in_both(new: DataFrame, old: DataFrame) -> DataFrame:
     """The distinct rows that two sets of deliveries share. Nulls match, and so do NaNs."""
-    released = F.col("released_at")
-    late_ones = new.where(released <= old.agg(F.max(released)).scalar())
-    recent_ones = old.where(released >= new.agg(F.min(released)).scalar())
-    return recent_ones.select(*_ROW_IDENTITY).intersect(late_ones.select(*_ROW_IDENTITY))
+    day = F.col("release_day")
+    late_ones = new.where(day <= old.agg(F.max(day)).scalar())
+    recent_ones = old.where(day >= new.agg(F.min(day)).scalar())
+    return recent_ones.select(*_ROW_IDENTITY, day).intersect(late_ones.select(*_ROW_IDENTITY, day))
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class ReleaseVolumeStream(StreamJob):
 
     Since a repeat may come at any time, every distinct row has to be remembered for good. They are
     kept as a Parquet table, which takes a fraction of the time and space of streaming state, and
-    a batch is compared with it only where their release times overlap.
+    a batch is compared with it only where their release days overlap.
     """
 
     inputs = ("observations",)
@@ -122,7 +122,8 @@ class ReleaseVolumeStream(StreamJob):
             spark,
             f"{root}/seen",
             "series_id string, year bigint, period string, value double, footnote_codes string, "
-            "released_at timestamp_ntz, delivered bigint, late_rows bigint, batch string",
+            "released_at timestamp_ntz, release_day date, delivered bigint, late_rows bigint, "
+            "batch string",
         )
         schema = "release_day date, delivered bigint, distinct_rows bigint, late_rows bigint"
         self.days = MergeTable(spark, f"{root}/days", schema, _add_up_days)
@@ -130,6 +131,7 @@ class ReleaseVolumeStream(StreamJob):
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         deadline = F.col("released_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
         distinct = batch.groupBy(*_ROW_IDENTITY).agg(
+            F.to_date("released_at").alias("release_day"),
             F.count("*").alias("delivered"),
             F.count_if(F.col("loaded_at") > deadline).alias("late_rows"),
             F.lit(name).alias("batch"),
@@ -139,7 +141,7 @@ class ReleaseVolumeStream(StreamJob):
         counts = added.withColumn("distinct_rows", F.lit(1)).unionByName(
             repeats.withColumn("distinct_rows", F.lit(-1)), allowMissingColumns=True
         )
-        self.days.add(name, counts.withColumn("release_day", F.to_date("released_at")))
+        self.days.add(name, counts)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -157,6 +157,7 @@ STORED_OBJECTS = [
     stored("cd/empty.tsv", b""),
     stored("cd/a.csv", b'id,n,flag,note\r\n1,2,true,"a, ""b"""\r\n\r\n2,NA,FALSE\r\n3,4,true,x,y'),
     stored("cd/b.csv", b'n,id,unused,Note\n2.5,-7,,"two\nlines"\n2.5,-7,"",z\n'),
+    stored("cd/cut.csv", b'note,id\n"cut, short'),
     stored("cd/header_only.csv", b"id,later\n"),
     stored("cd/empty.csv", b""),
 ]

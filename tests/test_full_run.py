@@ -127,3 +127,14 @@ def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     for name in ("row_count_audit", "series_peak"):
         cli.main(["job", name, awkward_dir, f"--output={tmp_path}"])
         assert read_report(spark, str(tmp_path), name).count() == 1
+
+
+def test_command_line_imports_and_exports_plain_files(spark, tmp_path):
+    publish_site(tmp_path / "in", {"_hidden": b"\xff", "empty": b""})
+    cli.main(["import", f"--store={tmp_path}/store", f"{tmp_path}/in"])
+    cli.main(["export", f"--store={tmp_path}/store", f"{tmp_path}/out"])
+    given, exported = (
+        {file.name: file.read_bytes() for file in (tmp_path / side / "pr").iterdir()}
+        for side in ("in", "out")
+    )
+    assert exported == given

@@ -8,8 +8,8 @@ from urllib.response import addinfourl
 
 import pytest
 
-from statmirror.sources.http import Answer, HttpClient
-from statmirror.sources.publisher import LivePublisher, download
+from statmirror.sources.http import Answer, HttpClient, fetch_all
+from statmirror.sources.publisher import read_answers
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
 
@@ -49,8 +49,8 @@ def test_executors_fetch_and_a_bad_url_fails_only_its_row(spark, tmp_path):
     (tmp_path / "empty").write_bytes(b"")
     base = f"{tmp_path.as_uri()}/"
     urls = [f"{base}a%20b.gz", f"{base}empty", f"{base}absent", "no url"]
-    publisher = LivePublisher(spark, base, [], {}, HttpClient(attempts=1), connections=2)
-    fetched = download(publisher, frame(spark, "n bigint, url string", enumerate(urls)))
+    requests = frame(spark, "n bigint, url string", enumerate(urls))
+    fetched = read_answers(fetch_all(requests, HttpClient(attempts=1), connections=2))
     assert_rows(
         fetched.select("n", "outcome", "content"),
         [(0, "ok", packed), (1, "ok", b""), (2, "no_answer", None), (3, "no_answer", None)],

@@ -84,6 +84,7 @@ def test_extracts_are_written_with_their_inferred_types(spark, awkward_dir, tmp_
             (None, False, 2, None, None),
             ("two\nlines", None, -7, 2.5, None),
             ("z", None, -7, 2.5, None),
+            (None, None, None, None, "cut, short"),
         ],
     )
 
