@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.rowwise import last_per_key, let
 
-# The members of a record that the reports read.
-YEAR_MEMBER = "ID Year"
-POPULATION_MEMBER = "Population"
-
-# Records stay variants until their members are taken, so one odd record spoils no other.
-_SCHEMA = "array<struct<data: array<variant>, seal: bigint>>"
+# Records are split off as text and read one by one, so that an odd one spoils no other.
+_ENVELOPE_SCHEMA = "array<struct<data: array<string>, seal: bigint>>"
+_RECORD_SCHEMA = "`ID Year` variant, `Population` variant"
+_ESCAPES = r'\\\\|\\"|\\u0022'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _mask_escaped_quotes(body: Column) -> Column:
+    """Keep a string that merely spells out a record from being read as one."""
+    return F.when(body.contains("\\"), F.regexp_replace(body, _ESCAPES, "_")).otherwise(body)
+
+
 def parse_envelope(body: Column) -> Column:
     """A struct whose `data` is the record array, if any; null unless the body is a JSON object.
 
@@ -21,15 +24,16 @@ def parse_envelope(body: Column) -> Column:
     array elements, and counts as valid only if the second, a seal, arrives in its place.
     """
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(
+        F.lit("["), _mask_escaped_quotes(body), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")
+    )
     return let(
-        F.from_json(sealed, _SCHEMA, _STRICT_JSON),
+        F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON),
         lambda parsed: F.when(F.get(parsed, 1)["seal"] == seal, F.get(parsed, 0)),
     )
 
 
-def _integer_member(record: Column, name: str) -> Column:
-    member = F.try_variant_get(record, f'$["{name}"]', "variant")
+def _integer(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
 
 
@@ -39,11 +43,11 @@ def envelope_records(envelope: Column) -> Column:
     A year or population is null unless it is a 64-bit JSON integer.
     """
     return F.transform(
-        envelope["data"],
+        F.transform(envelope["data"], lambda text: F.from_json(text, _RECORD_SCHEMA, _STRICT_JSON)),
         lambda record, pos: F.struct(
             pos.cast("bigint").alias("pos"),
-            _integer_member(record, YEAR_MEMBER).alias("year"),
-            _integer_member(record, POPULATION_MEMBER).alias("population"),
+            _integer(record["ID Year"]).alias("year"),
+            _integer(record["Population"]).alias("population"),
         ),
     )
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +76,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     # Range bounds come from a sample, so the two reads below must see one and the same result.
     ranges = materialize(ranges)
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    last_position = F.sum("size").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_position - F.col("last_id")).alias("_shift"))
-    # There is one shift per shuffle partition, however large the table is.
-    return ranges.join(F.broadcast(shifts), "_range").select(
+    # From here on there is one row per shuffle partition, however large the table is.
+    sizes = sizes.toArrow().sort_by("_range")
+    shift = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["last_id"])
+    shifts = pa.table({"_range": sizes["_range"], "_shift": shift})
+    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range").select(
         (F.col("_id") + F.col("_shift")).alias(name), *rows.columns
     )

@@ -30,7 +30,7 @@ def _unquote(cell: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    closed = F.concat(F.rtrim(record, F.lit("\r")), F.lit(","))
+    closed = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
     return F.transform(F.regexp_extract_all(closed, F.lit(_NEXT_CELL), 1), _unquote)
 
 

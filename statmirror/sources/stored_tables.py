@@ -52,6 +52,9 @@ class _StoredTable(ABC):
         return live
 
     def _scan(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
+        if not versions:
+            # The limit tells the planner that there are no rows, so joins with them fall away.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, version: Version) -> DataFrame:

@@ -94,6 +94,15 @@ def test_only_whole_json_objects_are_envelopes(spark):
     check(spark, lambda body: envelope.parse_envelope(body).isNotNull(), expected)
 
 
+def test_repeated_and_escaped_members_spoil_nothing(spark):
+    expected = {
+        '{"data": [{"x": 1, "x": 2, "Population": 3}, {"Population": 4, "Population": 5}]}': [3, 5],
+        r'{"data": [{"a": "\\", "b": "\"", "Population": 1}, "{\"Population\": 2}"]}': [1, None],
+        '{"data": [[{"Population": 1}], {"Population": {"a": 1}, "ID Year": 1}, ""]}': [None] * 3,
+    }
+    check(spark, lambda body: envelope.parse_records(body)["population"], expected)
+
+
 def test_unpacking(spark):
     content = bytes(range(256)) * 50
     packed = gzip.compress(content)
