@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +12,11 @@ from statmirror.operators.observations import FIGURE_KEY, clean, complete, quart
 from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
+from statmirror.sources.loads import split_into_loads
 from statmirror.sources.stored_tables import KeyedTable, MergeTable
 from statmirror.sources.tables import SCHEMAS
 
 
-def split_into_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into named loads over equal spans of `arrival`, a time or a serial number.
-
-    Every row is in exactly one load, and the same table always gives the same names.
-    """
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        yield "undated", rows
-        return
-    bounds = [first + (last - first) * step // count for step in range(count + 1)]
-    column, kind = F.col(arrival), rows.schema[arrival].dataType
-    for step in range(count):
-        # As text, a time without zone is not shifted by the machine's zone.
-        low, high = (F.lit(str(bound)).cast(kind) for bound in bounds[step : step + 2])
-        span = (column > low) & (column <= high) if step else column.isNull() | (column <= high)
-        until = "".join(filter(str.isalnum, str(bounds[step + 1])))
-        yield f"load{step + 1}-until-{until}", rows.where(span)
-
-
 def latest_release(rows: DataFrame) -> DataFrame:
     """Each figure's most recently published row. The order is total, so loads can come in any."""
     ties = highest_first("value", ["footnote_codes"])
@@ -50,14 +30,19 @@ class LatestReleases:
     def __init__(self, spark: SparkSession, root: str):
         schema = SCHEMAS["observations"]
         self.table = MergeTable(spark, f"{root}/latest", schema, latest_release)
-        self.quarantine = MergeTable(spark, f"{root}/quarantine", schema)
+        self.quarantine = KeyedTable(spark, f"{root}/quarantine", schema, ["loaded_at"])
 
     def merge(self, load: str, observations: DataFrame) -> None:
-        """Upsert a load. Merging it again, also after a crash, changes nothing."""
+        """Upsert all rows of a span of `loaded_at`. Merging them again changes nothing."""
         keyed = all_present(*FIGURE_KEY)
-        self.quarantine.add(load, observations.where(~keyed))
+        self.quarantine.upsert(observations.where(~keyed))
         self.table.add(load, clean(observations.where(keyed)))
 
+    def catch_up(self, observations: DataFrame, loads: int) -> None:
+        """Merge the rows that were loaded since the last merge, in up to that many loads."""
+        for load in split_into_loads(observations, "loaded_at", loads, self.table.last_load()):
+            self.merge(*load)
+
 
 class BestYearReport:
     """A stored best-year report that is refreshed from new rows alone.
@@ -74,7 +59,15 @@ class BestYearReport:
         """Add a load and replace the rows of the series in it. A load counts only once."""
         totals = yearly.as_totals(quarterly(observations))
         affected = self.totals.add_and_read_affected(load, totals, ["series_id"])
-        self.report.upsert(yearly.best_years(yearly.sums_from_totals(affected)))
+        self.report.upsert(yearly.best_years(yearly.sums_from_totals(affected)), load)
+
+    def catch_up(self, observations: DataFrame) -> None:
+        """Finish a refresh that was cut short, then add the rows that were loaded since."""
+        last = self.totals.last_load()
+        if last != self.report.last_load():
+            self.refresh(last, observations.limit(0))
+        for load in split_into_loads(observations, "loaded_at", 1, last):
+            self.refresh(*load)
 
     def read(self) -> DataFrame:
         """The report as it stands now."""

@@ -18,13 +18,15 @@ from statmirror.sources.workspace import materialize, run_folder
 def refresh_best_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-03-01"
 ) -> DataFrame:
-    """Refresh a stored best-year report with the rows loaded `since` a day; show what changed."""
+    """Refresh a stored best-year report with the rows loaded `since` a day; show what changed.
+
+    The report is first brought up to that day, unless an earlier run already took it further.
+    """
     rows = read_table(spark, data_dir, "observations")
-    is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
     report = releases.BestYearReport(spark, f"{run_folder(spark, output_dir)}/best_year_state")
-    report.refresh(f"before-{since}", rows.where(~is_new))
+    report.catch_up(rows.where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")))
     old = report.read()
-    report.refresh(f"since-{since}", rows.where(is_new))
+    report.catch_up(rows)
     return yearly.report_changes(old, report.read())
 
 
@@ -33,9 +35,7 @@ def merge_releases(
 ) -> DataFrame:
     """Upsert the rows, load by load, into a table of each figure's latest published row."""
     latest = releases.LatestReleases(spark, f"{run_folder(spark, output_dir)}/releases")
-    rows = read_table(spark, data_dir, "observations")
-    for name, load in releases.split_into_loads(rows, "loaded_at", loads):
-        latest.merge(name, load)
+    latest.catch_up(read_table(spark, data_dir, "observations"), loads)
     return latest.table.read()
 
 

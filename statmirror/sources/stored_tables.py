@@ -42,6 +42,11 @@ class _StoredTable(ABC):
         """Whether anything was ever committed."""
         return self._folder.latest() is not None
 
+    def last_load(self) -> str | None:
+        """The name of the last load that was committed, if any."""
+        labels = (version.label for version in self._folder.finished())
+        return next((label for label in labels if label not in ("", _ADOPTED, _COMPACTED)), None)
+
     def _live(self) -> list[Version]:
         """The last compacted version and all that followed it."""
         live = []
@@ -138,9 +143,9 @@ class KeyedTable(_StoredTable):
         """
         return self._commit(changes, self._folder.next_version())
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert the rows in place of any with the same keys."""
-        return self.commit(self.puts(rows))
+    def upsert(self, rows: DataFrame, load: str = "") -> DataFrame:
+        """Insert the rows in place of any with the same keys, noting the load they stem from."""
+        return self._commit(self.puts(rows), self._folder.next_version(load))
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys; unknown keys are ignored."""

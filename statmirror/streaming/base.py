@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from statmirror.operators.releases import split_into_loads
+from statmirror.sources.loads import split_into_loads
 from statmirror.sources.stored_tables import MergeTable
 from statmirror.sources.tables import SCHEMAS, read_table
 
@@ -75,21 +76,27 @@ class StreamJob(ABC):
     def backfill(self, data_dir: str, deliveries: int) -> DataFrame:
         """Feed a data folder's tables through the job in order of arrival; return the result.
 
-        After each delivery the query starts from its checkpoint, reads what is new, and stops.
+        After each delivery the query starts from its checkpoint, reads what is new, and stops. Rows
+        that an earlier backfill delivered are not delivered again.
         """
-        loads = [
-            split_into_loads(read_table(self.spark, data_dir, table), ARRIVAL[table], deliveries)
-            for table in self.inputs
-        ]
-        for delivery in zip_longest(*loads):
-            self.start(*map(self._land, self.inputs, delivery)).awaitTermination()
+        landing = [self._land(data_dir, table, deliveries) for table in self.inputs]
+        for _ in zip_longest(*landing):
+            streams = (read_stream(self.spark, f"{self._landing(t)}/*", t) for t in self.inputs)
+            self.start(*streams).awaitTermination()
         return self.result()
 
-    def _land(self, table: str, load: tuple[str, DataFrame] | None) -> DataFrame:
-        """Put a load, if there is one, in the table's landing folder, and stream that folder."""
-        folder = f"{self.root}/landing/{table}"
-        if load:
-            name, rows = load
-            rows = rows.drop(*self.unread)
-            MergeTable(self.spark, folder, rows.schema.toDDL()).add(name, rows)
-        return read_stream(self.spark, f"{folder}/*", table)
+    def _landing(self, table: str) -> str:
+        return f"{self.root}/landing/{table}"
+
+    def _land(self, data_dir: str, table: str, deliveries: int) -> Iterator[None]:
+        """Put the table's new rows in its landing folder, pausing after each delivery."""
+        rows = read_table(self.spark, data_dir, table)
+        needed = rows.drop(*self.unread).schema.toDDL()
+        landed = MergeTable(self.spark, self._landing(table), needed)
+        loads = list(split_into_loads(rows, ARRIVAL[table], deliveries, landed.last_load()))
+        for load in loads:
+            landed.add(*load)
+            yield
+        if not loads:
+            # The last delivery of a run that crashed may still be waiting to be read.
+            yield

@@ -1,17 +1,22 @@
 """Incremental tables, and the comparison of a stored file with its next edition."""
 
 import statistics
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from statmirror.defaults import CURRENT_SUFFIX
-from statmirror.operators.releases import BestYearReport, LatestReleases, split_into_loads
+from statmirror.operators.releases import BestYearReport, LatestReleases
 from statmirror.plans import releases, releases_sql, series_sql
+from statmirror.sources.loads import split_into_loads
 from statmirror.sources.tables import read_table
-from tests.support.awkward import HEADLINE
+from statmirror.streaming.jobs import stream_release_volume
+from statmirror.streaming.jobs_sql import RELEASE_VOLUME
+from tests.support.awkward import HEADLINE, OBSERVATIONS
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.model import MirrorModel, six_places, values_by_figure
-from tests.support.rows import at, frame
+from tests.support.rows import at, frame, write_tables
 
 
 def test_release_diff(spark, data_dir):
@@ -45,6 +50,7 @@ def test_every_row_is_in_exactly_one_load(spark, kind, arrivals):
     rows = frame(spark, f"arrival {kind}", zip(arrivals))
     loads = dict(split_into_loads(rows, "arrival", 3))
     assert_rows(rows, [row for load in loads.values() for row in load.collect()])
+    assert not list(split_into_loads(rows, "arrival", 3, after=list(loads)[-1]))
 
 
 def test_loads_can_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
@@ -66,3 +72,28 @@ def test_loads_can_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_
             (HEADLINE, None, "Q01"),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(releases.refresh_best_year, releases_sql.REFRESH_BEST_YEAR, id="refresh"),
+        pytest.param(releases.merge_releases, releases_sql.MERGE_RELEASES, id="merge"),
+        pytest.param(partial(stream_release_volume, deliveries=1), RELEASE_VOLUME, id="backfill"),
+    ],
+)
+def test_a_rerun_on_a_grown_table_takes_only_the_new_rows(spark, awkward_dir, tmp_path, job, sql):
+    early = [row for row in OBSERVATIONS if row[-1] < at("2021-03-14 03:00")]
+    job(spark, write_tables(tmp_path / "early", observations=early), str(tmp_path))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
+
+
+def test_a_refresh_that_stopped_before_its_report_is_finished_later(spark, awkward_dir, tmp_path):
+    rows = read_table(spark, awkward_dir, "observations")
+    stopped = BestYearReport(spark, str(tmp_path))
+    stopped.report.upsert = Mock(side_effect=OSError)
+    with pytest.raises(OSError):
+        stopped.catch_up(rows)
+    restarted = BestYearReport(spark, str(tmp_path))
+    restarted.catch_up(rows)
+    assert_matches_sql(restarted.read(), series_sql.BEST_YEAR, awkward_dir)
