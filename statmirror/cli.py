@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:<26} {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("statmirror").setLevel(logging.INFO)
     for name, result in args.action(build_session(args.master), args).items():
         print(name)
         result.show(truncate=60)

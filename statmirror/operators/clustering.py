@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmirror.concurrency import side_by_side
 from statmirror.sources.workspace import materialize
 
+# One start can settle on a poor split, so the best of a few is kept.
+STARTS = 3
+
 
 def profiles(sums: DataFrame, years: Sequence[int]) -> DataFrame:
     """Each series' standardised sums, its `profile`, if it has all the years and is not flat."""
@@ -35,8 +40,10 @@ def assign_clusters(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=clusters, seed=seed + i, predictionCol="cluster") for i in range(STARTS)]
+    models = side_by_side(shapes.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def mean_profiles(assigned: DataFrame, years: Sequence[int]) -> DataFrame:

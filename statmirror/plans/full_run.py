@@ -75,7 +75,7 @@ class RunSettings:
 def run(
     spark: SparkSession, settings: RunSettings, estimates: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Sync, snapshot and report; return the published reports by name.
+    """Sync, snapshot and report; return a summary of the sync and the reports, by name.
 
     A file or an API call that fails is noted in `receipts` or `snapshot_receipts`, and the reports
     use the copy that is already stored. Anything that stops the run as a whole is raised.
@@ -92,7 +92,7 @@ def run(
         partial(publish, receipts, settings.output_dir, "receipts"),
         partial(publish, snapshot_receipts, settings.output_dir, "snapshot_receipts"),
     )
-    return reports
+    return {"sync_summary": sync.summarize(receipts), **reports}
 
 
 def report_from_store(

@@ -7,6 +7,7 @@ rename. Nothing is overwritten or deleted. A root has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import closing
@@ -14,6 +15,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"v(\d{8,})(?:-([\w.-]+))?", re.ASCII)
 _SUCCESS, _POINTER = "_SUCCESS", "_POINTER"
 
@@ -78,3 +81,4 @@ class VersionedFolder:
 def write_version(writer: DataFrameWriter, version: Version) -> None:
     """Run a write into the version's folder; it fails if another writer took the folder."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+    log.info("committed %s", version.path)
