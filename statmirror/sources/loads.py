@@ -19,6 +19,8 @@ def split_into_loads(
     Each row is in exactly one load. With `after`, the name of an earlier load, only the rows that
     arrived since are covered, so a job can run again on a table that has grown.
     """
+    if count < 1:
+        raise ValueError(f"rows cannot be split into {count} loads")
     kind = rows.schema[arrival].dataType
 
     def arrived_after(load: str) -> Column:

@@ -3,34 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import zip_longest
+from collections import deque
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from statmirror.sources.loads import split_into_loads
-from statmirror.sources.stored_tables import MergeTable
-from statmirror.sources.tables import SCHEMAS, read_table
-
-# The column that tells in which order each table's rows arrived.
-ARRIVAL = {
-    "observations": "loaded_at",
-    "listing_pages": "listing_id",
-    "stored_objects": "last_modified",
-    "api_responses": "response_id",
-}
-
-
-def read_stream(
-    spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land at `path`, with an input table's fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path)
+from statmirror.streaming.landing import Landing
 
 
 class StreamJob(ABC):
@@ -79,24 +58,13 @@ class StreamJob(ABC):
         After each delivery the query starts from its checkpoint, reads what is new, and stops. Rows
         that an earlier backfill delivered are not delivered again.
         """
-        landing = [self._land(data_dir, table, deliveries) for table in self.inputs]
-        for _ in zip_longest(*landing):
-            streams = (read_stream(self.spark, f"{self._landing(t)}/*", t) for t in self.inputs)
-            self.start(*streams).awaitTermination()
+        landings = [Landing(self.spark, f"{self.root}/landing", table) for table in self.inputs]
+        waiting = [deque(landing.waiting(data_dir, deliveries)) for landing in landings]
+        # Start at least once: the last delivery of a run that crashed may still be unread.
+        for _ in range(max(1, *map(len, waiting))):
+            for landing, loads in zip(landings, waiting, strict=True):
+                if loads:
+                    name, rows = loads.popleft()
+                    landing.deliver(name, rows.drop(*self.unread))
+            self.start(*(landing.stream() for landing in landings)).awaitTermination()
         return self.result()
-
-    def _landing(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
-
-    def _land(self, data_dir: str, table: str, deliveries: int) -> Iterator[None]:
-        """Put the table's new rows in its landing folder, pausing after each delivery."""
-        rows = read_table(self.spark, data_dir, table)
-        needed = rows.drop(*self.unread).schema.toDDL()
-        landed = MergeTable(self.spark, self._landing(table), needed)
-        loads = list(split_into_loads(rows, ARRIVAL[table], deliveries, landed.last_load()))
-        for load in loads:
-            landed.add(*load)
-            yield
-        if not loads:
-            # The last delivery of a run that crashed may still be waiting to be read.
-            yield

@@ -1,5 +1,7 @@
 """Streams give the batch answer after late input, restarts and repeated batches."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +9,7 @@ from statmirror.plans import series_sql
 from statmirror.sources.publisher import RecordedPublisher
 from statmirror.sources.tables import SCHEMAS
 from statmirror.streaming import jobs, jobs_sql
-from statmirror.streaming.base import read_stream
+from statmirror.streaming.landing import read_stream
 from statmirror.streaming.mirroring import FetchOutagesStream, ListingChangesStream, MirrorStream
 from statmirror.streaming.reporting import (
     BestYearStream,
@@ -18,7 +20,7 @@ from statmirror.streaming.reporting import (
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.model import MirrorModel
-from tests.support.rows import arrow_table, at, entry, page
+from tests.support.rows import arrow_table, at, entry, envelope, page, response
 
 
 class Feed:
@@ -122,3 +124,23 @@ def test_only_files_whose_state_changed_are_written(spark, tmp_path):
     feed.deliver(listing_pages=[page(3, "a", entry("a/x"))])
     written = spark.read.parquet(f"{tmp_path}/job/files/v00000002")
     assert_rows(written.select("file", "gone"), [("a/y", True)])
+
+
+def test_a_running_stream_takes_a_file_however_old_its_date(spark, tmp_path):
+    def land(endpoint, modified):
+        draft = tmp_path / "draft"
+        rows = [response(1, endpoint, envelope())]
+        pq.write_table(arrow_table(rows, SCHEMAS["api_responses"]), draft)
+        os.utime(draft, (modified, modified))
+        draft.rename(tmp_path / "in" / f"{endpoint}.parquet")
+
+    (tmp_path / "in").mkdir()
+    job = PopulationStatsStream(spark, f"{tmp_path}/job")
+    query = job.start(read_stream(spark, f"{tmp_path}/in", "api_responses", 1), every="1 second")
+    try:
+        for endpoint, modified in (("recent", 1_600_000_000), ("ancient", 1_000_000_000)):
+            land(endpoint, modified)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("endpoint"), [("recent",), ("ancient",)])
