@@ -13,7 +13,7 @@ from statmirror.functions.envelope import (
     parse_records,
 )
 from statmirror.operators.joins import lookup
-from statmirror.operators.ranking import first_per_group
+from statmirror.operators.ranking import first_per_group, number_rows
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.publisher import status_is_ok
 
@@ -131,7 +131,7 @@ def known_at(times: DataFrame, responses: DataFrame) -> DataFrame:
         times.distinct().withColumn("asked", F.lit(True)), allowMissingColumns=True
     )
     call = F.when(~F.col("asked"), F.struct(time, "id"))
-    newest = Timeline([], [time, "asked"]).with_running_max(events, "call", call)
+    newest = Timeline.by_time([], time, "asked").with_running_max(events, "call", call)
     matched = newest.where("asked").select(time, F.col("call.id").alias("response_id"))
     by_year = F.map_from_entries(parse_figures(F.col("body")))
     return matched.join(answered.select("response_id", by_year.alias("figures")), "response_id")
@@ -139,8 +139,10 @@ def known_at(times: DataFrame, responses: DataFrame) -> DataFrame:
 
 def revisions(responses: DataFrame) -> DataFrame:
     """The figures that differ from what the endpoint last said for that year."""
-    stated = figures(responses.where(status_is_ok()), "endpoint", *CALL_ORDER)
-    compared = Timeline(["endpoint", "year"], CALL_ORDER).with_previous(
+    answered = responses.where(is_answered()).select("endpoint", *CALL_ORDER, "body")
+    numbered = number_rows(answered, [*map(F.col, ("endpoint", *CALL_ORDER))], "place")
+    stated = figures(numbered, "endpoint", "response_id", "place")
+    compared = Timeline.by_position(["endpoint", "year"], "place").with_previous(
         stated, "previous", F.struct("response_id", "population")
     )
     return compared.where(F.col("previous.population") != F.col("population")).select(

@@ -79,7 +79,7 @@ def revisions(rows: DataFrame) -> DataFrame:
     published = rows.groupBy(*FIGURE_KEY, "released_at").agg(
         rounded_mean(F.col("value")).alias("value")
     )
-    releases = Timeline(FIGURE_KEY, ["released_at"])
+    releases = Timeline.by_time(FIGURE_KEY, "released_at")
     compared = releases.with_previous(published, "previous", F.struct("released_at", "value"))
     changed = compared.where(F.col("value") != F.col("previous.value"))
     return releases.with_number(changed, "revision").select(

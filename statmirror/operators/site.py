@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.functions.markup import file_entries
+from statmirror.functions.objects import parent_dir
 from statmirror.operators.joins import lookup
 from statmirror.operators.listings import (
     DETAIL_COLUMNS,
@@ -20,6 +21,7 @@ from statmirror.operators.listings import (
     newest_pages,
     with_files,
 )
+from statmirror.operators.ranking import number_rows
 from statmirror.operators.reconcile import located
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.publisher import status_is_ok
@@ -70,33 +72,34 @@ def freshness(pages: DataFrame, objects: DataFrame) -> DataFrame:
 def file_versions(pages: DataFrame) -> DataFrame:
     """One row per file and run of consecutive good pages that list it with the same details.
 
-    A listed entry opens a run at its own page and closes it at the next. Inside a run, each close
-    meets the next page's open and the two cancel out in an ordinary aggregate. What is left is one
-    open and one close per run.
+    Good pages are numbered, a directory's pages next to each other. A listed entry opens a run at
+    its own page's place and closes it at the next. Inside a run, each close meets an open and the
+    two cancel out in an ordinary aggregate. What is left is one open and one close per run.
     """
-    good = materialize(good_pages(pages))
-    in_order = Timeline(["dir"], PAGE_ORDER)
-    places = in_order.with_number(good.select("dir", *PAGE_ORDER), "place")
-    places = in_order.with_next(places, "next_ts", F.col("snapshot_ts"))
-    entries = listed_files(good.select("listing_id", "files").join(places, "listing_id"))
-
+    order = [*map(F.col, ("dir", *PAGE_ORDER))]
+    good = number_rows(materialize(good_pages(pages)), order, "place")
     version = ["file", *DETAIL_COLUMNS]
-    page_columns = ["place", "listing_id", "snapshot_ts", "next_ts"]
+    page = (F.max(name).alias(name) for name in ("place", *PAGE_ORDER))
     edges = (
-        entries.withColumn("edge", F.explode(F.array("place", F.col("place") + 1)))
+        listed_files(good)
+        .withColumn("edge", F.explode(F.array("place", F.col("place") + 1)))
         .groupBy(*version, "edge")
-        .agg(F.count("*").alias("meeting"), *(F.max(name).alias(name) for name in page_columns))
+        .agg(F.count("*").alias("meeting"), *page)
         .where(F.col("meeting") == 1)
     )
-    paired = Timeline(version, ["snapshot_ts", "edge"]).with_previous(
-        edges, "open", F.struct("edge", *PAGE_ORDER)
+    closes = (
+        Timeline.by_position(version, "edge")
+        .with_previous(edges, "open", F.struct("edge", *PAGE_ORDER))
+        .where(F.col("edge") > F.col("place"))
+        .withColumn("dir", parent_dir(F.col("file")))
     )
-    return paired.where(F.col("edge") > F.col("place")).select(
+    ends = good.select("dir", F.col("place").alias("edge"), F.col("snapshot_ts").alias("valid_to"))
+    return closes.join(ends, ["dir", "edge"], "left").select(
         "file",
         "open.listing_id",
         *DETAIL_COLUMNS,
         F.col("open.snapshot_ts").alias("valid_from"),
-        F.col("next_ts").alias("valid_to"),
+        "valid_to",
         (F.col("edge") - F.col("open.edge")).alias("pages"),
     )
 

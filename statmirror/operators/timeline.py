@@ -1,9 +1,9 @@
-"""Windows over time that never put a whole key into one task.
+"""Windows over a key's history that never put the whole key into one task.
 
-A plain window by key sends every fetch of a busy directory, or every reprint of a figure, to a
-single task. Here a key is first worked through a day at a time. Only the rows at the edges of
-its days then meet, to carry values from one day to the next. So a task sees either one day of a
-key or at most two rows per calendar day, and the answers equal those of the plain window.
+A plain window by key sends every call of a busy endpoint, or every reprint of a figure, to a single
+task. Here a history is cut into stretches, such as days, which are worked through on their own.
+Only the rows at the edges of the stretches then meet, to carry values from one to the next. So a
+task sees one stretch of a key or two rows of each, and the answers equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -14,24 +14,41 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+POSITIONS_PER_STRETCH = 1024
+
 
 @dataclass(frozen=True)
 class Timeline:
-    """Each key's rows in time order.
-
-    `order` starts with a timestamp that is never null, and has no ties within a key.
-    """
+    """Each key's rows by `order`, which has no ties. `stretch` rises with it and is never null."""
 
     keys: Sequence[str]
     order: Sequence[str]
+    stretch: Column
+
+    @classmethod
+    def by_time(cls, keys: Sequence[str], time: str, *ties: str) -> Timeline:
+        """Stretches of a day, for rows that were aggregated to one or two per instant."""
+        return cls(keys, [time, *ties], F.to_date(time))
+
+    @classmethod
+    def by_position(cls, keys: Sequence[str], position: str) -> Timeline:
+        """Stretches of a fixed length, for numbered rows however many of them share a time."""
+        return cls(keys, [position], F.floor(F.col(position) / POSITIONS_PER_STRETCH))
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the `value` of the key's row before, or null."""
-        return self._with_neighbour(rows, name, value, F.lag, F.lead)
-
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the `value` of the key's row after, or null."""
-        return self._with_neighbour(rows, name, value, F.lead, F.lag)
+        stretch = self._within_stretch()
+        is_first = F.isnull(F.lag("_stretch").over(stretch))
+        nearby = rows.withColumn("_stretch", self.stretch).withColumns(
+            {
+                "_nearby": F.lag(value).over(stretch),
+                "_is_first": is_first,
+                "_edge": is_first | F.isnull(F.lead("_stretch").over(stretch)),
+            }
+        )
+        distant = F.lag(value).over(self._across_stretches())
+        previous = F.when(F.col("_is_first"), distant).otherwise(F.col("_nearby"))
+        return nearby.select(*rows.columns, previous.alias(name))
 
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
@@ -41,44 +58,24 @@ class Timeline:
         """Add the greatest non-null `value` of the key so far."""
         return self._with_running(rows, name, value, F.max, F.greatest)
 
-    def _within_day(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_day").orderBy(*self.order)
+    def _within_stretch(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_stretch").orderBy(*self.order)
 
-    def _across_days(self) -> WindowSpec:
-        """A key's edge rows together; its other rows stay spread by day."""
-        return Window.partitionBy(*self.keys, F.when(~F.col("_edge"), F.col("_day"))).orderBy(
-            *self.order
-        )
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_day", F.to_date(self.order[0]))
-
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, value: Column, towards: Callable, away: Callable
-    ) -> DataFrame:
-        day = self._within_day()
-        in_other_day = F.isnull(towards("_day").over(day))
-        nearby = self._with_day(rows).withColumns(
-            {
-                "_nearby": towards(value).over(day),
-                "_in_other_day": in_other_day,
-                "_edge": in_other_day | F.isnull(away("_day").over(day)),
-            }
-        )
-        distant = towards(value).over(self._across_days())
-        neighbour = F.when(F.col("_in_other_day"), distant).otherwise(F.col("_nearby"))
-        return nearby.select(*rows.columns, neighbour.alias(name))
+    def _across_stretches(self) -> WindowSpec:
+        """A key's edge rows together; its other rows stay spread by stretch."""
+        inner_stretch = F.when(~F.col("_edge"), F.col("_stretch"))
+        return Window.partitionBy(*self.keys, inner_stretch).orderBy(*self.order)
 
     def _with_running(
         self, rows: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable
     ) -> DataFrame:
-        day = self._within_day()
-        whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        day_so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier_days = self._across_days().rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._with_day(rows).withColumns(
-            {"_total": aggregate(value).over(whole_day), "_edge": F.row_number().over(day) == 1}
+        stretch = self._within_stretch()
+        whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = self._across_stretches().rowsBetween(Window.unboundedPreceding, -1)
+        totals = rows.withColumn("_stretch", self.stretch).withColumns(
+            {"_total": aggregate(value).over(whole), "_edge": F.row_number().over(stretch) == 1}
         )
-        carried = totals.withColumn("_carried", aggregate("_total").over(earlier_days))
-        running = combine(aggregate(value).over(day_so_far), F.first("_carried").over(day_so_far))
+        carried = totals.withColumn("_carried", aggregate("_total").over(earlier))
+        running = combine(aggregate(value).over(so_far), F.first("_carried").over(so_far))
         return carried.select(*rows.columns, running.alias(name))

@@ -47,17 +47,19 @@ def hot_rows(spark):
     )
 
 
-@pytest.mark.parametrize("step", ["with_previous", "with_next", "with_number", "with_running_max"])
-def test_timeline_equals_a_plain_window_but_spreads_a_hot_key(hot_rows, step):
-    value = F.col("value")
+@pytest.mark.parametrize("cut", ["by_time", "by_position"])
+@pytest.mark.parametrize("step", ["with_previous", "with_number", "with_running_max"])
+def test_timeline_equals_a_plain_window_but_spreads_a_hot_key(hot_rows, step, cut):
+    value, rows = F.col("value"), hot_rows.withColumn("place", F.col("id") * 10)
     function, arguments = {
         "with_previous": (F.lag(value), [value]),
-        "with_next": (F.lead(value), [value]),
         "with_number": (F.row_number(), []),
         "with_running_max": (F.max(value), [value]),
     }[step]
-    plain = hot_rows.withColumn("x", function.over(Window.partitionBy("key").orderBy("time", "id")))
-    spread = getattr(Timeline(["key"], ["time", "id"]), step)(hot_rows, "x", *arguments)
+    order = {"by_time": ["time", "id"], "by_position": ["place"]}[cut]
+    plain = rows.withColumn("x", function.over(Window.partitionBy("key").orderBy(*order)))
+    timeline = getattr(Timeline, cut)(["key"], *order)
+    spread = getattr(timeline, step)(rows, "x", *arguments)
     assert_rows(spread, plain.collect())
     assert largest_share(spread) < 0.3 < 0.6 < largest_share(plain)
 
