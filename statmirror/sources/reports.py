@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmirror.sources.versions import VersionedFolder, write_version
-from statmirror.sources.workspace import run_folder
+from statmirror.sources.workspace import run_folder, writer_for
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -46,7 +46,7 @@ def publish(
     """
     spark = rows.sparkSession
     output_dir = run_folder(spark, output_dir)
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+    writer = writer_for(rows, file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
     if split_by:
         writer = writer.partitionBy(split_by)
     write_version(writer, VersionedFolder(spark, f"{output_dir}/{name}").next_version())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmirror.sources.versions import Version, VersionedFolder, write_version
+from statmirror.sources.workspace import writer_for
 
 COMPACT_AFTER = 64
 
@@ -63,7 +64,7 @@ class _StoredTable(ABC):
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, version: Version) -> DataFrame:
-        write_version(rows.write.format("parquet"), version)
+        write_version(writer_for(rows), version)
         if len(self._live()) > self._compact_after:
             self.compact()
         return self._scan([version], rows.schema)

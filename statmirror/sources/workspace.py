@@ -5,10 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import BinaryType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet's defaults assume small rows: it checks a page's size only every 100 to 10,000 rows,
+# and a reader unpacks much of a row group at once. With file bodies, either can take gigabytes.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.block.size": 8 << 20,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,6 +36,12 @@ def run_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return output_dir or f"{shared_folder(spark)}/statmirror-{uuid.uuid4().hex}"
 
 
+def writer_for(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer whose files can be read back in little memory, also if the rows hold file bodies."""
+    has_bodies = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
+    return rows.write.format(file_format).options(**(_LARGE_ROW_OPTIONS if has_bodies else {}))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return a scan of them.
 
@@ -34,5 +49,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size.
     """
     path = run_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    writer_for(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statmirror.sources.loads import split_into_loads
 from statmirror.sources.tables import SCHEMAS, read_table
 from statmirror.sources.versions import VersionedFolder, write_version
+from statmirror.sources.workspace import writer_for
 
 # The column that tells in which order each table's rows arrived.
 ARRIVAL = {
@@ -45,7 +46,7 @@ class Landing:
 
     def deliver(self, load: str, rows: DataFrame) -> None:
         """Let a load land."""
-        write_version(rows.write.format("parquet"), self._folder.next_version(load))
+        write_version(writer_for(rows), self._folder.next_version(load))
 
     def stream(self) -> DataFrame:
         """The stream of all that lands."""

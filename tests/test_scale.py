@@ -1,7 +1,9 @@
 """What keeps the jobs working on large, skewed data: balanced tasks and lean plans."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -121,3 +123,12 @@ def test_digests_are_taken_before_any_shuffle(spark, generated_dir, tmp_path, se
     store.upsert(frame(spark, "stored_objects", [stored("pr/x")]))
     above, _, below = plan_of(store.digests()).partition("Exchange")
     assert "sha2(body" in below and "body" not in above
+
+
+def test_large_bodies_are_stored_a_few_to_a_row_group(spark, tmp_path):
+    objects = [stored(f"pr/{n}", random.Random(n).randbytes(1 << 20)) for n in range(24)]
+    Mirror.below(spark, str(tmp_path)).store.upsert(
+        frame(spark, "stored_objects", objects).coalesce(1)
+    )
+    (file,) = tmp_path.glob("store/*/part-*")
+    assert pq.ParquetFile(file).num_row_groups >= 3
