@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.operators.joins import join_saved, lookup
+from statmirror.operators.joins import join_saved
 from statmirror.sources.workspace import materialize
 
 MAX_VALUES_PER_TASK = 100_000
@@ -78,38 +78,51 @@ def _clip_in_task(sigmas: float, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _clip_across_tasks(counts: DataFrame, series: DataFrame, sigmas: float) -> Iterator[DataFrame]:
-    """Narrow each series' range of kept values pass by pass; yield the series as they settle."""
-    value, n, kept, mean = map(F.col, ("value", "n", "kept", "mean"))
-    reach = F.col("stddev") * sigmas
-    settled = (F.col("low") == F.col("high")) | (
-        (F.col("low") >= mean - reach) & (F.col("high") <= mean + reach)
-    )
-    ranges = series.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
-    passes = 0
-    while not ranges.isEmpty():
-        bounded = join_saved(counts, ranges, "series_id", "inner")
-        inside = bounded.where(value.between(F.col("low"), F.col("high")))
-        counts = materialize(inside.select("series_id", "value", "n"))
-        means = counts.groupBy("series_id").agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-        centred = lookup(counts, means, "series_id", "inner")
-        variance = F.try_divide(F.sum(n * (value - mean) ** 2), F.sum(n) - 1)
-        moments = centred.groupBy("series_id", "mean").agg(
+def _moments(counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The statistics of each series' values within its range, measured from its `centre`."""
+    value, n = F.col("value"), F.col("n")
+    offset = value - F.col("centre")
+    shift = F.sum(n * offset) / F.sum(n)
+    squares = F.greatest(F.sum(n * offset * offset) - F.sum(n) * shift * shift, F.lit(0.0))
+    return (
+        join_saved(counts, ranges, "series_id", "inner")
+        .where(value.between(F.col("low"), F.col("high")))
+        .groupBy("series_id", "total", "centre", "rounds")
+        .agg(
             F.sum(n).alias("kept"),
-            F.sqrt(variance).alias("stddev"),
+            (F.col("centre") + shift).alias("mean"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
         )
-        moments = materialize(moments.join(series, "series_id"))
-        yield moments.where(settled).select(
-            "series_id",
-            "kept",
-            (F.col("total") - kept).alias("dropped"),
-            F.lit(passes).alias("rounds"),
-            "mean",
-            "stddev",
-        )
+    )
+
+
+def _clip_across_tasks(counts: DataFrame, series: DataFrame, sigmas: float) -> Iterator[DataFrame]:
+    """Narrow each series' range of kept values pass by pass; yield the series as they settle.
+
+    A deviation from one pass is accurate only if it was measured from near the mean. Where it was
+    not, the pass drops nothing and only moves the centre.
+    """
+    if series.isEmpty():
+        return
+    counts = materialize(join_saved(counts, series, "series_id", "left_semi"))
+    low, high, mean = F.col("low"), F.col("high"), F.col("mean")
+    accurate = F.abs(mean - F.col("centre")) <= F.zeroifnull("stddev")
+    reach = F.when(accurate, F.zeroifnull("stddev") * sigmas).otherwise(np.inf)
+    drops = (low < mean - reach) | (high > mean + reach)
+    settled = accurate & ~drops
+    start = {"low": -np.inf, "high": np.inf, "centre": 0.0, "rounds": 0}
+    ranges = series.withColumns({name: F.lit(first) for name, first in start.items()})
+    while not ranges.isEmpty():
+        moments = materialize(_moments(counts, ranges))
+        dropped = (F.col("total") - F.col("kept")).alias("dropped")
+        yield moments.where(settled).select("series_id", "kept", dropped, "rounds", mean, "stddev")
         ranges = moments.where(~settled).select(
-            "series_id", (mean - reach).alias("low"), (mean + reach).alias("high")
+            "series_id",
+            "total",
+            F.greatest(low, mean - reach).alias("low"),
+            F.least(high, mean + reach).alias("high"),
+            mean.alias("centre"),
+            (F.col("rounds") + drops.cast("int")).alias("rounds"),
         )
-        passes += 1

@@ -54,6 +54,7 @@ def test_clipping_is_the_same_inside_a_task_and_across_tasks(spark, max_values_p
         "single": [4.2],
         "flat": [0.1] * 30,
         "flat but one": [0.1] * 30 + [1e9],
+        "far from zero": [1e9 + step / 8 for step in range(20)] + [1e9 + 50],
         "on the limit": [0.0] * 17 + [1.0, -1.0],
         "nested slips": [round(draw.uniform(9, 11), 1) for _ in range(60)] + [100.0, 10_000.0],
     }
