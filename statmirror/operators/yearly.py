@@ -23,6 +23,7 @@ TOTALS_SCHEMA = "series_id string, year bigint, odd_period string, " + ", ".join
     f"{total} double, {count} bigint" for total, count in _SLOTS
 )
 SUMS_SCHEMA = "series_id string, year bigint, value double"
+REPORT_ORDER = ("series_id", "year")
 
 
 def as_totals(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from statmirror.sources.data_files import current_files, ingest_files
 from statmirror.sources.http import HttpClient
 from statmirror.sources.mirror import Manifest, Mirror, ObjectStore
 from statmirror.sources.publisher import LivePublisher, Publisher, RecordedPublisher
-from statmirror.sources.reports import publish
+from statmirror.sources.reports import publish, publish_sorted
 from statmirror.sources.tables import read_table, table_path
 from statmirror.sources.workspace import materialize, run_folder
 
@@ -114,22 +114,26 @@ def report_from_store(
         lambda: materialize(sync.stored_snapshots(objects)),
     )
     counted = observations.exclude_period(observations.complete(rows))
-    sums = yearly.yearly_sums(counted)
-    reports = {
-        "row_count_audit": lambda: observations.annual_row_counts(rows),
-        "best_year": lambda: yearly.best_years(sums).orderBy("series_id", "year"),
-        "series_peak": lambda: population.attach_population(
-            observations.peak_row(counted, series_id, period),
-            population.national_figures(snapshots),
-            estimates,
-        ),
-        "population_stats": lambda: population.statistics_by_position(snapshots, "endpoint"),
-    }
-
-    def write(name: str) -> tuple[str, DataFrame]:
-        return name, publish(reports[name](), output_dir, name)
-
-    return dict(side_by_side(spark, *(partial(write, name) for name in reports)))
+
+    def row_count_audit() -> DataFrame:
+        return publish(observations.annual_row_counts(rows), output_dir, "row_count_audit")
+
+    def best_year() -> DataFrame:
+        report = yearly.best_years(yearly.yearly_sums(counted))
+        return publish_sorted(report, yearly.REPORT_ORDER, output_dir, "best_year")
+
+    def series_peak() -> DataFrame:
+        peak = observations.peak_row(counted, series_id, period)
+        published = population.national_figures(snapshots)
+        report = population.attach_population(peak, published, estimates)
+        return publish(report, output_dir, "series_peak")
+
+    def population_stats() -> DataFrame:
+        report = population.statistics_by_position(snapshots, "endpoint")
+        return publish(report, output_dir, "population_stats")
+
+    steps = (row_count_audit, best_year, series_peak, population_stats)
+    return dict(zip((step.__name__ for step in steps), side_by_side(spark, *steps), strict=True))
 
 
 def sync_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from statmirror.operators import frames, observations, population, ranking, year
 from statmirror.operators.observations import FIGURE_KEY
 from statmirror.plans.series import yearly_sum
 from statmirror.sources import data_files
-from statmirror.sources.reports import publish
+from statmirror.sources.reports import publish_sorted
 from statmirror.sources.tables import read_table
 
 _TIES = ("year", "series_id", "period")
@@ -158,7 +158,7 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the yearly sums by series, then year."""
-    return yearly_sum(spark, data_dir).orderBy("series_id", "year")
+    return yearly_sum(spark, data_dir).orderBy(*yearly.REPORT_ORDER)
 
 
 def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,5 +208,5 @@ def write_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "json"
 ) -> DataFrame:
     """Publish the best-year report in a format of choice, and return it as read back."""
-    report = yearly.best_years(yearly_sum(spark, data_dir)).orderBy("series_id", "year")
-    return publish(report, output_dir, f"best_year_{file_format}", file_format)
+    report, name = yearly.best_years(yearly_sum(spark, data_dir)), f"best_year_{file_format}"
+    return publish_sorted(report, yearly.REPORT_ORDER, output_dir, name, file_format)

@@ -16,7 +16,7 @@ from statmirror.functions.text import has_content
 from statmirror.operators import observations, yearly
 from statmirror.operators.observations import FIGURE_KEY
 from statmirror.operators.ranking import first_per_group, highest_first, number_rows, top_ranks
-from statmirror.sources.reports import publish, publish_in_all_formats
+from statmirror.sources.reports import publish, publish_in_all_formats, publish_sorted
 from statmirror.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def yearly_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish, for every series, the year or years with the largest sum of quarterly values."""
     report = yearly.best_years(yearly_sum(spark, data_dir))
-    return publish(report.orderBy("series_id", "year"), output_dir, "best_year")
+    return publish_sorted(report, yearly.REPORT_ORDER, output_dir, "best_year")
 
 
 def best_year_lookup(
@@ -65,7 +65,7 @@ def publish_yearly_sums(
 ) -> DataFrame:
     """Publish all yearly sums as sorted CSV, JSON and Parquet, and return the CSV's rows."""
     sums = yearly_sum(spark, data_dir)
-    return publish_in_all_formats(sums, output_dir, "yearly_sums", ["series_id", "year"])["csv"]
+    return publish_in_all_formats(sums, output_dir, "yearly_sums", yearly.REPORT_ORDER)["csv"]
 
 
 def series_peak(

@@ -53,6 +53,24 @@ def publish(
     return read_report(spark, output_dir, name, file_format, rows.schema)
 
 
+def publish_sorted(
+    rows: DataFrame,
+    order: Sequence[str],
+    output_dir: str | None,
+    name: str,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Publish a report that is sorted across its files.
+
+    A sort reads its input twice, first to sample its ranges, so the rows are cached meanwhile.
+    """
+    rows.persist()
+    try:
+        return publish(rows.orderBy(*order), output_dir, name, file_format)
+    finally:
+        rows.unpersist()
+
+
 def read_report(
     spark: SparkSession,
     output_dir: str,
