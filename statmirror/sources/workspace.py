@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import BinaryType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parquet's defaults assume small rows: it checks a page's size only every 100 to 10,000 rows,
 # and a reader unpacks much of a row group at once. With file bodies, either can take gigabytes.
@@ -42,6 +45,17 @@ def writer_for(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter
     return rows.write.format(file_format).options(**(_LARGE_ROW_OPTIONS if has_bodies else {}))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as the action has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return a scan of them.
 

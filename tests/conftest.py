@@ -25,14 +25,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def generated(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def generated_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    return generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
