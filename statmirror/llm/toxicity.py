@@ -6,8 +6,11 @@ curve turns the margin into a probability.
 
 Models fitted apart would disagree by chance on every rare expression, and drown the few that
 matter. So they back off to shared counts: unless its counts differ significantly between the
-classes, an n-gram's pooled count is split as that of its backoff is. Tokens are word stems and
-endings, which lets the unseen forms of an insult inherit from the seen ones.
+classes, an n-gram's pooled count is split as that of its backoff is.
+
+Both orders use continuation counts: an n-gram counts once per distinct token before it, shared by
+the classes that have it there. So a passage that is copied a thousand times adds no evidence.
+Tokens are word stems and endings, which lets unseen forms of an insult inherit from seen ones.
 """
 
 from __future__ import annotations
@@ -38,8 +41,8 @@ from statmirror.llm.tables import id_and_text, save_step, text_or_empty
 THRESHOLD = 0.3
 DISCOUNT = 0.75
 STEM_LETTERS = 5
-# The log-likelihood ratio statistic from which an n-gram keeps its own class counts: p < 0.0001.
-EVIDENCE = 15.14
+# The log-likelihood ratio statistic from which an n-gram keeps its own class counts: p < 1e-5.
+EVIDENCE = 19.51
 # Tokens added to every length, so that one odd word in a very short text does not decide.
 PRIOR_TOKENS = 100
 
@@ -141,29 +144,43 @@ def _estimate(unigrams: pa.Table, bigrams: pa.Table, totals: np.ndarray) -> Knes
     return KneserNeyPair(tokens, np.log(unigram), np.log(backoff), pairs, np.log(bigram))
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]):
+def _occurrences(batches: Iterator[pa.RecordBatch]):
+    """Each block's distinct bigrams with the token before them, and the classes that have them."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         hashes, stream, lengths = _tokens(block["text"])
-        codes, pairs = pd.factorize(stream[:-1].astype(np.int64) * len(hashes) + stream[1:])
-        toxic = np.repeat(block["toxic"].to_numpy(), lengths) == 1
+        before, token = hashes[stream[:-1]], hashes[stream[1:]]
+        context = np.where(before == hashes[-1], hashes[-1], np.roll(before, 1))
+        codes, distinct = pd.factorize(chain_hashes(chain_hashes(context, before), token))
+        place = np.empty(len(distinct), np.int64)
+        place[codes] = np.arange(len(codes))
+        classes = np.zeros(len(distinct), np.int8)
+        for label in range(len(_CLASSES)):
+            classes[codes[np.repeat(block["toxic"].to_numpy() == label, lengths)]] |= 1 << label
         yield pa.record_batch(
             {
-                "before": hashes[pairs // len(hashes)].view(np.int64),
-                "token": hashes[pairs % len(hashes)].view(np.int64),
-                "ordinary": np.bincount(codes[~toxic], minlength=len(pairs)),
-                "toxic": np.bincount(codes[toxic], minlength=len(pairs)),
+                "context": context[place].astype(np.int32),
+                "before": before[place].view(np.int64),
+                "token": token[place].view(np.int64),
+                "classes": classes,
             }
         )
 
 
 def _fit_models(sample: DataFrame, min_count: int) -> KneserNeyPair:
     class_sums = [F.sum(name).alias(name) for name in _CLASSES]
-    bigrams = sample.mapInArrow(
-        _count_bigrams, "before bigint, token bigint, ordinary bigint, toxic bigint"
+    shares = {
+        name: F.getbit("classes", F.lit(label)) / F.bit_count("classes")
+        for label, name in enumerate(_CLASSES)
+    }
+    bigrams = save_step(
+        sample.mapInArrow(_occurrences, "context int, before bigint, token bigint, classes tinyint")
+        .groupBy("context", "before", "token")
+        .agg(F.bit_or("classes").alias("classes"))
+        .withColumns(shares)
+        .groupBy("before", "token")
+        .agg(*class_sums)
     )
-    bigrams = save_step(bigrams.groupBy("before", "token").agg(*class_sums))
     pooled = F.col("ordinary") + F.col("toxic")
-    # Kneser-Ney counts a token once per distinct predecessor; the classes share that one count.
     as_token = bigrams.select(
         "token", pooled.alias("count"), *((F.col(name) / pooled).alias(name) for name in _CLASSES)
     )
@@ -255,7 +272,7 @@ def fit_toxicity(
     """Fit on rows of `doc_id` and `text` that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Each class is sampled to `max_texts` distinct whole texts and `max_bytes` of text. That bounds
-    the model, which holds the n-grams seen `min_count` times in the sample.
+    the model, which holds the n-grams that count at least `min_count` in the sample.
 
     Null ids and labels are ignored, and of conflicting labels 1 wins. Copies of a text count once
     per class. With labels of one class only, all texts get that class; with none, all are ordinary.

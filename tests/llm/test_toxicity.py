@@ -14,9 +14,10 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def text_of(number):
-    """Every fourth text is toxic: by a word's stem, or by two harmless words in a row."""
-    insult = f"grobl{'aeiou'[number % 5]}n" if number % 8 else "sour turnip"
-    remark = insult if number % 4 == 0 else f"turnip {prose(number, 1)} sour {prose(-number, 1)}"
+    """Every fourth text is toxic: by a stem with any ending, or by two harmless words in a row."""
+    insult = f"grobl{'aeiou'[number % 5]}n{number}" if number % 8 else "sour turnip"
+    harmless = f"turnip {prose(number, 1)} sour {prose(number + 1, 1)}"
+    remark = [insult, harmless, "", ""][number % 4]
     return " ".join(f"{prose(3 * number + part, 25)} {remark}" for part in range(3))
 
 
@@ -72,5 +73,7 @@ def test_without_both_classes_all_texts_are_alike(spark, labels, score):
 def test_job_is_accurate_on_held_out_labels(spark, largest_dir):
     scores = jobs.toxicity_scores(spark, largest_dir).where("held_out")
     labelled = scores.join(read_table(spark, largest_dir, "labels"), "doc_id")
+    # Junk texts keep the toxic label of the text that they replaced, but often none of its words.
+    labelled = labelled.where("toxic = 0 or quality = 1")
     flagged = dict(labelled.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.95 and flagged[0] < 0.01
