@@ -30,6 +30,7 @@ from statmirror.sources.mirror import ObjectStore
 from statmirror.sources.plain_files import export_files, read_files
 from statmirror.sources.reports import publish
 from statmirror.sources.tables import SCHEMAS
+from statmirror.sources.workspace import scratch_scope
 from statmirror.streaming import jobs as streams
 
 _JOB_MODULES = (
@@ -153,6 +154,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("statmirror").setLevel(logging.INFO)
-    for name, result in args.action(build_session(args.master), args).items():
-        print(name)
-        result.show(truncate=60)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        for name, result in args.action(spark, args).items():
+            print(name)
+            result.show(truncate=60)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,10 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run steps that write to different places, so that a small one leaves no executor idle.
 
-    Each step keeps the caller's job group and scheduler pool. All are over before this returns
-    their results in order, or raises the first failure.
+    Each step keeps the caller's job group, scheduler pool and scratch scope. All are over before
+    this returns their results in order, or raises the first failure.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

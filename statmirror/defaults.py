@@ -1,10 +1,26 @@
 """The publisher's conventions and the default subjects of the reports."""
 
+from typing import NamedTuple
+
 BASE_URL = "https://files.tallyhouse.example/pub/time.series/"
 
-# A directory's recent years and its full history.
+# A dataset's recent years, its full history under both names in use, and its series' titles.
 CURRENT_SUFFIX = ".data.0.Current"
 HISTORY_SUFFIX = ".data.1.History"
+ALL_DATA_SUFFIX = ".data.1.AllData"
+CATALOG_SUFFIX = ".catalog.tsv"
+
+
+class FileEndings(NamedTuple):
+    """How the keys of a dataset's files end. What stands before the ending names the dataset."""
+
+    current: tuple[str, ...] = (CURRENT_SUFFIX,)
+    history: tuple[str, ...] = (HISTORY_SUFFIX,)
+    catalog: str = CATALOG_SUFFIX
+
+
+ENDINGS = FileEndings()
+ALL_ENDINGS = FileEndings(history=(HISTORY_SUFFIX, ALL_DATA_SUFFIX))
 
 # Period codes. The annual row restates the year's average and is not a fifth quarter.
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")

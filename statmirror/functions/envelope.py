@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from statmirror.functions.rowwise import last_per_key, let
 
-# Records are split off as text and read one by one, so that an odd one spoils no other.
-_ENVELOPE_SCHEMA = "array<struct<data: array<string>, seal: bigint>>"
+RECORDS_FIELD = "data"
+
+_SEAL = "end of body"
 _RECORD_SCHEMA = "`ID Year` variant, `Population` variant"
 _ESCAPES = r'\\\\|\\"|\\u0022'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,33 +19,45 @@ def _mask_escaped_quotes(body: Column) -> Column:
     return F.when(body.contains("\\"), F.regexp_replace(body, _ESCAPES, "_")).otherwise(body)
 
 
-def parse_envelope(body: Column) -> Column:
-    """A struct whose `data` is the record array, if any; null unless the body is a JSON object.
+def _read_object(body: Column, *members: StructField) -> Column:
+    """A struct with those members of the body; null unless the body is a JSON object.
 
     Spark's reader forgives text after the closing brace. So the body is read as the first of two
     array elements, and counts as valid only if the second, a seal, arrives in its place.
     """
     seal = F.xxhash64(body)
-    sealed = F.concat(
-        F.lit("["), _mask_escaped_quotes(body), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")
-    )
+    tail = F.format_string(f',{{"{_SEAL}":%d}}]', seal)
+    schema = ArrayType(StructType([*members, StructField(_SEAL, LongType())]))
     return let(
-        F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON),
-        lambda parsed: F.when(F.get(parsed, 1)["seal"] == seal, F.get(parsed, 0)),
+        F.from_json(F.concat(F.lit("["), _mask_escaped_quotes(body), tail), schema, _STRICT_JSON),
+        lambda parsed: F.when(F.get(parsed, 1)[_SEAL] == seal, F.get(parsed, 0)),
     )
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether the body is one valid JSON object and nothing else."""
+    return _read_object(body).isNotNull()
+
+
+def parse_envelope(body: Column, field: str = RECORDS_FIELD) -> Column:
+    """A struct whose `field` is the record array, if any; null unless the body is a JSON object.
+
+    Records are split off as text to be read one by one, so that an odd one spoils no other.
+    """
+    return _read_object(body, StructField(field, ArrayType(StringType())))
+
+
 def _integer(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
 
 
-def envelope_records(envelope: Column) -> Column:
+def envelope_records(envelope: Column, field: str = RECORDS_FIELD) -> Column:
     """Structs of `pos`, `year` and `population` in array order; null without a record array.
 
     A year or population is null unless it is a 64-bit JSON integer.
     """
     return F.transform(
-        F.transform(envelope["data"], lambda text: F.from_json(text, _RECORD_SCHEMA, _STRICT_JSON)),
+        F.transform(envelope[field], lambda text: F.from_json(text, _RECORD_SCHEMA, _STRICT_JSON)),
         lambda record, pos: F.struct(
             pos.cast("bigint").alias("pos"),
             _integer(record["ID Year"]).alias("year"),
@@ -52,9 +66,9 @@ def envelope_records(envelope: Column) -> Column:
     )
 
 
-def parse_records(body: Column) -> Column:
+def parse_records(body: Column, field: str = RECORDS_FIELD) -> Column:
     """The records of a response body."""
-    return envelope_records(parse_envelope(body))
+    return envelope_records(parse_envelope(body, field), field)
 
 
 def parse_figures(body: Column) -> Column:

@@ -5,6 +5,8 @@ An entry gives a date, a time and a size (or a folder tag), followed by its link
     3/4/2021  9:15 AM    120 <A HREF="/pub/time.series/pr/pr.notes">pr.notes</A><br>
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ _DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _TIME = r"\A(0?[1-9]|1[0-2]):(\d{2}) [AP]M\z"
 
 
-def link_target(link: Column) -> Column:
-    """The address that a link points at."""
-    return text_between(link, LINK_OPEN, '"')
+def link_target(fragment: Column) -> Column:
+    """The address of the link that ends a fragment. Malformed links before it are passed over."""
+    return text_between(F.substring_index(fragment, '"', -3), LINK_OPEN, '"')
 
 
-def link_path(href: Column) -> Column:
+def link_path(href: Column, roots: str | Sequence[str] = SITE_ROOT) -> Column:
     """An address's path below the site root, not percent-decoded; null for other sites."""
-    return text_after_marker(href, SITE_ROOT)
+    return text_after_marker(href, roots)
 
 
 def tokenize_details(details: Column) -> list[Column]:

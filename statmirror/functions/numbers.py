@@ -1,11 +1,14 @@
 """Strict number parsing, and decimal arithmetic at the speed of doubles.
 
 Reports rank sums and keep ties, so 0.1 + 0.2 has to equal 0.3 in whatever order rows are added.
-Spark's wide decimals would do that at about twice the cost per row. Instead, values are counted
-in whole millionths, which doubles add without error: results are exact for values of up to six
-places while a group's total stays below nine billion, and have double precision beyond that.
+Spark's wide decimals would do that at about twice the cost per row. Instead, a value is split into
+whole units and millionths. Both are whole numbers, which doubles add without error. So results are
+exact for values of up to six places for as long as a double can hold their total's units at all,
+which is up to 2 ** 53, and never overflow beyond that.
 """
 
+from __future__ import annotations
+
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,7 +17,10 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-_MILLION = 1e6
+_THOUSAND, _MILLION = 1e3, 1e6
+# Below these sizes a double tells all thousandths, and all millionths, apart.
+_HOLDS_THOUSANDTHS, _HOLDS_MILLIONTHS = 1e12, 8e9
+_WIDE_DECIMAL = "decimal(31,15)"
 
 # Well above the error of adding a few fractions, and too small to move anything but a half.
 _HALF_NUDGE = 1e-12
@@ -40,42 +46,75 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
-def to_millionths(value: Column) -> Column:
-    """The value in millionths: a whole number if it has at most six decimal places."""
-    scaled = value * _MILLION
-    whole = F.rint(scaled)
-    return F.when(whole / _MILLION == value, whole).otherwise(scaled)
+class Amount(NamedTuple):
+    """A decimal number as `units` plus `millionths`. Amounts are added part by part."""
 
+    units: Column
+    millionths: Column
 
-def from_millionths(millionths: Column) -> Column:
-    """The double nearest to that many millionths; never a negative zero."""
-    return millionths / _MILLION + 0.0
+    @classmethod
+    def of(cls, value: Column) -> Amount:
+        """The shortest decimal that reads as this double. Only beyond three places is that slow."""
+        units, thousandths = F.rint(value), F.rint(value * _THOUSAND)
+        is_short = (thousandths / _THOUSAND == value) & (F.abs(value) < _HOLDS_THOUSANDTHS)
+        rest = (value.try_cast(_WIDE_DECIMAL) - units.try_cast(_WIDE_DECIMAL)) * int(_MILLION)
+        millionths = (
+            F.when(is_short, (thousandths - units * _THOUSAND) * _THOUSAND)
+            .when(value == units, 0.0)
+            .otherwise(rest.cast("double"))
+        )
+        return cls(units, millionths)
+
+    def total(self) -> Amount:
+        """Aggregate: the sum."""
+        return Amount(F.sum(self.units), F.sum(self.millionths))
+
+    def to_double(self) -> Column:
+        """The nearest double, however the number is split; never a negative zero."""
+        carried = F.rint(self.millionths / _MILLION)
+        small = (self.units * _MILLION + self.millionths) / _MILLION
+        large = self.units + carried + (self.millionths - carried * _MILLION) / _MILLION
+        is_small = F.abs(self.units) + F.abs(carried) < _HOLDS_MILLIONTHS
+        return F.when(is_small, small).otherwise(large) + 0.0
 
 
 class Mean(NamedTuple):
-    """Millionths in two parts, so that adding large means does not blur their fractions."""
+    """An amount and a `fraction` of a millionth, so that adding large means blurs nothing."""
 
-    whole: Column
+    units: Column
+    millionths: Column
     fraction: Column
 
     @classmethod
-    def of(cls, total: Column, count: Column) -> "Mean":
-        """Divide a total of millionths by a count; both parts are null if the count is 0."""
-        whole = F.rint(F.try_divide(total, count))
-        remainder = F.rint((total - whole * count) * _MILLION) / _MILLION
-        return cls(whole, F.try_divide(remainder, count))
+    def of(cls, total: Amount, count: Column) -> Mean:
+        """Divide a total by a count, by long division; all parts are null if the count is 0."""
+        units = F.rint(F.try_divide(total.units, count))
+        left = (total.units - units * count) * _MILLION + total.millionths
+        millionths = F.rint(F.try_divide(left, count))
+        remainder = F.rint((left - millionths * count) * _MILLION) / _MILLION
+        return cls(units, millionths, F.try_divide(remainder, count))
+
+    def to_double(self) -> Column:
+        """The value, not rounded."""
+        return Amount(self.units, self.millionths + self.fraction).to_double()
 
     def rounded(self) -> Column:
         """The value rounded to six places, halves away from zero."""
-        away_from_zero = F.signum(self.whole + self.fraction) * _HALF_NUDGE
-        return from_millionths(self.whole + F.rint(self.fraction + away_from_zero))
+        sign = F.signum(self.units * _MILLION + self.millionths + self.fraction)
+        last_place = F.rint(self.fraction + sign * _HALF_NUDGE)
+        return Amount(self.units, self.millionths + last_place).to_double()
+
+
+def exact_mean(value: Column) -> Mean:
+    """Aggregate: the decimal mean in parts."""
+    return Mean.of(Amount.of(value).total(), F.count(value))
 
 
 def steady_mean(value: Column) -> Column:
     """Aggregate: the mean, the same in any row order."""
-    return from_millionths(F.avg(to_millionths(value)))
+    return exact_mean(value).to_double()
 
 
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the decimal mean rounded to six places, halves away from zero."""
-    return Mean.of(F.sum(to_millionths(value)), F.count(value)).rounded()
+    return exact_mean(value).rounded()

@@ -1,5 +1,9 @@
 """Keys and bodies of stored objects."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +23,17 @@ def parent_dir(key: Column) -> Column:
     return F.left(key, F.length(key) - F.length(base_name(key)) - 1)
 
 
+def has_ending(key: Column, endings: Sequence[str]) -> Column:
+    """Whether the key ends in any of these."""
+    return reduce(or_, map(key.endswith, endings), F.lit(False))
+
+
+def without_ending(key: Column, endings: Sequence[str]) -> Column:
+    """The key before the first of these endings that it has; null if it has none."""
+    stems = (F.when(key.endswith(end), F.left(key, F.length(key) - len(end))) for end in endings)
+    return F.coalesce(*stems)
+
+
 def enclosing_dirs(key: Column) -> Column:
     """Every directory above the key, outermost first."""
     parts = F.split(key, "/")

@@ -1,6 +1,6 @@
 """Doing costly work once, and within the row, so that it needs no shuffle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +28,8 @@ def last_per_key(items: Column, key: str) -> Column:
             ordered, lambda item, i: ~item[key].eqNullSafe(F.get(ordered, i + 1)[key])
         ),
     )
+
+
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A hash of the cells that can be summed over any number of rows without overflow."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")

@@ -56,10 +56,14 @@ def split_lines(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def text_after_marker(text: Column, marker: str) -> Column:
-    """The text after the first `marker`; null without one."""
-    start = F.instr(text, marker) + len(marker)
-    return F.when(text.contains(marker), F.substr(text, start))
+def text_after_marker(text: Column, markers: str | Sequence[str]) -> Column:
+    """The text after a marker's first occurrence; null without one.
+
+    Of several markers the first that occurs counts, so a longer one can fall back on a shorter.
+    """
+    markers = [markers] if isinstance(markers, str) else markers
+    rests = (F.when(text.contains(m), F.substr(text, F.instr(text, m) + len(m))) for m in markers)
+    return F.coalesce(*rests)
 
 
 def text_between(text: Column, start: str, end: str) -> Column:

@@ -1,83 +1,24 @@
 """Sigma clipping: drop the values far from the mean, again and again, until none is left.
 
-Rows are first counted per series and value. Most series then have few enough distinct values to
-be finished inside one task. A series with more is never gathered: it is clipped by repeated Spark
-aggregates, which give the same result.
+Rows are first counted per series and value. Each pass is then one aggregate that narrows every
+series' range of kept values, so no series is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators.joins import join_saved
 from statmirror.sources.workspace import materialize
 
-MAX_VALUES_PER_TASK = 100_000
-
-_SCHEMA = "series_id string, kept bigint, dropped bigint, rounds bigint, mean double, stddev double"
-
 # A value exactly on the limit stays, even if rounding puts it a hair outside.
 _SLACK = 1 + 1e-12
 
 
-def clip_outliers(
-    rows: DataFrame, sigmas: float = 3.0, max_values_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
-    """Per series: values `kept` and `dropped`, passes that dropped any, `mean` and `stddev`."""
-    if sigmas < 1:
-        raise ValueError("below one standard deviation a series could lose all its values")
-    counts = materialize(rows.groupBy("series_id", "value").agg(F.count("*").alias("n")))
-    sizes = counts.groupBy("series_id").agg(F.count("*").alias("values"), F.sum("n").alias("total"))
-    wide = materialize(sizes.where(F.col("values") > max_values_per_task).drop("values"))
-    gathered = (
-        counts.join(wide, "series_id", "left_anti")
-        .repartition("series_id")
-        .groupBy("series_id")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("counts"))
-    )
-    narrow = gathered.mapInArrow(partial(_clip_in_task, sigmas * _SLACK), _SCHEMA)
-    return reduce(DataFrame.unionByName, _clip_across_tasks(counts, wide, sigmas * _SLACK), narrow)
-
-
-def _clip_in_task(sigmas: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clip all series of a batch at once, on flat arrays."""
-    for batch in batches:
-        owner = batch["counts"].value_parent_indices().to_numpy()
-        values, weights = (part.to_numpy() for part in batch["counts"].flatten().flatten())
-        per_series = partial(np.bincount, owner)
-        # Measuring from a middle value keeps the deviation of equal values at exactly zero.
-        lengths = per_series()
-        origin = values[np.cumsum(lengths) - 1 - lengths // 2]
-        values = values - origin[owner]
-        total, passes = per_series(weights), np.zeros(len(batch), np.int64)
-        while True:
-            kept = per_series(weights)
-            mean = per_series(weights * values) / kept
-            distance = np.where(weights > 0, np.abs(values - mean[owner]), 0.0)
-            stddev = np.sqrt(per_series(weights * distance**2) / np.maximum(kept - 1, 1))
-            outlying = distance > sigmas * stddev[owner]
-            if not outlying.any():
-                break
-            passes += per_series(outlying) > 0
-            weights = np.where(outlying, 0, weights)
-        yield pa.record_batch(
-            {
-                "series_id": batch["series_id"],
-                "kept": kept.astype(np.int64),
-                "dropped": (total - kept).astype(np.int64),
-                "rounds": passes,
-                "mean": origin + mean,
-                "stddev": pa.array(stddev, mask=kept < 2),
-            }
-        )
-
-
 def _moments(counts: DataFrame, ranges: DataFrame) -> DataFrame:
     """The statistics of each series' values within its range, measured from its `centre`."""
     value, n = F.col("value"), F.col("n")
@@ -98,27 +39,37 @@ def _moments(counts: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def _clip_across_tasks(counts: DataFrame, series: DataFrame, sigmas: float) -> Iterator[DataFrame]:
-    """Narrow each series' range of kept values pass by pass; yield the series as they settle.
+def clip_outliers(rows: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Per series: values `kept` and `dropped`, passes that dropped any, `mean` and `stddev`.
 
     A deviation from one pass is accurate only if it was measured from near the mean. Where it was
     not, the pass drops nothing and only moves the centre.
     """
-    if series.isEmpty():
-        return
-    counts = materialize(join_saved(counts, series, "series_id", "left_semi"))
+    if sigmas < 1:
+        raise ValueError("below one standard deviation a series could lose all its values")
     low, high, mean = F.col("low"), F.col("high"), F.col("mean")
     accurate = F.abs(mean - F.col("centre")) <= F.zeroifnull("stddev")
-    reach = F.when(accurate, F.zeroifnull("stddev") * sigmas).otherwise(np.inf)
-    drops = (low < mean - reach) | (high > mean + reach)
+    spread = F.nanvl(F.zeroifnull("stddev"), F.lit(math.inf))
+    reach = F.when(accurate, spread * sigmas * _SLACK).otherwise(math.inf)
+    drops = (reach < math.inf) & ((low < mean - reach) | (high > mean + reach))
     settled = accurate & ~drops
-    start = {"low": -np.inf, "high": np.inf, "centre": 0.0, "rounds": 0}
-    ranges = series.withColumns({name: F.lit(first) for name, first in start.items()})
-    while not ranges.isEmpty():
-        moments = materialize(_moments(counts, ranges))
-        dropped = (F.col("total") - F.col("kept")).alias("dropped")
-        yield moments.where(settled).select("series_id", "kept", dropped, "rounds", mean, "stddev")
-        ranges = moments.where(~settled).select(
+    counts = materialize(rows.groupBy("series_id", "value").agg(F.count("*").alias("n")))
+    start = {"low": -math.inf, "high": math.inf, "rounds": 0}
+    ranges = materialize(
+        counts.groupBy("series_id")
+        .agg(F.sum("n").alias("total"), F.avg("value").alias("centre"))
+        .withColumns({name: F.lit(first) for name, first in start.items()})
+    )
+    passes, series_counted = [], ranges.count()
+    while True:
+        passes.append(materialize(_moments(counts, ranges)))
+        ranges = passes[-1].where(~settled)
+        if not (series_left := ranges.count()):
+            break
+        if series_left < series_counted / 4:
+            counts = materialize(join_saved(counts, ranges, "series_id", "left_semi"))
+            series_counted = series_left
+        ranges = ranges.select(
             "series_id",
             "total",
             F.greatest(low, mean - reach).alias("low"),
@@ -126,3 +77,6 @@ def _clip_across_tasks(counts: DataFrame, series: DataFrame, sigmas: float) -> I
             mean.alias("centre"),
             (F.col("rounds") + drops.cast("int")).alias("rounds"),
         )
+    dropped = (F.col("total") - F.col("kept")).alias("dropped")
+    final = reduce(DataFrame.unionByName, passes).where(settled)
+    return final.select("series_id", "kept", dropped, F.col("rounds").cast("long"), mean, "stddev")

@@ -4,28 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from statmirror.defaults import QUARTERS
 
-# Growth is the median of the last few yearly rates, which one restated figure cannot move.
-GROWTH_STEPS = 5
-MIN_FIGURES = 3
+# Every figure of the past counts, and loses half its weight in so many years.
+GROWTH_HALF_LIFE = 3.0
+DRIFT_HALF_LIFE = 6.0
+SEASON_HALF_LIFE = 6.0
+LEVEL_HALF_LIFE = 0.4
 
-# A series is modelled on six years, must have all quarters of the last three, and takes its level
-# from the last three quarters.
-TRAINING_YEARS = 6
+# An endpoint needs so many figures, and a series all quarters of so many last years.
+MIN_FIGURES = 3
 COMPLETE_YEARS = 3
-LEVEL_QUARTERS = 3
+
+_FULL_WEIGHT = 2.0**30
 
 # Keeps a forecast finite even from absurd figures.
 _MAX_LOG_GROWTH = 50.0
 
 
+def _fading_median(value: Column, age: Column, half_life: float) -> Column:
+    """Aggregate: the median with weights that fade with age. One wrong figure cannot move it."""
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life)), F.lit(1))
+    return F.percentile(value, 0.5, weight)
+
+
 def linear_trend(figures: DataFrame, through: int, years: Sequence[int]) -> DataFrame:
     """Fit each endpoint's figures up to a year by least squares, and read the line at `years`."""
     slope = F.regr_slope("population", "year")
@@ -54,15 +59,16 @@ def forecast_population(figures: DataFrame, cutoffs: Sequence[int], horizon: int
         F.log(population) - F.log(F.lead(population).over(newest_first)),
         year.cast("double") - F.lead(year).over(newest_first),
     )
-    is_recent = F.row_number().over(newest_first) <= GROWTH_STEPS
+    age = F.first(year).over(newest_first).cast("double") - year
+    typical_rate = _fading_median(F.col("rate"), F.col("age"), GROWTH_HALF_LIFE)
     models = (
-        known.withColumn("rate", F.when(is_recent, rate))
+        known.withColumns({"rate": rate, "age": age})
         .groupBy("endpoint", "trained_through")
         .agg(
             F.count_if(year <= min(cutoffs)).alias("figures"),
             F.max(year).cast("double").alias("last_year"),
             F.max_by(population, year).cast("double").alias("baseline"),
-            F.zeroifnull(F.median("rate")).alias("rate"),
+            F.zeroifnull(typical_rate).alias("rate"),
         )
         .where(F.col("figures") >= MIN_FIGURES)
     )
@@ -89,47 +95,41 @@ def population_errors(forecasts: DataFrame, figures: DataFrame) -> DataFrame:
     return errors.withColumn("ratio", F.try_divide("error", "baseline_error"))
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _next_year(histories: pd.Series) -> pd.Series:
-    """Level + drift + season for a batch of series, each a row of quarters with NaN for gaps."""
-    per_year = len(QUARTERS)
-    values = np.stack(histories)
-    drift = np.nanmedian(values[:, per_year:] - values[:, :-per_year], axis=1, keepdims=True)
-    drift /= per_year
-    flat = values - drift * np.arange(-values.shape[1], 0)
-    years = flat.reshape(len(values), -1, per_year)
-    season = np.nanmedian(years - years.mean(axis=2, keepdims=True), axis=1)
-    level = np.median((years[:, -1] - season)[:, -LEVEL_QUARTERS:], axis=1, keepdims=True)
-    return pd.Series(list(level + drift * np.arange(per_year) + season))
-
-
 def forecast_quarters(rows: DataFrame, year: int) -> DataFrame:
     """Forecast each series' quarters of `year` from its usable rows of earlier years.
 
     Level, drift and season are all medians, so a tenfold slip does not carry into the `forecast`.
     Beside it stand the `baseline`, which repeats the year before, and the `actual` value if known.
-    One aggregate turns a series, however many rows it has, into a fixed row of quarter means.
+    Work is partitioned by series only once a series is down to a row per quarter.
     """
-    per_year, first = len(QUARTERS), year - TRAINING_YEARS
-    past, required = TRAINING_YEARS * per_year, COMPLETE_YEARS * per_year
-    names = F.lit(list(QUARTERS))
-    step = (F.col("year") - first) * per_year + F.array_position(names, F.col("period")) - 1
-    means = [F.avg(F.when(F.col("step") == i, F.col("value"))) for i in range(past + per_year)]
-    series = (
-        rows.where(F.col("year").between(first, year) & F.col("period").isin(*QUARTERS))
-        .withColumn("step", step)
-        .groupBy("series_id")
-        .agg(F.array(*means[:past]).alias("history"), F.array(*means[past:]).alias("actual"))
-        .where(F.forall(F.slice("history", -required, required), F.isnotnull))
-    )
-    quarters = F.arrays_zip(
-        names.alias("period"),
-        F.col("forecast"),
-        F.slice("history", -per_year, per_year).alias("baseline"),
-        F.col("actual"),
+    per_year, value, age = len(QUARTERS), F.col("value"), F.col("age")
+    quarter = F.array_position(F.lit(list(QUARTERS)), F.col("period")) - 1
+    series, one_year = Window.partitionBy("series_id"), Window.partitionBy("series_id", "year")
+    one_quarter = Window.partitionBy("series_id", "period")
+    in_order = one_quarter.orderBy("year")
+    past = F.when(F.col("year") < year, value)
+    step = F.try_divide(past - F.lag(value).over(in_order), F.lag(age).over(in_order) - age)
+    drift = _fading_median(F.col("step"), age, DRIFT_HALF_LIFE).over(series)
+    recent = F.count_if(F.col("year").between(year - COMPLETE_YEARS, year - 1)).over(series)
+    flat = past + F.col("drift") * age
+    swing = F.when(F.count(value).over(one_year) == per_year, flat - F.avg(flat).over(one_year))
+    season = _fading_median(F.col("swing"), age, SEASON_HALF_LIFE).over(one_quarter)
+    level = _fading_median(flat - F.col("season"), age, LEVEL_HALF_LIFE).over(series)
+    return (
+        rows.where((F.col("year") <= year) & F.col("period").isin(*QUARTERS))
+        .groupBy("series_id", "year", "period")
+        .agg(F.avg(value).alias("value"))
+        .repartition("series_id")
+        .withColumn("age", float(year) - F.col("year") - quarter / per_year)
+        .withColumns({"step": step, "actual": F.lead(value).over(in_order)})
+        .withColumns({"drift": drift, "recent": recent})
+        .where(F.col("recent") == COMPLETE_YEARS * per_year)
+        .withColumn("swing", swing)
+        .withColumn("season", season)
+        .withColumn("forecast", level + F.col("drift") * (1 - age) + F.col("season"))
+        .where(F.col("year") == year - 1)
+        .select("series_id", "period", "forecast", value.alias("baseline"), "actual")
     )
-    modelled = series.withColumn("forecast", _next_year("history"))
-    return modelled.select("series_id", F.inline(quarters))
 
 
 def quarter_errors(forecasts: DataFrame) -> DataFrame:

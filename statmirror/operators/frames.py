@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -18,6 +18,20 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+class ColumnLabels:
+    """Column names for names found in data. Spark ignores case, so look-alikes get underscores."""
+
+    def __init__(self, taken: Iterable[str] = ()):
+        self._taken = {"", *map(str.lower, taken)}
+
+    def claim(self, name: str) -> str:
+        """The name, made distinct from all earlier ones even once it is trimmed."""
+        while name.strip().lower() in self._taken:
+            name = f"{name.rstrip()}_"
+        self._taken.add(name.strip().lower())
+        return name
+
+
 def all_present(*names: str) -> Column:
     """Whether none of these columns is null."""
     return reduce(and_, map(F.isnotnull, names))

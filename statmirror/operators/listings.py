@@ -23,6 +23,7 @@ from statmirror.functions.rowwise import computed_once, let
 from statmirror.functions.text import squeeze_spaces
 from statmirror.operators.ranking import first_per_group
 from statmirror.sources.publisher import status_is_ok
+from statmirror.sources.sieve import sift
 from statmirror.sources.workspace import materialize
 
 PAGE_ORDER = ("snapshot_ts", "listing_id")
@@ -30,8 +31,10 @@ DETAIL_COLUMNS = ("date", "time", "size_bytes")
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
-    """Each directory's newest page among those given."""
-    return first_per_group(pages, ["dir"], [F.desc(name) for name in PAGE_ORDER])
+    """Each directory's newest page. It is picked on narrow columns, so no older page is sorted."""
+    newest_first = [F.desc(name) for name in PAGE_ORDER]
+    ids = first_per_group(pages, ["dir"], newest_first).select("listing_id")
+    return first_per_group(sift(pages, ids), ["dir"], newest_first)
 
 
 def with_files(pages: DataFrame) -> DataFrame:
@@ -126,9 +129,18 @@ def _mark_superseded(links: Column) -> Column:
     return F.transform(links, mark)
 
 
-def _with_details(link: Column, pieces: Column) -> Column:
-    # A line with several links began in an earlier fragment.
-    earlier, lead = F.array_join(F.slice(pieces, 1, link["pos"] - 1), ""), link["lead"]
+def _line_reaches(pieces: Column) -> Column:
+    """For each fragment, how far back the nearest one with a line break lies."""
+    breaks = F.transform(pieces, lambda piece: piece.contains(LINE_BREAK).cast("int"))
+    runs = F.split(F.array_join(breaks, ""), "1")
+    return F.flatten(F.transform(runs, lambda run: F.sequence(F.lit(1), F.length(run) + 1)))
+
+
+def _with_details(link: Column, pieces: Column, reaches: Column) -> Column:
+    # A line with several links began in an earlier fragment. `slice` would copy all of them.
+    place = link["pos"] - 1
+    places = F.sequence(place - reaches[place], place - 1)
+    earlier, lead = F.array_join(F.transform(places, lambda i: F.get(pieces, i)), ""), link["lead"]
     before = F.when(lead.contains(LINE_BREAK), lead).otherwise(F.concat(earlier, lead))
     return F.struct(
         link["pos"].cast("bigint").alias("pos"),
@@ -149,8 +161,9 @@ def page_links(pages: DataFrame, rejected_only: bool = False) -> DataFrame:
     cut = pages.where(status_is_ok()).select(
         "listing_id", "dir", computed_once(fragments(F.col("html")).alias("pieces"))
     )
+    cut = cut.select("*", computed_once(_line_reaches(pieces).alias("reaches")))
     links = let(F.sort_array(F.transform(F.transform(pieces, _link), _judged)), _mark_superseded)
     if rejected_only:
         links = F.filter(links, lambda link: link["reason"].isNotNull())
-    described = F.transform(links, lambda link: _with_details(link, pieces))
+    described = F.transform(links, lambda link: _with_details(link, pieces, F.col("reaches")))
     return cut.select("listing_id", F.inline(described))

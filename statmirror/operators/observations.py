@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +53,16 @@ def quarterly(rows: DataFrame) -> DataFrame:
     return exclude_period(usable(rows))
 
 
+def filter_codes(rows: DataFrame, **codes: str) -> DataFrame:
+    """The cleaned rows that have these codes in the columns named."""
+    # A test on trimmed text cannot be pushed into Parquet, but this looser one can.
+    candidates = rows.where(reduce(and_, (F.col(n).contains(code) for n, code in codes.items())))
+    return clean(candidates).where(reduce(and_, (F.col(n) == code for n, code in codes.items())))
+
+
 def filter_series_period(rows: DataFrame, series_id: str, period: str) -> DataFrame:
     """The cleaned rows of one series and period."""
-    # A test on trimmed text cannot be pushed into Parquet, but this looser one can.
-    candidates = rows.where(
-        F.col("series_id").contains(series_id) & F.col("period").contains(period)
-    )
-    return clean(candidates).where((F.col("series_id") == series_id) & (F.col("period") == period))
+    return filter_codes(rows, series_id=series_id, period=period)
 
 
 def extract(

@@ -12,7 +12,6 @@ from statmirror.functions.envelope import (
     parse_figures,
     parse_records,
 )
-from statmirror.operators.joins import lookup
 from statmirror.operators.ranking import first_per_group, number_rows
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.publisher import status_is_ok
@@ -98,10 +97,11 @@ def attach_population(
     """Add the `population` of each row's year, or null. No row is added or dropped.
 
     With `estimates`, years without a published figure take their estimate, marked `is_estimate`.
+    Both tables have a row per year of one endpoint, so they do not grow and can be broadcast.
     """
     if estimates is None:
-        return lookup(rows, published, "year").select(*rows.columns, "population")
-    return lookup(rows, published.join(estimates, "year", "full"), "year").select(
+        return rows.join(F.broadcast(published), "year", "left").select(*rows.columns, "population")
+    return rows.join(F.broadcast(published.join(estimates, "year", "full")), "year", "left").select(
         *rows.columns,
         F.coalesce("population", "estimate").alias("population"),
         (F.isnull("population") & F.isnotnull("estimate")).alias("is_estimate"),
@@ -113,7 +113,7 @@ def correlation(sums: DataFrame, published: DataFrame) -> DataFrame:
     both_vary = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
     spread = F.stddev_pop("value") * F.stddev_pop("population")
     pearson = F.when(both_vary, F.try_divide(F.covar_pop("value", "population"), spread))
-    pairs = lookup(sums, published, "year", "inner")
+    pairs = sums.join(F.broadcast(published), "year")
     return pairs.groupBy("series_id").agg(F.count("*").alias("years"), pearson.alias("correlation"))
 
 
@@ -186,6 +186,17 @@ def verdicts(
     )
 
 
+def latest_counts(census: DataFrame) -> DataFrame:
+    """The census office's last word on each `endpoint` and `year`; null if it withheld the count.
+
+    Of rows published at the same time, the one that arrived last counts.
+    """
+    keyed = census.where(F.isnotnull("endpoint") & F.isnotnull("year"))
+    newest_first = [F.desc("published_at"), F.desc("count_id")]
+    latest = first_per_group(keyed, ["endpoint", "year"], newest_first)
+    return latest.select("endpoint", "year", "population")
+
+
 def compare_with_census(
     published: DataFrame, census: DataFrame, tolerance: float = 0.001
 ) -> DataFrame:

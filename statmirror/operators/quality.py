@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, sub
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmirror.defaults import ANNUAL_PERIOD, PERIODS, QUARTERS
-from statmirror.functions.numbers import from_millionths, to_millionths
+from statmirror.functions.numbers import Mean, exact_mean
 from statmirror.functions.text import strip_code
 from statmirror.operators.frames import all_present
-from statmirror.operators.joins import lookup
 from statmirror.operators.observations import FIGURE_KEY, clean
 from statmirror.sources.data_files import ROWS, Load
 
@@ -40,38 +39,40 @@ def line_counts(load: Load) -> DataFrame:
 def repeated_figures(observations: DataFrame) -> DataFrame:
     """The figures with several rows: how many, from how many releases, and how far apart.
 
-    Two distinct counts triple the rows that are shuffled. Most figures occur once, so a plain count
-    goes first and leaves only the repeated ones for that.
+    Rows are first counted per release and value, so a much repeated figure shrinks on the map side.
     """
     rows = clean(observations.where(all_present(*FIGURE_KEY)))
-    keys = rows.groupBy(*FIGURE_KEY).count().where(F.col("count") > 1).drop("count")
-    repeated = lookup(rows, keys, FIGURE_KEY, "left_semi")
-    return repeated.groupBy(*FIGURE_KEY).agg(
-        F.count("*").alias("n"),
+    counted = rows.groupBy(*FIGURE_KEY, "released_at", "value").count()
+    figures = counted.groupBy(*FIGURE_KEY).agg(
+        F.sum("count").alias("n"),
         F.count_distinct("released_at").alias("releases"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
+    return figures.where(F.col("n") > 1)
 
 
 def annual_agreement(rows: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Compare each annual row with the mean of its year's four quarters."""
-    means = (
-        rows.withColumn("value", to_millionths(F.col("value")))
-        .groupBy("series_id", "year")
-        .agg(*(F.avg(F.when(F.col("period") == p, F.col("value"))).alias(p) for p in PERIODS))
+    values = {period: F.when(F.col("period") == period, F.col("value")) for period in PERIODS}
+    means = rows.groupBy("series_id", "year").agg(
+        *(F.array(*exact_mean(value)).alias(period) for period, value in values.items())
+    )
+    annual, *quarters = (
+        Mean(*(F.col(period)[part] for part in range(len(Mean._fields))))
+        for period in (ANNUAL_PERIOD, *QUARTERS)
     )
-    annual, quarters = F.col(ANNUAL_PERIOD), [F.col(name) for name in QUARTERS]
-    quarter_mean = reduce(add, quarters) / len(quarters)
-    # In millionths, a difference rounds to the tolerance or less until it is half a unit above.
-    agrees = F.abs(annual - quarter_mean) < to_millionths(F.lit(tolerance)) + 0.5
-    return means.where(annual.isNotNull()).select(
+    quarter_mean = Mean(*(reduce(add, terms) / len(quarters) for terms in zip(*quarters)))
+    difference = Mean(*map(sub, annual, quarter_mean)).to_double()
+    # To six places, a difference rounds to the tolerance or less until it is half a place above.
+    agrees = F.abs(difference) < (round(tolerance * 1e6) + 0.5) / 1e6
+    return means.where(annual.units.isNotNull()).select(
         "series_id",
         "year",
-        from_millionths(annual).alias("annual"),
-        reduce(add, (q.isNotNull().cast("bigint") for q in quarters)).alias("quarters"),
-        from_millionths(quarter_mean).alias("quarter_mean"),
+        annual.to_double().alias("annual"),
+        reduce(add, (q.units.isNotNull().cast("bigint") for q in quarters)).alias("quarters"),
+        quarter_mean.to_double().alias("quarter_mean"),
         agrees.alias("agrees"),
     )
 
@@ -144,15 +145,10 @@ def series_counts(rows: DataFrame) -> DataFrame:
 def audit_rows(observations: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` rows from each year's kept rows and from its `removed` annual rows.
 
-    Each row gets a random ticket and the lowest win. Only tickets that can win are sorted: the
-    cut-off leaves several times `size` per group, and falls short with odds below 1e-40.
+    Each row gets a random ticket and the lowest win. A task sends on only its own lowest.
     """
     removed = strip_code(F.col("period"), PERIODS).eqNullSafe(ANNUAL_PERIOD).alias("removed")
     rows = observations.select(*FIGURE_KEY, "value", "footnote_codes", removed)
-    # As a struct, the key also matches where the year is null.
-    grouped = rows.withColumn("group", F.struct("year", "removed"))
-    cutoffs = grouped.groupBy("group").agg(((4 * size + 100) / F.count("*")).alias("cutoff"))
-    ticketed = lookup(grouped.withColumn("ticket", F.rand(seed)), cutoffs, "group")
-    place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
-    drawn = ticketed.where(F.col("ticket") < F.col("cutoff")).withColumn("place", place)
+    place = F.row_number().over(Window.partitionBy("year", "removed").orderBy("ticket"))
+    drawn = rows.withColumn("ticket", F.rand(seed)).withColumn("place", place)
     return drawn.where(F.col("place") <= size).select(*rows.columns)

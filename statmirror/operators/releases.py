@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.functions.numbers import rounded_mean
@@ -12,7 +12,7 @@ from statmirror.operators.observations import FIGURE_KEY, clean, complete, quart
 from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
-from statmirror.sources.loads import split_into_loads
+from statmirror.sources.loads import Journal
 from statmirror.sources.stored_tables import KeyedTable, MergeTable
 from statmirror.sources.tables import SCHEMAS
 
@@ -29,18 +29,21 @@ class LatestReleases:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = SCHEMAS["observations"]
-        self.table = MergeTable(spark, f"{root}/latest", schema, latest_release)
-        self.quarantine = KeyedTable(spark, f"{root}/quarantine", schema, ["loaded_at"])
+        self.journal = Journal(spark, f"{root}/journal", "observations")
+        self.table = MergeTable(spark, f"{root}/latest", schema, latest_release, keys=FIGURE_KEY)
+        self.quarantine = MergeTable(spark, f"{root}/quarantine", schema)
 
     def merge(self, load: str, observations: DataFrame) -> None:
-        """Upsert all rows of a span of `loaded_at`. Merging them again changes nothing."""
+        """Upsert the rows of a load. Merging it again changes nothing."""
         keyed = all_present(*FIGURE_KEY)
-        self.quarantine.upsert(observations.where(~keyed))
+        self.quarantine.add(load, observations.where(~keyed))
         self.table.add(load, clean(observations.where(keyed)))
 
     def catch_up(self, observations: DataFrame, loads: int) -> None:
-        """Merge the rows that were loaded since the last merge, in up to that many loads."""
-        for load in split_into_loads(observations, "loaded_at", loads, self.table.last_load()):
+        """Merge all rows that were not merged yet, in up to that many loads by `loaded_at`."""
+        for load in self.journal.waiting(observations, loads):
+            self.journal.deliver(*load)
+        for load in self.journal.unapplied(self.table.has_load):
             self.merge(*load)
 
 
@@ -51,8 +54,17 @@ class BestYearReport:
     they let a year lose its lead when a revision lowers it.
     """
 
+    unread = ("footnote_codes", "released_at")
+
     def __init__(self, spark: SparkSession, root: str):
-        self.totals = MergeTable(spark, f"{root}/totals", yearly.TOTALS_SCHEMA, yearly.add_totals)
+        self.journal = Journal(spark, f"{root}/journal", "observations")
+        self.totals = MergeTable(
+            spark,
+            f"{root}/totals",
+            yearly.TOTALS_SCHEMA,
+            yearly.add_totals,
+            bucket_by=["series_id"],
+        )
         self.report = KeyedTable(spark, f"{root}/report", yearly.SUMS_SCHEMA, ["series_id"])
 
     def refresh(self, load: str, observations: DataFrame) -> None:
@@ -61,12 +73,11 @@ class BestYearReport:
         affected = self.totals.add_and_read_affected(load, totals, ["series_id"])
         self.report.upsert(yearly.best_years(yearly.sums_from_totals(affected)), load)
 
-    def catch_up(self, observations: DataFrame) -> None:
-        """Finish a refresh that was cut short, then add the rows that were loaded since."""
-        last = self.totals.last_load()
-        if last != self.report.last_load():
-            self.refresh(last, observations.limit(0))
-        for load in split_into_loads(observations, "loaded_at", 1, last):
+    def catch_up(self, observations: DataFrame, scope: Column | None = None) -> None:
+        """Finish a refresh that was cut short, and add the rows within `scope` that are new."""
+        for load in self.journal.waiting(observations.drop(*self.unread), 1, scope):
+            self.journal.deliver(*load)
+        for load in self.journal.unapplied(self.report.has_load):
             self.refresh(*load)
 
     def read(self) -> DataFrame:
@@ -80,9 +91,7 @@ def revisions(rows: DataFrame) -> DataFrame:
         rounded_mean(F.col("value")).alias("value")
     )
     releases = Timeline.by_time(FIGURE_KEY, "released_at")
-    compared = releases.with_previous(published, "previous", F.struct("released_at", "value"))
-    changed = compared.where(F.col("value") != F.col("previous.value"))
-    return releases.with_number(changed, "revision").select(
+    return releases.changes(published, "value", "revision").select(
         *FIGURE_KEY,
         "released_at",
         F.col("previous.released_at").alias("previous_at"),
@@ -92,19 +101,24 @@ def revisions(rows: DataFrame) -> DataFrame:
     )
 
 
+def edition_means(rows: DataFrame, key: str, is_new: Column) -> DataFrame:
+    """Per `key` and figure: its mean in the old and in the new edition, or null.
+
+    Both editions meet in one aggregate, with no join.
+    """
+    value = F.col("value")
+    figures = complete(rows).groupBy(key, *FIGURE_KEY)
+    return figures.agg(
+        rounded_mean(F.when(~is_new, value)).alias("old_value"),
+        rounded_mean(F.when(is_new, value)).alias("new_value"),
+    )
+
+
 def compare_editions(editions: DataFrame) -> DataFrame:
     """The figures that differ between two editions of each data file.
 
-    `editions` has `file`, `body` and `is_new`. The result has `old_value` and `new_value`, the
-    means in each edition or null. Both editions meet in one aggregate, with no join.
+    `editions` has `file`, `body` and `is_new`. The result has `old_value` and `new_value`.
     """
-    value, is_new = F.col("value"), F.col("is_new")
-    means = (
-        complete(parse_files(editions.select("file", "is_new", "body")).rows)
-        .groupBy("file", *FIGURE_KEY)
-        .agg(
-            rounded_mean(F.when(~is_new, value)).alias("old_value"),
-            rounded_mean(F.when(is_new, value)).alias("new_value"),
-        )
-    )
+    rows = parse_files(editions.select("file", "is_new", "body")).rows
+    means = edition_means(rows, "file", F.col("is_new"))
     return means.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

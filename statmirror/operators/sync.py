@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.functions.objects import byte_count, parent_dir, sha256
+from statmirror.functions.objects import parent_dir
 from statmirror.functions.text import decode_lenient
 from statmirror.operators.listings import DETAIL_COLUMNS
 from statmirror.operators.population import CALL_ORDER, is_answered
@@ -60,7 +60,6 @@ def copy_objects(store: ObjectStore, plan: DataFrame, publisher: Publisher) -> D
         "listed",
         "status",
         ok.alias("ok"),
-        byte_count(F.col("content")).alias("bytes"),
     )
     return store.commit(changes).select(
         "dir", F.col("key").alias("file"), "action", "listed", "status", "ok", "bytes"
@@ -133,23 +132,24 @@ def store_snapshots(store: ObjectStore, responses: DataFrame) -> DataFrame:
         F.col("last.status").alias("last_status"),
         F.col("last.response_id").eqNullSafe(F.col("kept.response_id")).alias("fresh"),
     )
-    body = F.col("body")
-    return store.commit(changes).select(
-        "endpoint",
-        "key",
-        "response_id",
-        byte_count(body).alias("bytes"),
-        sha256(body).alias("sha256"),
-        "last_status",
-        "fresh",
+    receipts = store.commit(changes)
+    store.endpoints.upsert(receipts)
+    return receipts.select(
+        "endpoint", "key", "response_id", "bytes", "sha256", "last_status", "fresh"
     )
 
 
-def stored_snapshots(objects: DataFrame) -> DataFrame:
-    """The `endpoint` and text `body` of each API snapshot among the objects."""
+def stored_snapshots(objects: DataFrame, endpoints: DataFrame | None = None) -> DataFrame:
+    """The `endpoint` and text `body` of the snapshots of those `endpoints` among the objects.
+
+    Without them, as in a store that was only imported, every JSON file directly in `api/` counts.
+    """
     key = F.col("key")
     name_length = F.length(key) - len(_SNAPSHOT_PREFIX + _SNAPSHOT_SUFFIX)
-    return objects.where(key.startswith(_SNAPSHOT_PREFIX) & key.endswith(_SNAPSHOT_SUFFIX)).select(
+    found = objects.where(key.startswith(_SNAPSHOT_PREFIX) & key.endswith(_SNAPSHOT_SUFFIX)).select(
         F.substring(key, len(_SNAPSHOT_PREFIX) + 1, name_length).alias("endpoint"),
         decode_lenient(F.col("body")).alias("body"),
     )
+    if endpoints is None:
+        return found.where(~F.col("endpoint").contains("/"))
+    return found.join(endpoints, "endpoint", "left_semi")

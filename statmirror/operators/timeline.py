@@ -58,6 +58,41 @@ class Timeline:
         """Add the greatest non-null `value` of the key so far."""
         return self._with_running(rows, name, value, F.max, F.greatest)
 
+    def changes(self, rows: DataFrame, value: str, number: str) -> DataFrame:
+        """The rows whose `value` differs from the key's row before, numbered per key from 1.
+
+        They also get that row's order and value as `previous`. Rows that change nothing are shed
+        on the way, so the last shuffle moves little but the result.
+        """
+        stretch = self._within_stretch()
+        across = Window.partitionBy(*self.keys, "_inner_stretch").orderBy(*self.order)
+        whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = F.lag(F.struct(*self.order, value))
+        differs = F.coalesce(F.col(value) != F.col("previous")[value], F.lit(False))
+        opens, inner_total = F.col("_opens"), F.col("_inner_total")
+        within = (
+            rows.withColumn("_stretch", self.stretch)
+            .withColumn("previous", before.over(stretch))
+            .withColumns(
+                {
+                    "_opens": F.isnull("previous"),
+                    "_edge": F.isnull("previous") | F.isnull(F.lead("_stretch").over(stretch)),
+                    "_inner": F.count_if(differs).over(stretch),
+                    "_inner_total": F.count_if(differs).over(whole),
+                }
+            )
+            .where(F.col("_edge") | differs)
+        )
+        so_far = F.sum(F.when(opens, differs.cast("int") + inner_total)).over(across)
+        linked = (
+            within.withColumn("_inner_stretch", F.when(~F.col("_edge"), F.col("_stretch")))
+            .withColumn("previous", F.coalesce("previous", before.over(across)))
+            .withColumn("_carried", so_far - inner_total)
+            .where(differs | (opens & (inner_total > 0)))
+        )
+        numbered = linked.withColumn(number, F.first("_carried").over(stretch) + F.col("_inner"))
+        return numbered.where(differs).select(*rows.columns, "previous", number)
+
     def _within_stretch(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_stretch").orderBy(*self.order)
 

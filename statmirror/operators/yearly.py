@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmirror.defaults import QUARTERS
-from statmirror.functions.numbers import Mean, from_millionths, to_millionths
+from statmirror.functions.numbers import Amount, Mean
 from statmirror.operators.ranking import top_per_group
 
 _TOTALS_KEY = ("series_id", "year", "odd_period")
-_SLOTS = [(f"total_{slot}", f"count_{slot}") for slot in range(len(QUARTERS))]
+_SLOTS = [(f"units_{n}", f"millionths_{n}", f"count_{n}") for n in range(len(QUARTERS))]
 
 TOTALS_SCHEMA = "series_id string, year bigint, odd_period string, " + ", ".join(
-    f"{total} double, {count} bigint" for total, count in _SLOTS
+    f"{units} double, {millionths} double, {count} bigint" for units, millionths, count in _SLOTS
 )
 SUMS_SCHEMA = "series_id string, year bigint, value double"
 REPORT_ORDER = ("series_id", "year")
 
 
 def as_totals(rows: DataFrame) -> DataFrame:
-    """Put each quarterly row's value, in millionths, and a count of 1 in its quarter's slot.
+    """Put each quarterly row's value, as an `Amount`, and a count of 1 in its quarter's slot.
 
     With the quarters side by side, a year leaves the map side as one row instead of four. Any
     other period keeps a row of its own, named by `odd_period`, and uses the first slot.
@@ -39,12 +39,13 @@ def as_totals(rows: DataFrame) -> DataFrame:
         "year",
         F.when(~period.isin(*QUARTERS), period).alias("odd_period"),
         slot.alias("slot"),
-        to_millionths(F.col("value")).alias("millionths"),
-    )
+        "value",
+    ).withColumns(Amount.of(F.col("value"))._asdict())
     amounts = []
-    for i, (total, count) in enumerate(_SLOTS):
+    for i, (*totals, count) in enumerate(_SLOTS):
         here = F.col("slot") == i
-        amounts.append(F.when(here, F.col("millionths")).otherwise(0.0).alias(total))
+        for part, total in zip(Amount._fields, totals, strict=True):
+            amounts.append(F.when(here, F.col(part)).otherwise(0.0).alias(total))
         amounts.append(here.cast("bigint").alias(count))
     return slotted.select(*_TOTALS_KEY, *amounts)
 
@@ -61,20 +62,22 @@ def sums_from_totals(totals: DataFrame) -> DataFrame:
     By now a series is down to about a row per year, however many rows it began with, so it is
     safe to partition by series. Later windows by series need no further shuffle.
     """
-    means = [Mean.of(F.col(total), F.greatest(count, F.lit(1))) for total, count in _SLOTS]
+    means = [
+        Mean.of(Amount(*map(F.col, totals)), F.greatest(count, F.lit(1)))
+        for *totals, count in _SLOTS
+    ]
     parts = totals.select(
         "series_id",
         "year",
-        reduce(add, ((F.col(count) > 0).cast("int") for _, count in _SLOTS)).alias("periods"),
-        reduce(add, (mean.whole for mean in means)).alias("whole"),
-        reduce(add, (mean.fraction for mean in means)).alias("fraction"),
+        reduce(add, ((F.col(count) > 0).cast("int") for *_, count in _SLOTS)).alias("periods"),
+        *(reduce(add, terms).alias(part) for part, *terms in zip(Mean._fields, *means)),
     )
     return (
         parts.repartition("series_id")
         .groupBy("series_id", "year")
         .agg(
             F.sum("periods").alias("periods"),
-            Mean(F.sum("whole"), F.sum("fraction")).rounded().alias("value"),
+            Mean(*map(F.sum, Mean._fields)).rounded().alias("value"),
         )
     )
 
@@ -93,15 +96,16 @@ def growth(sums: DataFrame) -> DataFrame:
     """Add the change on the calendar year before, the three-year mean and a record flag."""
     by_year = Window.partitionBy("series_id").orderBy("year")
     earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
-    millionths = F.col("millionths")
+    recent = by_year.rangeBetween(-2, 0)
     follows_on = F.lag("year").over(by_year) + 1 == F.col("year")
-    change = F.when(follows_on, millionths - F.lag(millionths).over(by_year))
-    return sums.withColumn("millionths", to_millionths(F.col("value"))).select(
+    change = Amount(*(F.col(part) - F.lag(part).over(by_year) for part in Amount._fields))
+    total = Amount(*(F.sum(part).over(recent) for part in Amount._fields))
+    return sums.withColumns(Amount.of(F.col("value"))._asdict()).select(
         "series_id",
         "year",
         "value",
-        from_millionths(change).alias("change"),
-        from_millionths(F.avg(millionths).over(by_year.rangeBetween(-2, 0))).alias("mean_3y"),
+        F.when(follows_on, change.to_double()).alias("change"),
+        Mean.of(total, F.count("value").over(recent)).to_double().alias("mean_3y"),
         F.coalesce(F.col("value") > F.max("value").over(earlier), F.lit(True)).alias("is_record"),
     )
 

@@ -17,7 +17,7 @@ from statmirror.functions.objects import (
 from statmirror.operators import reconcile, site
 from statmirror.operators.listings import good_pages, listed_files, newest_pages
 from statmirror.plans.mirroring import reconciled_files
-from statmirror.sources.publisher import RecordedPublisher, download
+from statmirror.sources.publisher import RecordedPublisher
 from statmirror.sources.reports import publish
 from statmirror.sources.tables import read_table
 from statmirror.sources.workspace import materialize
@@ -73,7 +73,7 @@ def silent_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = RecordedPublisher(spark, data_dir)
     listed = listed_files(good_pages(newest_pages(publisher.pages())))
     manifest = read_table(spark, data_dir, "stored_manifest")
-    body, content = F.col("body"), F.col("content")
+    body = F.col("body")
     stored = read_table(spark, data_dir, "stored_objects").select(
         F.col("key").alias("file"),
         file_url(F.col("key"), publisher.base_url).alias("url"),
@@ -81,12 +81,12 @@ def silent_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256(body).alias("stored_sha256"),
     )
     kept = materialize(stored.join(listed.join(manifest, manifest.columns), "file", "left_semi"))
-    compared = download(publisher, kept).select(
+    compared = publisher.describe(kept).select(
         "file",
         "stored_bytes",
-        byte_count(content).alias("source_bytes"),
+        F.col("bytes").alias("source_bytes"),
         "stored_sha256",
-        sha256(content).alias("source_sha256"),
+        F.col("sha256").alias("source_sha256"),
     )
     return compared.where(F.col("stored_sha256") != F.col("source_sha256"))
 

@@ -107,11 +107,13 @@ def report_from_store(
 
     The files are parsed once, into `current_rows`, whose quarantine takes the over-long lines.
     """
-    objects = ObjectStore.existing(spark, store_root).read()
+    store = ObjectStore.existing(spark, store_root)
+    objects = store.read()
+    endpoints = store.endpoints.read() if store.endpoints.exists() else None
     rows, snapshots = side_by_side(
         spark,
         lambda: ingest_files(current_files(objects), output_dir, "current_rows").rows,
-        lambda: materialize(sync.stored_snapshots(objects)),
+        lambda: materialize(sync.stored_snapshots(objects, endpoints)),
     )
     counted = observations.exclude_period(observations.complete(rows))
 

@@ -5,24 +5,35 @@ Each publishes its table whole, in place of the last, so running it again adds n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from statmirror.defaults import ALL_ENDINGS, ENDINGS, FileEndings
 from statmirror.functions.envelope import parse_records
-from statmirror.functions.objects import byte_count, is_object
+from statmirror.functions.objects import byte_count, has_ending, is_object, without_ending
 from statmirror.functions.rowwise import computed_once
+from statmirror.operators.joins import lookup
+from statmirror.operators.observations import FIGURE_KEY
 from statmirror.operators.quality import line_counts
-from statmirror.sources import extracts
-from statmirror.sources.code_lists import code_list_cells
+from statmirror.operators.releases import edition_means
+from statmirror.sources import api_members, extracts
+from statmirror.sources.code_lists import code_list_cells, series_titles
 from statmirror.sources.data_files import QUARANTINE, ROWS, data_files, ingest_files
 from statmirror.sources.publisher import status_is_ok
-from statmirror.sources.reports import publish
+from statmirror.sources.reports import publish, publish_wide
 from statmirror.sources.tables import read_table
 from statmirror.sources.workspace import materialize, run_folder
 
 
 def ingest_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    endings: FileEndings = ENDINGS,
 ) -> DataFrame:
     """Load all mirrored data files into one typed, trimmed table.
 
@@ -30,13 +41,63 @@ def ingest_observations(
     years and values that are no numbers.
     """
     output_dir = run_folder(spark, output_dir)
-    files = data_files(read_table(spark, data_dir, "stored_objects"))
+    files = data_files(read_table(spark, data_dir, "stored_objects"), endings)
     load = ingest_files(files, output_dir, "observations")
     unreadable = line_counts(load).select("file", "bad_years", "bad_values")
     publish(unreadable, output_dir, "unreadable_numbers")
     return load.rows
 
 
+def build_full_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    endings: FileEndings = ALL_ENDINGS,
+) -> DataFrame:
+    """Combine each dataset's history file, current file and catalog into full-length series.
+
+    A figure is the mean of its rows in the current file if that has any, else in the history file,
+    and `source` says which. Over-long lines go to the quarantine of `full_history_lines`.
+    """
+    output_dir = run_folder(spark, output_dir)
+    objects, file = read_table(spark, data_dir, "stored_objects"), F.col("file")
+    rows = ingest_files(data_files(objects, endings), output_dir, "full_history_lines").rows
+    rows = rows.withColumn("dataset", without_ending(file, [*endings.current, *endings.history]))
+    means = edition_means(rows, "dataset", has_ending(file, endings.current))
+    titled = lookup(means, series_titles(objects, endings.catalog), ["dataset", "series_id"])
+    history = titled.select(
+        "dataset",
+        *FIGURE_KEY,
+        F.coalesce("new_value", "old_value").alias("value"),
+        F.when(F.isnull("new_value"), "history").otherwise("current").alias("source"),
+        "title",
+    )
+    return publish(history, output_dir, "full_history")
+
+
+def ingest_api_members(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fields: Sequence[str] = ("data", "about"),
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """List every member of the records in the API answers' arrays, whatever its name and type.
+
+    Each array is also published, as `api_` and its name, with a row per element. That table has
+    the members of `schema` or, without one, all that were found. A member that does not fit its
+    type is null, and spoils no other.
+    """
+    output_dir = run_folder(spark, output_dir)
+    answers = read_table(spark, data_dir, "api_responses").where(status_is_ok())
+    elements = materialize(api_members.array_elements(answers, fields))
+    for field in fields:
+        rows, name = elements.where(F.col("field") == field), f"api_{quote(field, safe='')}"
+        columns = api_members.member_columns(rows, schema)
+        publish_wide(rows, api_members.ELEMENT_KEY, columns, output_dir, name)
+    return api_members.member_rows(elements)
+
+
 def ingest_population(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,8 +140,8 @@ def read_csv_inferred(
     output_dir = run_folder(spark, output_dir)
     records = materialize(extracts.extract_records(read_table(spark, data_dir, "stored_objects")))
     columns = publish(extracts.infer_columns(records), output_dir, "extract_columns")
-    if types := extracts.column_types(columns):
-        publish(extracts.typed_rows(records, types), output_dir, "extracts")
+    rows, typed = records.where(F.isnotnull("cells")), extracts.typed_columns(columns)
+    publish_wide(rows, [extracts.RECORD_ID], typed, output_dir, "extracts")
     return columns
 
 

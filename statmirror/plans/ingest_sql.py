@@ -1,6 +1,13 @@
 """The results of the ingest jobs, stated in DuckDB SQL."""
 
-from statmirror.plans.shared_sql import DATA_FILES, POPULATION, trimmed
+from statmirror.plans.shared_sql import (
+    DATA_FILES,
+    POPULATION,
+    data_file_ctes,
+    fine_mean,
+    six_places,
+    trimmed,
+)
 
 INGEST_OBSERVATIONS = f"WITH {DATA_FILES} SELECT * FROM data_rows"
 
@@ -28,3 +35,30 @@ SELECT file, {trimmed("names[1]")} AS code_name, {trimmed("cells[1]")} AS code,
     {trimmed("names[i]")} AS attribute, {trimmed("cells[i]")} AS text
 FROM cells
 """
+
+_ANY_ENDING = r"\.data\.(0\.Current|1\.History|1\.AllData)"
+
+FULL_HISTORY = f"""
+WITH {data_file_ctes(_ANY_ENDING)}, means AS (
+    SELECT regexp_replace(file, '{_ANY_ENDING}$', '') AS dataset, series_id, year, period,
+        {six_places(fine_mean("value"))} AS value,
+        if(ends_with(file, '.Current'), 'current', 'history') AS source
+    FROM complete_rows GROUP BY ALL
+), catalogs AS (
+    SELECT key[:-13] AS dataset,
+        [[{trimmed("cell")} FOR cell IN string_split(line, chr(9))]
+            FOR line IN string_split(decode(body), chr(10))] AS lines
+    FROM stored_objects WHERE ends_with(key, '.catalog.tsv')
+), titles AS (
+    SELECT dataset, cells[list_position(names, 'series_id')] AS series_id,
+        nullif(cells[list_position(names, 'title')], '') AS title
+    FROM (
+        SELECT dataset, lines[1] AS names, unnest(lines[2:]) AS cells,
+            unnest(range(len(lines) - 1)) AS number
+        FROM catalogs
+    )
+    QUALIFY row_number() OVER (PARTITION BY dataset, series_id ORDER BY number) = 1
+)
+SELECT means.*, title FROM means LEFT JOIN titles USING (dataset, series_id)
+QUALIFY source = min(source) OVER (PARTITION BY dataset, series_id, year, period)
+"""

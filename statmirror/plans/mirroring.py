@@ -17,7 +17,7 @@ from statmirror.operators.listings import is_good, newest_pages, pages_to_sync,
 from statmirror.operators.reconcile import DOWNLOADS, FORGET, plan_actions, reconcile
 from statmirror.sources.mirror import Mirror
 from statmirror.sources.plain_files import export_files
-from statmirror.sources.publisher import RecordedPublisher, download, read_answers, status_is_ok
+from statmirror.sources.publisher import RecordedPublisher, read_answers, status_is_ok
 from statmirror.sources.reports import publish
 from statmirror.sources.tables import read_table, table_path
 from statmirror.sources.versions import VersionedFolder
@@ -121,7 +121,7 @@ def upsert_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = differing.where(F.isnotnull("listed")).withColumn(
         "url", file_url(F.col("file"), publisher.base_url)
     )
-    fetched = download(publisher, requests).where(F.col("outcome") == "ok")
+    fetched = publisher.describe(requests).where(F.isnotnull("bytes"))
     copied = materialize(fetched.select("dir", "file", "listed", F.isnull("noted").alias("is_new")))
     sync.commit_manifest(manifest, differing, copied)
 

@@ -56,6 +56,19 @@ def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.revisions(read_table(spark, data_dir, "api_responses"))
 
 
+def census_cross_check(
+    spark: SparkSession, data_dir: str, census: DataFrame | None = None, tolerance: float = 0.001
+) -> DataFrame:
+    """Check every snapshot's figures against the counts that the census office last published.
+
+    `census` has the columns of `census_counts`, and defaults to the data folder's table.
+    """
+    if census is None:
+        census = read_table(spark, data_dir, "census_counts")
+    published = population.figures(_snapshots(spark, data_dir), "endpoint")
+    return population.compare_with_census(published, population.latest_counts(census), tolerance)
+
+
 def series_population_report(
     spark: SparkSession,
     data_dir: str,
@@ -75,9 +88,9 @@ def series_population_report(
 
 def first_quarter_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the national population, published or estimated, beside every first-quarter row."""
-    cleaned = observations.clean(read_table(spark, data_dir, "observations"))
-    rows = cleaned.where(F.col("period") == FIRST_QUARTER).select(*FIGURE_KEY, "value")
-    return _with_national_population(rows, data_dir)
+    table = read_table(spark, data_dir, "observations")
+    rows = observations.filter_codes(table, period=FIRST_QUARTER)
+    return _with_national_population(rows.select(*FIGURE_KEY, "value"), data_dir)
 
 
 def best_year_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,19 @@ SELECT series_id, year, released_at, response_id, population
 FROM (SELECT * FROM releases ASOF LEFT JOIN calls ON released_at >= fetched_at)
 LEFT JOIN stated USING (response_id, year)
 """
+
+CENSUS_CROSS_CHECK = f"""
+WITH {POPULATION}, census AS (
+    SELECT endpoint, year, population FROM census_counts
+    WHERE endpoint IS NOT NULL AND year IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY endpoint, year ORDER BY published_at DESC, count_id DESC) = 1
+)
+SELECT endpoint, year, figures.population AS api_population, census.population AS census_population,
+    (api_population::DOUBLE - census_population) / nullif(census_population, 0) AS deviation,
+    CASE WHEN census_population IS NULL THEN 'not_in_census'
+        WHEN api_population IS NULL THEN 'not_in_api'
+        WHEN api_population = census_population THEN 'equal'
+        WHEN abs(deviation) <= 0.001 THEN 'close' ELSE 'differs' END AS verdict
+FROM figures FULL JOIN census USING (endpoint, year)
+"""

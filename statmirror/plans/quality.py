@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statmirror.defaults import ENDINGS, FileEndings
 from statmirror.operators import quality
 from statmirror.operators.clipping import clip_outliers
 from statmirror.operators.observations import quarterly, usable
@@ -11,9 +12,11 @@ from statmirror.sources.data_files import data_files, parse_files
 from statmirror.sources.tables import read_table
 
 
-def data_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_file_quality(
+    spark: SparkSession, data_dir: str, endings: FileEndings = ENDINGS
+) -> DataFrame:
     """Count the rows, malformed lines and unreadable numbers of every mirrored data file."""
-    files = data_files(read_table(spark, data_dir, "stored_objects"))
+    files = data_files(read_table(spark, data_dir, "stored_objects"), endings)
     counts = quality.line_counts(parse_files(files)).drop("bad_years")
     return files.select("file").join(counts, "file", "left").fillna(0)
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.defaults import CURRENT_SUFFIX, HISTORY_SUFFIX
-from statmirror.functions.objects import file_url, sha256
+from statmirror.defaults import ENDINGS, FileEndings
+from statmirror.functions.objects import file_url, has_ending, sha256, without_ending
 from statmirror.operators import observations, releases, yearly
 from statmirror.operators.observations import FIGURE_KEY
 from statmirror.sources.data_files import current_files, data_files
 from statmirror.sources.publisher import RecordedPublisher, download
+from statmirror.sources.sieve import keep_matching
 from statmirror.sources.tables import read_table
 from statmirror.sources.workspace import materialize, run_folder
 
@@ -20,13 +21,17 @@ def refresh_best_year(
 ) -> DataFrame:
     """Refresh a stored best-year report with the rows loaded `since` a day; show what changed.
 
-    The report is first brought up to that day, unless an earlier run already took it further.
+    The report is first brought up to that day. If an earlier run already took it further, the
+    report of that day is worked out again from the rows taken.
     """
     rows = read_table(spark, data_dir, "observations")
     report = releases.BestYearReport(spark, f"{run_folder(spark, output_dir)}/best_year_state")
-    report.catch_up(rows.where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")))
-    old = report.read()
-    report.catch_up(rows)
+    is_old = F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")
+    report.catch_up(rows, is_old)
+    old, taken = report.read(), report.journal.taken()
+    if not taken.where(~is_old).isEmpty():
+        old = yearly.best_years(yearly.yearly_sums(observations.quarterly(taken.where(is_old))))
+    report.catch_up(rows, ~is_old)
     return yearly.report_changes(old, report.read())
 
 
@@ -44,24 +49,24 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.revisions(observations.usable(read_table(spark, data_dir, "observations")))
 
 
-def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_diff(spark: SparkSession, data_dir: str, endings: FileEndings = ENDINGS) -> DataFrame:
     """Show what the source's current files add, drop or revise against their mirrored copies.
 
-    Digests are compared first, so a file that has not changed is never parsed.
+    Digests are compared first, so a file that has not changed is neither shuffled nor parsed.
     """
     publisher = RecordedPublisher(spark, data_dir)
-    stored = current_files(read_table(spark, data_dir, "stored_objects")).select("file", "body")
+    objects = read_table(spark, data_dir, "stored_objects")
+    stored = current_files(objects, endings).select("file", "body")
     requests = stored.select(
         "file",
         file_url(F.col("file"), publisher.base_url).alias("url"),
         sha256(F.col("body")).alias("stored_sha256"),
     )
-    changed = materialize(
-        download(publisher, materialize(requests))
-        .where(sha256(F.col("content")) != F.col("stored_sha256"))
-        .select("file", F.col("content").alias("body"))
-    )
-    old = stored.join(changed, "file", "left_semi").withColumn("is_new", F.lit(False))
+    described = publisher.describe(materialize(requests))
+    outdated = described.where(F.col("sha256") != F.col("stored_sha256"))
+    outdated = materialize(outdated.select("file", "url"))
+    changed = download(publisher, outdated).select("file", F.col("content").alias("body"))
+    old = keep_matching(stored, outdated.select("file")).withColumn("is_new", F.lit(False))
     differing = releases.compare_editions(old.union(changed.withColumn("is_new", F.lit(True))))
     change = (
         F.when(F.isnull("old_value"), "added")
@@ -71,19 +76,24 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing.select("file", *FIGURE_KEY, change.alias("change"), "old_value", "new_value")
 
 
-def current_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_vs_history(
+    spark: SparkSession, data_dir: str, endings: FileEndings = ENDINGS
+) -> DataFrame:
     """Find the figures of each current file that its history file lacks or states differently."""
-    file = F.col("file")
-    is_current = file.endswith(CURRENT_SUFFIX)
-    stem = F.left(file, F.length(file) - len(HISTORY_SUFFIX))
-    editions = data_files(read_table(spark, data_dir, "stored_objects")).select(
-        F.when(is_current, file).otherwise(F.concat(stem, F.lit(CURRENT_SUFFIX))).alias("file"),
-        is_current.alias("is_new"),
+    key = F.col("file")
+    editions = data_files(read_table(spark, data_dir, "stored_objects"), endings).select(
+        without_ending(key, [*endings.current, *endings.history]).alias("file"),
+        has_ending(key, endings.current).alias("is_new"),
+        key.alias("key"),
         "body",
     )
+    pairs = editions.groupBy("file").agg(
+        F.min(F.when(F.col("is_new"), F.col("key"))).alias("current"),
+        F.bool_or(~F.col("is_new")).alias("has_history"),
+    )
     differing = releases.compare_editions(editions).where(F.isnotnull("new_value"))
-    return differing.join(editions.where(~F.col("is_new")), "file", "left_semi").select(
-        "file",
+    return differing.join(pairs.where("has_history"), "file").select(
+        F.col("current").alias("file"),
         *FIGURE_KEY,
         F.col("new_value").alias("current_value"),
         F.col("old_value").alias("history_value"),

@@ -7,16 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from statmirror.defaults import FIRST_QUARTER, HEADLINE_SERIES, REPORT_YEARS
-from statmirror.functions.envelope import parse_envelope
-from statmirror.functions.numbers import from_millionths, parse_bigint, parse_double, to_millionths
+from statmirror.defaults import ENDINGS, FIRST_QUARTER, HEADLINE_SERIES, REPORT_YEARS, FileEndings
+from statmirror.functions.envelope import RECORDS_FIELD, parse_envelope, parse_records
+from statmirror.functions.members import typed_records
+from statmirror.functions.numbers import Amount, parse_bigint, parse_double
 from statmirror.operators import frames, observations, population, ranking, yearly
 from statmirror.operators.observations import FIGURE_KEY
 from statmirror.plans.series import yearly_sum
-from statmirror.sources import data_files
+from statmirror.sources import code_lists, data_files
 from statmirror.sources.reports import publish_sorted
 from statmirror.sources.tables import read_table
+from statmirror.sources.workspace import materialize
 
 _TIES = ("year", "series_id", "period")
 
@@ -30,15 +33,17 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.snapshots(read_table(spark, data_dir, "api_responses"))
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_observations(
+    spark: SparkSession, data_dir: str, endings: FileEndings = ENDINGS
+) -> DataFrame:
     """Read the typed rows of the mirrored current files."""
-    files = data_files.current_files(read_table(spark, data_dir, "stored_objects"))
+    files = data_files.current_files(read_table(spark, data_dir, "stored_objects"), endings)
     return data_files.parse_files(files.select("file", "body")).rows
 
 
-def parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_values(spark: SparkSession, data_dir: str, endings: FileEndings = ENDINGS) -> DataFrame:
     """Show each data line's year and value as written, beside the numbers they are read as."""
-    files = data_files.data_files(read_table(spark, data_dir, "stored_objects"))
+    files = data_files.data_files(read_table(spark, data_dir, "stored_objects"), endings)
     year, value = F.col("year"), F.col("value")
     return data_files.split_fields(data_files.body_lines(files)).select(
         "file",
@@ -49,19 +54,48 @@ def parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each response body is a JSON object, and how long its record array is."""
-    responses = read_table(spark, data_dir, "api_responses")
-    return responses.withColumn("envelope", parse_envelope(F.col("body"))).select(
+def strip_column_names(
+    spark: SparkSession, data_dir: str, ending: str = ENDINGS.catalog
+) -> DataFrame:
+    """Read the mirrored catalogs as one table, and strip the padding from their headers' names."""
+    objects = read_table(spark, data_dir, "stored_objects")
+    return frames.strip_column_names(code_lists.headed_table(objects, ending))
+
+
+def parse_json(
+    spark: SparkSession,
+    data_dir: str,
+    field: str = RECORDS_FIELD,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """Show whether each response body is a JSON object, and how long its array `field` is.
+
+    With a record `schema`, the array itself follows as `parsed`.
+    """
+    responses, body = read_table(spark, data_dir, "api_responses"), F.col("body")
+    return responses.withColumn("envelope", parse_envelope(body, field)).select(
         "response_id",
         F.isnotnull("envelope").alias("is_object"),
-        F.array_size("envelope.data").cast("bigint").alias("records"),
+        F.array_size(F.col("envelope")[field]).cast("bigint").alias("records"),
+        *([typed_records(body, field, schema).alias("parsed")] if schema else []),
     )
 
 
-def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the records of every endpoint's snapshot, with their positions."""
-    return population.records(_snapshots(spark, data_dir), "endpoint")
+def read_json_records(
+    spark: SparkSession,
+    data_dir: str,
+    field: str = RECORDS_FIELD,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """Read the records in every snapshot's array `field`, with their positions.
+
+    They have the members of `schema` or, without one, `year` and `population`.
+    """
+    snapshots, body = _snapshots(spark, data_dir), F.col("body")
+    if not schema:
+        return snapshots.select("endpoint", F.inline(parse_records(body, field)))
+    records = snapshots.select("endpoint", F.posexplode(typed_records(body, field, schema)))
+    return records.select("endpoint", F.col("pos").cast("bigint"), "col.*")
 
 
 def filter_year_range(
@@ -152,7 +186,7 @@ def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the repeats of each quarter: what a sum without averaging would count."""
-    total = from_millionths(F.sum(to_millionths(F.col("value"))))
+    total = Amount.of(F.col("value")).total().to_double()
     return _quarters(spark, data_dir).groupBy(*FIGURE_KEY).agg(total.alias("value"))
 
 
@@ -168,7 +202,8 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_back_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best years by joining the sums to their maxima, as a check on the ranking."""
-    return ranking.join_back_max(yearly_sum(spark, data_dir), group_max(spark, data_dir))
+    sums = materialize(yearly_sum(spark, data_dir))
+    return ranking.join_back_max(sums, ranking.group_max(sums, ["series_id"], "value"))
 
 
 def top_per_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,10 +164,12 @@ def _field(number: int) -> str:
     return f"CASE WHEN {text} NOT IN {MISSING} THEN {text} END"
 
 
-DATA_FILES = rf"""
+def data_file_ctes(endings: str) -> str:
+    """`data_rows` and its relatives, from the files whose keys end in a match of `endings`."""
+    return rf"""
 data_files AS (
     SELECT key AS file, last_modified, body FROM stored_objects
-    WHERE ends_with(key, '.data.0.Current') OR ends_with(key, '.data.1.History')
+    WHERE regexp_matches(key, '{endings}$')
 ), data_lines AS (
     SELECT *, {as_bigint("year_text")} AS year, {as_double("value_text")} AS value
     FROM (
@@ -190,3 +192,6 @@ complete_rows AS (
     SELECT * FROM data_rows
     WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL
 )"""
+
+
+DATA_FILES = data_file_ctes(r"\.data\.(0\.Current|1\.History)")

@@ -6,11 +6,13 @@ the store, or run the copies or the deletions alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.defaults import BASE_URL
-from statmirror.functions.markup import link_path, link_target, moment
+from statmirror.functions.markup import SITE_ROOT, link_path, link_target, moment
 from statmirror.functions.objects import base_name, byte_count, file_url
 from statmirror.operators import listings, reconcile, sync
 from statmirror.operators.listings import DETAIL_COLUMNS
@@ -42,9 +44,14 @@ def text_between(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_fragments(spark, data_dir).select("listing_id", "pos", href.alias("href"))
 
 
-def text_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the `path` that follows the site root in each address; null for other sites."""
-    return text_between(spark, data_dir).withColumn("path", link_path(F.col("href")))
+def text_after_marker(
+    spark: SparkSession, data_dir: str, markers: Sequence[str] = (SITE_ROOT,)
+) -> DataFrame:
+    """Take the `path` that follows the site root in each address; null for other sites.
+
+    Of several `markers` for the root, the first that an address holds counts.
+    """
+    return text_between(spark, data_dir).withColumn("path", link_path(F.col("href"), markers))
 
 
 def align_listing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,28 +3,73 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmirror.functions.objects import without_ending
 from statmirror.functions.text import decode_lenient, has_content, split_lines, strip
+from statmirror.operators.frames import ColumnLabels
+from statmirror.operators.ranking import first_per_group
 
 
 def _trimmed_cells(line: Column) -> Column:
     return F.transform(F.split(line, "\t"), strip)
 
 
+def _headed_files(objects: DataFrame, ending: str) -> DataFrame:
+    """Each `file` with that ending: its `lines`, and its header's trimmed `names`."""
+    files = objects.where(F.col("key").endswith(ending)).select(
+        F.col("key").alias("file"), split_lines(decode_lenient(F.col("body"))).alias("lines")
+    )
+    return files.withColumn("names", _trimmed_cells(F.col("lines")[0]))
+
+
+def _filled_lines(files: DataFrame) -> DataFrame:
+    """The `number` and trimmed `cells` of each line after the header that is not blank."""
+    lines = files.select("file", "names", F.posexplode_outer("lines").alias("number", "line"))
+    return lines.where((F.col("number") > 0) & has_content(F.col("line"))).select(
+        "file", "names", "number", _trimmed_cells(F.col("line")).alias("cells")
+    )
+
+
+def _cell(name: str) -> Column:
+    """A line's cell under the first column of that trimmed name; null without one."""
+    return F.get("cells", F.array_position("names", name).cast("int") - 1)
+
+
+def headed_table(objects: DataFrame, ending: str) -> DataFrame:
+    """The files with that ending as one table of text: `file`, then their headers' columns.
+
+    Columns match by trimmed name, and are named as a header writes them, padding included.
+    """
+    files = _headed_files(objects, ending)
+    header = F.arrays_zip("names", F.split(F.col("lines")[0], "\t").alias("written"))
+    names = (
+        files.select(F.posexplode(header))
+        .groupBy("col.names")
+        .agg(F.min("col.written"), F.min("pos").alias("pos"))
+        .orderBy("pos", "names")
+    )
+    labels = ColumnLabels(["file"])
+    columns = [_cell(name).alias(labels.claim(written)) for name, written, _ in names.collect()]
+    return _filled_lines(files).select("file", *columns)
+
+
+def series_titles(objects: DataFrame, ending: str) -> DataFrame:
+    """The `title` that the first line for each `series_id` gives in its `dataset`'s catalog."""
+    titles = _filled_lines(_headed_files(objects, ending)).select(
+        without_ending(F.col("file"), [ending]).alias("dataset"),
+        _cell("series_id").alias("series_id"),
+        F.nullif(_cell("title"), F.lit("")).alias("title"),
+        "number",
+    )
+    return first_per_group(titles, ["dataset", "series_id"], [F.asc("number")]).drop("number")
+
+
 def code_list_cells(objects: DataFrame) -> DataFrame:
     """All `.tsv` objects as one long table: file, code_name, code, attribute and text.
 
     Everything stays text, so codes keep their leading zeros. A cell that a short line lacks is
     null; cells beyond the header are ignored.
     """
-    files = objects.where(F.col("key").endswith(".tsv")).select(
-        F.col("key").alias("file"), split_lines(decode_lenient(F.col("body"))).alias("lines")
-    )
-    lines = files.select(
-        "file",
-        _trimmed_cells(F.col("lines")[0]).alias("names"),
-        F.posexplode_outer("lines").alias("number", "line"),
-    ).where((F.col("number") > 0) & has_content(F.col("line")))
-    cells = lines.select("file", "names", _trimmed_cells(F.col("line")).alias("cells")).select(
+    cells = _filled_lines(_headed_files(objects, ".tsv")).select(
         "*", F.posexplode_outer("names").alias("column", "attribute")
     )
     return cells.where(F.col("column") > 0).select(

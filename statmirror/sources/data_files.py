@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.defaults import CURRENT_SUFFIX, HISTORY_SUFFIX
+from statmirror.defaults import ENDINGS, FileEndings
 from statmirror.functions.numbers import parse_bigint, parse_double
+from statmirror.functions.objects import has_ending
 from statmirror.functions.rowwise import computed_once
 from statmirror.functions.text import (
     decode_lenient,
@@ -46,15 +47,14 @@ class Load(NamedTuple):
         return self.lines.where(F.col("part") == QUARANTINE).select("file", "text")
 
 
-def current_files(objects: DataFrame) -> DataFrame:
+def current_files(objects: DataFrame, endings: FileEndings = ENDINGS) -> DataFrame:
     """The data files with recent years, as `file`, `last_modified` and `body`."""
-    return objects.where(F.col("key").endswith(CURRENT_SUFFIX)).withColumnRenamed("key", "file")
+    return data_files(objects, endings._replace(history=()))
 
 
-def data_files(objects: DataFrame) -> DataFrame:
+def data_files(objects: DataFrame, endings: FileEndings = ENDINGS) -> DataFrame:
     """Current and history files, as `file`, `last_modified` and `body`."""
-    key = F.col("key")
-    wanted = key.endswith(CURRENT_SUFFIX) | key.endswith(HISTORY_SUFFIX)
+    wanted = has_ending(F.col("key"), [*endings.current, *endings.history])
     return objects.where(wanted).withColumnRenamed("key", "file")
 
 

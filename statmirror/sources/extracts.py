@@ -6,7 +6,7 @@ are matched by its own header, and types are inferred from every cell of every f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from statmirror.functions.numbers import parse_bigint, parse_double
 from statmirror.functions.rowwise import computed_once
 from statmirror.functions.text import decode_lenient, has_content, null_if_missing
+from statmirror.operators.frames import ColumnLabels
 
-MAX_COLUMNS = 10_000
+RECORD_ID = "_record"
 
 # A quoted cell may hold commas and line ends. One that is never closed takes the rest of its line.
 _OPENED = r'"((?:[^"]++|"")*+)'
@@ -35,7 +36,7 @@ def _cells(record: Column) -> Column:
 
 
 def extract_records(objects: DataFrame) -> DataFrame:
-    """One row per record of the `.csv` objects: its file's column `names` and its `cells`.
+    """One row per record of the `.csv` objects: an id, its file's `names` and its `cells`.
 
     A header gives a row with null cells, so that a column without data is still known. Blank
     lines and records longer than their header are left out.
@@ -51,6 +52,7 @@ def extract_records(objects: DataFrame) -> DataFrame:
         records.where(has_content(F.col("record")))
         .select("names", computed_once(cells))
         .where(F.isnull("cells") | (F.size("cells") <= F.size("names")))
+        .withColumn(RECORD_ID, F.monotonically_increasing_id())
     )
 
 
@@ -78,30 +80,9 @@ def infer_columns(records: DataFrame) -> DataFrame:
     return columns.withColumn("missing", records.agg(F.count("cells")).scalar() - F.col("filled"))
 
 
-def column_types(columns: DataFrame) -> dict[str, str]:
-    """The inferred schema as a mapping from name to type, in name order."""
-    found = columns.select("column_name", "inferred_type").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the extracts name over {MAX_COLUMNS} columns; do they all have headers?")
-    return dict(sorted(found))
-
-
-def typed_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The records as one table with a column of the given type for each name."""
-    labels = _distinct_labels(types)
-    return records.where(F.isnotnull("cells")).select(
-        *(_cell(F.lit(name)).cast(kind).alias(labels[name]) for name, kind in types.items())
-    )
-
-
-def _distinct_labels(names: Iterable[str]) -> dict[str, str]:
-    """Spark ignores case in column names, so later look-alikes get trailing underscores."""
-    labels: dict[str, str] = {}
-    taken = {""}
-    for name in names:
-        label = name
-        while label.lower() in taken:
-            label += "_"
-        taken.add(label.lower())
-        labels[name] = label
-    return labels
+def typed_columns(columns: DataFrame) -> Iterator[Column]:
+    """For each inferred column, in name order, the expression that reads it from a record."""
+    labels = ColumnLabels([RECORD_ID])
+    types = columns.select("column_name", "inferred_type").orderBy("column_name")
+    for name, kind in types.toLocalIterator():
+        yield _cell(F.lit(name)).cast(kind).alias(labels.claim(name))

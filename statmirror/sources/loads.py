@@ -1,44 +1,97 @@
-"""Cutting a growing table into loads, going on from the last one that was taken."""
+"""Cutting a growing table into loads, so that each of its rows is taken exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A load is named after the last arrival that it covers. One without any arrival is undated.
-_UNTIL, _UNDATED = "until-", "undated"
+from statmirror.functions.rowwise import row_checksum
+from statmirror.sources.sieve import sift
+from statmirror.sources.tables import SCHEMAS
+from statmirror.sources.versions import Version, VersionedFolder, write_version
+from statmirror.sources.workspace import materialize, writer_for
 
+# The column that tells in which order each table's rows arrived.
+ARRIVAL = {
+    "observations": "loaded_at",
+    "listing_pages": "listing_id",
+    "stored_objects": "last_modified",
+    "api_responses": "response_id",
+}
 
-def split_into_loads(
-    rows: DataFrame, arrival: str, count: int, after: str | None = None
-) -> Iterator[tuple[str, DataFrame]]:
-    """Yield up to `count` named loads over equal spans of `arrival`, a time or a serial number.
+Load = tuple[str, DataFrame]
 
-    Each row is in exactly one load. With `after`, the name of an earlier load, only the rows that
-    arrived since are covered, so a job can run again on a table that has grown.
+
+def split_into_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[Load]:
+    """Yield up to `count` loads over equal spans of `arrival`, a time or a serial number.
+
+    Each row is in exactly one, and rows without an arrival in the first. A load is named after the
+    last arrival that it covers.
     """
     if count < 1:
         raise ValueError(f"rows cannot be split into {count} loads")
-    kind = rows.schema[arrival].dataType
-
-    def arrived_after(load: str) -> Column:
-        if load == _UNDATED:
-            return F.isnotnull(arrival)
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        yield "undated", rows
+        return
+    for bound in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
         # As text, a time without zone is not shifted by the machine's zone.
-        bound = F.lit(load.removeprefix(_UNTIL).replace("_", ":")).cast(kind)
-        return F.isnotnull(arrival) & (F.col(arrival) > bound)
+        text = str(bound).replace(" ", "T")
+        limit = F.lit(text).cast(rows.schema[arrival].dataType)
+        later = F.isnotnull(arrival) & (F.col(arrival) > limit)
+        yield f"until-{text.replace(':', '_')}", rows.where(~later)
+        rows = rows.where(later)
 
-    def waiting() -> DataFrame:
-        return rows.where(arrived_after(after)) if after else rows
 
-    first, last = waiting().agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        names = [] if after else [_UNDATED]
-    else:
-        bounds = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
-        names = [_UNTIL + str(bound).replace(" ", "T").replace(":", "_") for bound in bounds]
-    for name in names:
-        yield name, waiting().where(~arrived_after(name))
-        after = name
+class Journal:
+    """The rows of an input table that a job has taken so far, as one version per load.
+
+    What is new is found by comparing rows, not by remembering a latest arrival. So a row is taken
+    however old its arrival is, and so is another copy of a row that was taken before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str):
+        self.spark = spark
+        self.table = table
+        self._folder = VersionedFolder(spark, f"{root}/{table}")
+
+    def waiting(self, rows: DataFrame, loads: int, scope: Column | None = None) -> list[Load]:
+        """The rows within `scope` that were not taken yet, in up to that many loads.
+
+        An empty journal always gets a load, so that even a job without input leaves its tables.
+        """
+        scope = F.lit(True) if scope is None else scope
+        rows = rows.where(scope)
+        if self._folder.latest():
+            rows = self._beyond(rows, self.taken().where(scope).select(*rows.columns))
+            if rows.isEmpty():
+                return []
+        return list(split_into_loads(rows, ARRIVAL[self.table], loads))
+
+    def deliver(self, load: str, rows: DataFrame) -> None:
+        """Take a load, whole or not at all."""
+        write_version(writer_for(rows), self._folder.next_version(load))
+
+    def taken(self) -> DataFrame:
+        """All rows of all loads; there must be a load."""
+        return self._scan(list(self._folder.finished()))
+
+    def unapplied(self, is_applied: Callable[[str], bool]) -> list[Load]:
+        """The loads after the last that a job has applied, oldest first and uniquely named."""
+        named = ((f"{v.number}-{v.label}", v) for v in self._folder.finished())
+        newest = list(itertools.takewhile(lambda load: not is_applied(load[0]), named))
+        return [(name, self._scan([version])) for name, version in reversed(newest)]
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[self.table]).parquet(*(v.path for v in versions))
+
+    def _beyond(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
+        """`rows` less `taken`, copy for copy. Only arrivals whose checksums differ are shuffled."""
+        arrival, checksum = ARRIVAL[self.table], row_checksum(rows.columns)
+        balances = rows.select(arrival, checksum).union(taken.select(arrival, -checksum))
+        balances = balances.toDF(arrival, "checksum").groupBy(arrival).sum("checksum")
+        differing = materialize(balances.where(F.col("sum(checksum)") != 0).select(arrival))
+        return materialize(sift(rows, differing).exceptAll(sift(taken, differing)))

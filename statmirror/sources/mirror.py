@@ -2,7 +2,7 @@
 
 Objects are rows of key, time and bytes. Packing them into Parquet lets Spark list, hash and parse
 billions of small files in a few scans. Deleting an object commits a delete marker for its key, as
-a versioned bucket does.
+a versioned bucket does, and `reclaim` frees its bytes.
 """
 
 from __future__ import annotations
@@ -11,18 +11,31 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statmirror.functions.objects import byte_count, is_object, sha256
-from statmirror.sources.stored_tables import KeyedTable
+from statmirror.sources.stored_tables import KeyedTable, MergeTable
 from statmirror.sources.tables import SCHEMAS, table_path
+from statmirror.sources.versions import Version
+
+_DIGESTS = "key string, bytes bigint, sha256 string"
+
+
+def _with_digests(objects: DataFrame) -> DataFrame:
+    body = F.col("body")
+    return objects.withColumns({"bytes": byte_count(body), "sha256": sha256(body)})
 
 
 class ObjectStore(KeyedTable):
-    """Objects and folder markers by key. A root that does not exist is an empty store."""
+    """Objects and folder markers by key. A root that does not exist is an empty store.
+
+    `endpoints` names the API endpoints whose snapshots the store keeps.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        # Compacting rewrites every body, so the store puts it off much longer than other tables.
-        super().__init__(spark, root, SCHEMAS["stored_objects"], ["key"], compact_after=1024)
+        # Compacting rewrites bodies, so the store puts it off longer than other tables.
+        super().__init__(spark, root, SCHEMAS["stored_objects"], ["key"], compact_after=256)
+        self.endpoints = KeyedTable(spark, f"{root}/endpoints", "endpoint string", ["endpoint"])
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> ObjectStore:
@@ -33,11 +46,23 @@ class ObjectStore(KeyedTable):
         return store
 
     def digests(self) -> DataFrame:
-        """The `file`, `bytes` and `sha256` of every object."""
-        body = F.col("body")
-        described = self.read("key", byte_count(body).alias("bytes"), sha256(body).alias("sha256"))
+        """The `file`, `bytes` and `sha256` of every object.
+
+        They are stored with each commit, and for an adopted table when they are first asked for.
+        """
+        described = self._current(self._live(), StructType.fromDDL(_DIGESTS))
         return described.where(is_object(F.col("key"))).withColumnRenamed("key", "file")
 
+    def _commit(self, changes: DataFrame, label: str) -> DataFrame:
+        described = _with_digests(changes) if "body" in changes.columns else changes
+        return super()._commit(described, label)
+
+    def _adopted(self, version: Version, schema: StructType) -> DataFrame:
+        if "sha256" not in schema.names:
+            return super()._adopted(version, schema)
+        digests = MergeTable(self.spark, f"{self._folder.root}/digests", _DIGESTS)
+        return digests.add("adopted", _with_digests(super()._adopted(version, self.schema)))
+
 
 class Manifest(KeyedTable):
     """The date, time and size that were listed for each file when it was copied."""

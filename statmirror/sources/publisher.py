@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from statmirror.defaults import BASE_URL
 from statmirror.functions.compression import unpack
+from statmirror.functions.objects import byte_count, sha256
 from statmirror.functions.text import decode_lenient
 from statmirror.sources.http import HttpClient, fetch_all
+from statmirror.sources.sieve import sift
 from statmirror.sources.tables import read_table
 from statmirror.sources.workspace import materialize
 
@@ -72,11 +74,28 @@ class RecordedPublisher:
         return read_table(self.spark, self.data_dir, "api_responses")
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        # A left join would have to shuffle every recorded body. With an inner join the planner
-        # can send a short list of requests to the bodies instead.
-        recorded = read_table(self.spark, self.data_dir, "origin_files")
-        unknown = requests.join(recorded, "url", "left_anti").withColumn("status", F.lit(404))
-        return requests.join(recorded, "url").unionByName(unknown, allowMissingColumns=True)
+        return self._beside(requests, self._recorded(requests))
+
+    def describe(self, requests: DataFrame) -> DataFrame:
+        """Add each `url`'s `status`, and the `bytes` and `sha256` of its content if it has any.
+
+        They are taken where the bodies are read, so no body is shuffled.
+        """
+        content = F.col("content")
+        described = read_answers(self._recorded(requests)).select(
+            "url", "status", byte_count(content).alias("bytes"), sha256(content).alias("sha256")
+        )
+        return self._beside(requests, described)
+
+    def _recorded(self, requests: DataFrame) -> DataFrame:
+        return sift(read_table(self.spark, self.data_dir, "origin_files"), requests.select("url"))
+
+    @staticmethod
+    def _beside(requests: DataFrame, answers: DataFrame) -> DataFrame:
+        """Join the answers to their requests. A URL without one answers 404."""
+        joined = requests.join(answers.withColumn("_known", F.lit(True)), "url", "left")
+        status = F.when(F.col("_known"), F.col("status")).otherwise(404)
+        return joined.withColumn("status", status).drop("_known")
 
 
 @dataclass(frozen=True)

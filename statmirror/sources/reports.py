@@ -1,18 +1,26 @@
-"""Publishing a report so that it replaces the last one in a single step."""
+"""Publishing a report so that it replaces the last one in a single step.
+
+A report's folder holds a subfolder such as `version=00000007`, which any reader takes for a
+partition. Once it is complete, the earlier versions that this process wrote are removed. Those of
+earlier runs stay, and the highest version with a `_SUCCESS` file is the one in force.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmirror.functions.rowwise import row_checksum
 from statmirror.sources.versions import VersionedFolder, write_version
 from statmirror.sources.workspace import run_folder, writer_for
 
 FORMATS = ("csv", "json", "parquet")
+COLUMNS_PER_TABLE = 1000
 
 # CSV that reads back unchanged: padding stays, quotes are doubled and cells may span lines. A null
 # is an empty cell and the empty string is "", which the reader only tells apart if its own word
@@ -32,6 +40,10 @@ class ReportMismatchError(RuntimeError):
     """A written report does not read back as the rows that were given."""
 
 
+def _versions(spark: SparkSession, output_dir: str, name: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{output_dir}/{name}", prefix="version=")
+
+
 def publish(
     rows: DataFrame,
     output_dir: str | None,
@@ -49,8 +61,28 @@ def publish(
     writer = writer_for(rows, file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
     if split_by:
         writer = writer.partitionBy(split_by)
-    write_version(writer, VersionedFolder(spark, f"{output_dir}/{name}").next_version())
-    return read_report(spark, output_dir, name, file_format, rows.schema)
+    versions = _versions(spark, output_dir, name)
+    version = versions.next_version()
+    write_version(writer, version)
+    versions.retire_before(version)
+    options = _READ_OPTIONS.get(file_format, {})
+    return spark.read.load(version.path, file_format, rows.schema, **options)
+
+
+def publish_wide(
+    rows: DataFrame, keys: Sequence[str], columns: Iterable[Column], output_dir: str, name: str
+) -> None:
+    """Publish the `keys` of saved rows with any number of further columns.
+
+    Neither Spark nor Parquet copes with very wide rows. So columns beyond `COLUMNS_PER_TABLE` go on
+    in the reports `name_2`, `name_3` and so on, which join on the keys.
+    """
+    columns = iter(columns)
+    for number in itertools.count(1):
+        some = list(itertools.islice(columns, COLUMNS_PER_TABLE))
+        if number > 1 and not some:
+            return
+        publish(rows.select(*keys, *some), output_dir, f"{name}_{number}" if number > 1 else name)
 
 
 def publish_sorted(
@@ -79,7 +111,7 @@ def read_report(
     schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read the report in force, which is the last one written to its end."""
-    version = VersionedFolder(spark, f"{output_dir}/{name}").latest()
+    version = _versions(spark, output_dir, name).latest()
     if version is None:
         raise FileNotFoundError(f"no report {name!r} has been published in {output_dir}")
     options = _READ_OPTIONS.get(file_format, {})
@@ -106,15 +138,8 @@ def publish_in_all_formats(
 def _checksums(tables: dict[str, DataFrame]) -> dict[str, tuple]:
     """Each table's row count and sum of row hashes: a comparison that shuffles no rows."""
     hashed = [
-        rows.select(
-            F.lit(name).alias("name"),
-            F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"),
-        )
+        rows.select(F.lit(name).alias("name"), row_checksum(rows.columns).alias("hash"))
         for name, rows in tables.items()
     ]
-    totals = (
-        reduce(DataFrame.union, hashed)
-        .groupBy("name")
-        .agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)")))
-    )
+    totals = reduce(DataFrame.union, hashed).groupBy("name").agg(F.count("*"), F.sum("hash"))
     return {name: (count, total) for name, count, total in totals.collect()}

@@ -1,8 +1,12 @@
 """Tables that change over time, kept as plain Parquet.
 
 Each change is written as a version of its own and folded in when the table is read, so a write
-costs as much as the change and not as much as the table. Once enough versions have piled up they
-are compacted into one.
+costs as much as the change and not as much as the table. Once enough versions have piled up, the
+newest are compacted into one. An older version joins them only if they outweigh it, so a row is
+rewritten a few times in its life.
+
+With `bucket_by`, each version is split into folders by a hash of those columns, and a read for
+some of their values opens only the folders that can hold them.
 """
 
 from __future__ import annotations
@@ -14,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmirror.sources.files import Files
+from statmirror.sources.sieve import drop_matching, sift, sift_out
 from statmirror.sources.versions import Version, VersionedFolder, write_version
-from statmirror.sources.workspace import writer_for
+from statmirror.sources.workspace import has_bodies, materialize, writer_for
 
 COMPACT_AFTER = 64
 
@@ -23,50 +29,99 @@ COMPACT_AFTER = 64
 CHANGE = "_change"
 PUT, DELETE, SKIP = "put", "delete", "skip"
 
-_VERSION = "_version"
-_ADOPTED, _COMPACTED = "_adopted", "_compacted"
+_VERSION, _BUCKET = "_version", "_bucket"
+_CHANGE_SCHEMA = f"{CHANGE} string, {_VERSION} bigint"
+# A compacted version stands for all those after the number that ends its label.
+_ADOPTED, _COMPACTED = "_adopted", "_compacted-after-"
+# Keys hash to slots. A version deals the slots into as many buckets as its writer has cores.
+_SLOTS = 4096
 
 
 class _StoredTable(ABC):
-    def __init__(self, spark: SparkSession, root: str, schema: str, compact_after: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        compact_after: int,
+        bucket_by: Sequence[str],
+    ):
         self.spark = spark
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
         self._folder = VersionedFolder(spark, root)
         self._compact_after = compact_after
-
-    @abstractmethod
-    def compact(self) -> None:
-        """Write the table as one version. Earlier versions are never read again."""
+        self._bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._folder.latest() is not None
 
-    def last_load(self) -> str | None:
-        """The name of the last load that was committed, if any."""
-        labels = (version.label for version in self._folder.finished())
-        return next((label for label in labels if label not in ("", _ADOPTED, _COMPACTED)), None)
+    def has_load(self, load: str) -> bool:
+        """Whether a load of that name was committed."""
+        return self._folder.latest(load) is not None
+
+    def compact(self) -> None:
+        """Write the table as one version. Earlier versions are never read again."""
+        self._compact(self._live(), after=0)
+
+    @abstractmethod
+    def _compact(self, versions: Sequence[Version], after: int) -> None:
+        """Commit one version in the place of these, which are all that follow number `after`."""
 
     def _live(self) -> list[Version]:
-        """The last compacted version and all that followed it."""
-        live = []
-        for version in self._folder.finished():
+        """The versions that make up the table, oldest first."""
+        live, versions = [], self._folder.finished()
+        while version := next(versions, None):
             live.insert(0, version)
-            if version.label == _COMPACTED:
-                break
+            if version.label.startswith(_COMPACTED):
+                after = int(version.label.removeprefix(_COMPACTED))
+                versions = self._folder.finished(through=after)
         return live
 
-    def _scan(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
-        if not versions:
+    def _size(self, version: Version) -> int:
+        path = self._folder.read_pointer(version) if version.label == _ADOPTED else version.path
+        return Files(self.spark, path).size(path)
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(_SLOTS))
+
+    def _slots_of(self, matching: DataFrame | None) -> list[int] | None:
+        if matching is None or not self._bucket_by:
+            return None
+        return [slot for (slot,) in matching.select(self._slot()).distinct().collect()]
+
+    def _paths(self, version: Version, slots: list[int] | None) -> list[str]:
+        if not self._bucket_by:
+            return [version.path]
+        names = [name for name in self._folder.files.names(version.path) if _BUCKET in name]
+        if names and slots is not None:
+            buckets = int(names[0].rpartition("of")[2])
+            names = {f"{_BUCKET}={slot % buckets}of{buckets}" for slot in slots}.intersection(names)
+        return [f"{version.path}/{name}" for name in sorted(names)]
+
+    def _scan(
+        self, versions: Sequence[Version], schema: StructType, slots: list[int] | None = None
+    ) -> DataFrame:
+        paths = [path for version in versions for path in self._paths(version, slots)]
+        if not paths:
             # The limit tells the planner that there are no rows, so joins with them fall away.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: Version) -> DataFrame:
-        write_version(writer_for(rows), version)
-        if len(self._live()) > self._compact_after:
-            self.compact()
+        writer = writer_for(rows)
+        if self._bucket_by:
+            buckets = min(self.spark.sparkContext.defaultParallelism, _SLOTS)
+            bucket = F.concat_ws("of", self._slot() % buckets, F.lit(buckets))
+            dealt = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            writer = writer_for(dealt).partitionBy(_BUCKET)
+        write_version(writer, version)
+        if len(live := self._live()) > max(1, self._compact_after):
+            sizes = list(map(self._size, live))
+            outweighed = (i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :]))
+            first = next(outweighed, len(live) - 2)
+            self._compact(live[first:], after=live[first - 1].number if first else 0)
         return self._scan([version], rows.schema)
 
 
@@ -74,7 +129,8 @@ class MergeTable(_StoredTable):
     """A table built from named loads, whose rows merge by a rule such as "sum" or "latest wins".
 
     `merge` must give the same result however rows are split into loads. Without it the table
-    simply grows.
+    simply grows. If it merges only rows with equal `keys`, naming those spares a read from
+    shuffling the old rows that no later load touched.
     """
 
     def __init__(
@@ -84,9 +140,12 @@ class MergeTable(_StoredTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_after: int = COMPACT_AFTER,
+        bucket_by: Sequence[str] = (),
+        keys: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema, compact_after)
+        super().__init__(spark, root, schema, compact_after, bucket_by)
         self._merge = merge
+        self._keys = list(keys)
 
     def add(self, load: str, rows: DataFrame) -> DataFrame:
         """Commit a load and return it as stored. A load that is already there is left alone."""
@@ -105,14 +164,28 @@ class MergeTable(_StoredTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The merged rows; with `matching`, only those that agree with one of its rows."""
-        versions = self._live()
-        rows = self._scan(versions, self.schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._merge(rows) if len(versions) > 1 else rows).select(*self.columns)
+        return self._merged(self._live(), matching)
 
-    def compact(self) -> None:
-        self._write(self.read(), self._folder.next_version(_COMPACTED))
+    def _merged(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
+        slots = self._slots_of(matching)
+
+        def scan(some: Sequence[Version]) -> DataFrame:
+            rows = self._scan(some, self.schema, slots)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if len(versions) < 2:
+            rows = scan(versions)
+        elif self._keys and self._size(versions[0]) > sum(map(self._size, versions[1:])):
+            old, new = scan(versions[:1]), scan(versions[1:])
+            touched = new.select(*self._keys)
+            merged = self._merge(sift(old, touched).unionByName(new)).select(*self.columns)
+            rows = sift_out(old, touched).unionByName(merged)
+        else:
+            rows = self._merge(scan(versions))
+        return rows.select(*self.columns)
+
+    def _compact(self, versions: Sequence[Version], after: int) -> None:
+        self._write(self._merged(versions), self._folder.next_version(f"{_COMPACTED}{after}"))
 
 
 class KeyedTable(_StoredTable):
@@ -125,8 +198,9 @@ class KeyedTable(_StoredTable):
         schema: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        bucket_by: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema, compact_after)
+        super().__init__(spark, root, schema, compact_after, bucket_by)
         self.keys = list(keys)
 
     def adopt(self, path: str) -> None:
@@ -142,11 +216,11 @@ class KeyedTable(_StoredTable):
 
         Rows carry the table's columns and `CHANGE`; further columns are kept for the caller.
         """
-        return self._commit(changes, self._folder.next_version())
+        return self._commit(changes, "")
 
     def upsert(self, rows: DataFrame, load: str = "") -> DataFrame:
         """Insert the rows in place of any with the same keys, noting the load they stem from."""
-        return self._commit(self.puts(rows), self._folder.next_version(load))
+        return self._commit(self.puts(rows), load)
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with these keys; unknown keys are ignored."""
@@ -160,33 +234,70 @@ class KeyedTable(_StoredTable):
         """The change set that removes these keys."""
         return keys.select(*self.keys, F.lit(DELETE).alias(CHANGE))
 
-    def read(self, *values: Column | str) -> DataFrame:
+    def read(self, *columns: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as committed now; later commits do not show in the result.
 
-        `values`, which must include the keys, are computed before versions are matched up, so a
-        large column need not be shuffled for the sake of its length or digest.
+        `columns` must include the keys. With `matching`, only rows that agree with one of its rows
+        are read.
         """
-        versions = self._live()
-        rows = self._changes(versions).where(F.col(CHANGE) == PUT)
-        rows = rows.select(*(values or self.columns), _VERSION)
-        if len(versions) > 1:
-            later = self._changes(versions[1:]).where(F.col(CHANGE) != SKIP)
-            later = later.groupBy(*self.keys).agg(F.max(_VERSION).alias("_changed_in"))
-            same_key = [rows[key] == later[key] for key in self.keys]
-            outdated = rows[_VERSION] < later["_changed_in"]
-            rows = rows.join(later, [*same_key, outdated], "left_anti")
-        return rows.drop(_VERSION)
+        schema = StructType([self.schema[name] for name in columns or self.columns])
+        rows = self._current(self._live(), schema, self._slots_of(matching))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows.select(*schema.names)
 
-    def compact(self) -> None:
-        self._commit(self.puts(self.read()), self._folder.next_version(_COMPACTED))
+    def reclaim(self) -> list[str]:
+        """Free the space of replaced and deleted rows; frames read before this become invalid.
 
-    def _commit(self, changes: DataFrame, version: Version) -> DataFrame:
+        The table is compacted, and the earlier versions that this process wrote are removed. The
+        paths of the other earlier versions are returned: nothing reads them any more.
+        """
+        self.compact()
+        return self._folder.retire_before(self._folder.latest())
+
+    def _compact(self, versions: Sequence[Version], after: int) -> None:
+        changes = self.puts(self._current(versions, self.schema))
+        if after:
+            removals = self.deletes(self._changed_keys(versions))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._commit(changes, f"{_COMPACTED}{after}")
+
+    def _commit(self, changes: DataFrame, label: str) -> DataFrame:
+        version = self._folder.next_version(label)
         numbered = changes.withColumn(_VERSION, F.lit(version.number).cast("bigint"))
         return self._write(numbered, version).drop(_VERSION)
 
-    def _changes(self, versions: Sequence[Version]) -> DataFrame:
+    def _current(
+        self, versions: Sequence[Version], schema: StructType, slots: list[int] | None = None
+    ) -> DataFrame:
+        """The rows that no later version replaced. Which those are is settled on keys alone."""
+        rows = self._changes(versions, schema, slots).where(F.col(CHANGE) == PUT)
+        if len(versions) > 1:
+            later = self._changed_keys(versions[1:], slots)
+            outdated = [rows[key] == later[key] for key in self.keys]
+            outdated.append(rows[_VERSION] < later["_changed_in"])
+            if has_bodies(schema):
+                replaced = rows.join(later, outdated, "left_semi").select(*self.keys, _VERSION)
+                rows = drop_matching(rows, materialize(replaced))
+            else:
+                rows = rows.join(later, outdated, "left_anti")
+        return rows.select(*schema.names)
+
+    def _changed_keys(
+        self, versions: Sequence[Version], slots: list[int] | None = None
+    ) -> DataFrame:
+        changes = self._changes(versions, self.schema, slots).where(F.col(CHANGE) != SKIP)
+        return changes.groupBy(*self.keys).agg(F.max(_VERSION).alias("_changed_in"))
+
+    def _adopted(self, version: Version, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._folder.read_pointer(version))
+
+    def _changes(
+        self, versions: Sequence[Version], schema: StructType, slots: list[int] | None
+    ) -> DataFrame:
         if not versions or versions[0].label != _ADOPTED:
-            return self._scan(versions, f"{self.schema}, {CHANGE} string, {_VERSION} bigint")
-        rows = self.spark.read.schema(self.schema).parquet(self._folder.read_pointer(versions[0]))
-        adopted = self.puts(rows).withColumn(_VERSION, F.lit(0))
-        return adopted.unionByName(self._changes(versions[1:])) if versions[1:] else adopted
+            marked = StructType([*schema, *StructType.fromDDL(_CHANGE_SCHEMA)])
+            return self._scan(versions, marked, slots)
+        marks = {CHANGE: F.lit(PUT), _VERSION: F.lit(0).cast("bigint")}
+        adopted, later = self._adopted(versions[0], schema).withColumns(marks), versions[1:]
+        return adopted.unionByName(self._changes(later, schema, slots)) if later else adopted

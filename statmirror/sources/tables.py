@@ -19,6 +19,10 @@ SCHEMAS = {
         "body string"
     ),
     "population_estimates": "year bigint, estimate bigint",
+    "census_counts": (
+        "count_id bigint, endpoint string, year bigint, published_at timestamp_ntz, "
+        "population bigint"
+    ),
 }
 
 

@@ -2,22 +2,27 @@
 
 A write goes to a new subfolder such as `v00000007`, and counts once Spark has put its `_SUCCESS`
 file there. Readers therefore see a write whole or not at all, on any file system and without a
-rename. Nothing is overwritten or deleted. A root has one writer at a time.
+rename. Nothing is overwritten. A root has one writer at a time.
+
+A writer first claims its number with an empty file. So one look for the next claim tells whether a
+listing of the root is still current, and a commit costs the same however many came before it.
 """
 
 from __future__ import annotations
 
+import bisect
 import logging
+import math
 import re
 from collections.abc import Iterator
-from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from statmirror.sources.files import Files, save_new
+
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"v(\d{8,})(?:-([\w.-]+))?", re.ASCII)
 _SUCCESS, _POINTER = "_SUCCESS", "_POINTER"
 
 
@@ -30,55 +35,78 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """The versions below one root."""
+    """The versions below one root, in folders whose names start with `prefix`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "v"):
         self.root = root.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def finished(self, label: str | None = None) -> Iterator[Version]:
-        """The versions whose write completed, newest first; with a label, only those of it."""
-        for version in sorted(self._started(), reverse=True):
-            if label in (None, version.label):
-                if self._files.exists(self._path(f"{version.path}/{_SUCCESS}")):
-                    yield version
+        self.files = Files(spark, self.root)
+        self._spark = spark
+        self._prefix = prefix
+        self._name = re.compile(rf"{prefix}(\d{{8,}})(?:-([\w.-]+))?", re.ASCII)
+        self._listed: list[Version] | None = None
+        self._complete: set[Version] = set()
+
+    def finished(self, label: str | None = None, through: float = math.inf) -> Iterator[Version]:
+        """The completed versions up to a number, newest first; with a label, only those of it."""
+        started = self._started()
+        for place in reversed(range(bisect.bisect(started, through, key=lambda v: v.number))):
+            version = started[place]
+            if label in (None, version.label) and self._is_complete(version):
+                yield version
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest version whose write completed, if any."""
         return next(self.finished(label), None)
 
     def next_version(self, label: str = "") -> Version:
-        """A version numbered after all that were started, finished or not."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
-        if not _FOLDER_NAME.fullmatch(name):
+        """Claim a version numbered after all that were started, finished or not."""
+        started = self._started()
+        number = self._last_number() + 1
+        while self.files.exists(self._claim(number)):
+            number += 1
+        name = f"{self._prefix}{number:08d}" + (f"-{label}" if label else "")
+        if not self._name.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        return Version(number, label, f"{self.root}/{name}")
+        self.files.create(self._claim(number))
+        started.append(Version(number, label, f"{self.root}/{name}"))
+        return started[-1]
+
+    def retire_before(self, version: Version) -> list[str]:
+        """Remove the earlier versions that this process wrote, and return the paths of the rest."""
+        earlier = [other.path for other in self._started() if other.number < version.number]
+        self._listed = None
+        return [path for path in earlier if not self.files.remove_if_own(path)]
 
     def write_pointer(self, version: Version, target: str) -> None:
         """Commit a version that names a table elsewhere instead of holding rows."""
-        path = self._path(target)
-        absolute = path.getFileSystem(self._files.getConf()).getFileStatus(path).getPath()
-        for name, content in ((_POINTER, absolute.toString().encode()), (_SUCCESS, b"")):
-            with closing(self._files.create(self._path(f"{version.path}/{name}"), False)) as file:
-                file.write(content)
+        self.files.create(f"{version.path}/{_POINTER}", Files(self._spark, target).absolute(target))
+        self.files.create(f"{version.path}/{_SUCCESS}")
 
     def read_pointer(self, version: Version) -> str:
         """The table that such a version names."""
-        with closing(self._files.open(self._path(f"{version.path}/{_POINTER}"))) as file:
-            return file.readAllBytes().decode()
+        return self.files.read(f"{version.path}/{_POINTER}")
+
+    def _claim(self, number: int) -> str:
+        return f"{self.root}/_claim{number:08d}"
+
+    def _last_number(self) -> int:
+        return self._listed[-1].number if self._listed else 0
+
+    def _is_complete(self, version: Version) -> bool:
+        if version not in self._complete and self.files.exists(f"{version.path}/{_SUCCESS}"):
+            self._complete.add(version)
+        return version in self._complete
 
     def _started(self) -> list[Version]:
-        root = self._path(self.root)
-        if not self._files.exists(root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(root))
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [Version(int(m[1]), m[2] or "", f"{self.root}/{m[0]}") for m in matches]
+        if self._listed is None or self.files.exists(self._claim(self._last_number() + 1)):
+            matches = filter(None, map(self._name.fullmatch, self.files.names(self.root)))
+            self._listed = sorted(
+                Version(int(m[1]), m[2] or "", f"{self.root}/{m[0]}") for m in matches
+            )
+        return self._listed
 
 
 def write_version(writer: DataFrameWriter, version: Version) -> None:
     """Run a write into the version's folder; it fails if another writer took the folder."""
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+    save_new(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), version.path)
     log.info("committed %s", version.path)

@@ -6,9 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
+
+from statmirror.sources.files import Files, save_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,6 +24,8 @@ _LARGE_ROW_OPTIONS = {
     "parquet.block.size": 8 << 20,
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -39,10 +44,28 @@ def run_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return output_dir or f"{shared_folder(spark)}/statmirror-{uuid.uuid4().hex}"
 
 
+def has_bodies(schema: StructType) -> bool:
+    """Whether rows of this schema hold file bodies, and so may be very large."""
+    return any(isinstance(field.dataType, BinaryType) for field in schema)
+
+
 def writer_for(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     """A writer whose files can be read back in little memory, also if the rows hold file bodies."""
-    has_bodies = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
-    return rows.write.format(file_format).options(**(_LARGE_ROW_OPTIONS if has_bodies else {}))
+    options = _LARGE_ROW_OPTIONS if has_bodies(rows.schema) else {}
+    return rows.write.format(file_format).options(**options)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that `materialize` wrote within it."""
+    tables: list[str] = []
+    token = _scratch_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in tables:
+            Files(spark, path).remove_if_own(path)
 
 
 @contextmanager
@@ -63,5 +86,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size.
     """
     path = run_folder(rows.sparkSession)
-    writer_for(rows).save(path)
+    save_new(writer_for(rows), path)
+    _scratch_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

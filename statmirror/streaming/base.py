@@ -9,6 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from statmirror.sources.tables import read_table
+from statmirror.sources.workspace import scratch_scope
 from statmirror.streaming.landing import Landing
 
 
@@ -47,7 +49,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch{number}"))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -56,15 +58,20 @@ class StreamJob(ABC):
         """Feed a data folder's tables through the job in order of arrival; return the result.
 
         After each delivery the query starts from its checkpoint, reads what is new, and stops. Rows
-        that an earlier backfill delivered are not delivered again.
+        that an earlier backfill delivered are not delivered again, and all others are.
         """
         landings = [Landing(self.spark, f"{self.root}/landing", table) for table in self.inputs]
-        waiting = [deque(landing.waiting(data_dir, deliveries)) for landing in landings]
-        # Start at least once: the last delivery of a run that crashed may still be unread.
-        for _ in range(max(1, *map(len, waiting))):
-            for landing, loads in zip(landings, waiting, strict=True):
-                if loads:
-                    name, rows = loads.popleft()
-                    landing.deliver(name, rows.drop(*self.unread))
-            self.start(*(landing.stream() for landing in landings)).awaitTermination()
+        tables = (read_table(self.spark, data_dir, name).drop(*self.unread) for name in self.inputs)
+        with scratch_scope(self.spark):
+            waiting = [deque(to.waiting(rows, deliveries)) for to, rows in zip(landings, tables)]
+            # Start at least once: the last delivery of a run that crashed may still be unread.
+            for _ in range(max(1, *map(len, waiting))):
+                for landing, loads in zip(landings, waiting, strict=True):
+                    if loads:
+                        landing.deliver(*loads.popleft())
+                self.start(*(landing.stream() for landing in landings)).awaitTermination()
         return self.result()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply_batch(batch, f"batch{number}")

@@ -2,22 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
-from statmirror.sources.loads import split_into_loads
-from statmirror.sources.tables import SCHEMAS, read_table
-from statmirror.sources.versions import VersionedFolder, write_version
-from statmirror.sources.workspace import writer_for
-
-# The column that tells in which order each table's rows arrived.
-ARRIVAL = {
-    "observations": "loaded_at",
-    "listing_pages": "listing_id",
-    "stored_objects": "last_modified",
-    "api_responses": "response_id",
-}
+from statmirror.sources.loads import Journal
+from statmirror.sources.tables import SCHEMAS
 
 
 def read_stream(
@@ -31,23 +19,10 @@ def read_stream(
     return reader.parquet(path)
 
 
-class Landing:
-    """The folder through which a backfill delivers one of a data folder's tables."""
-
-    def __init__(self, spark: SparkSession, root: str, table: str):
-        self.spark = spark
-        self.table = table
-        self._folder = VersionedFolder(spark, f"{root}/{table}")
-
-    def waiting(self, data_dir: str, deliveries: int) -> Iterator[tuple[str, DataFrame]]:
-        """The table's rows that have not landed yet, as named loads in order of arrival."""
-        rows, last = read_table(self.spark, data_dir, self.table), self._folder.latest()
-        return split_into_loads(rows, ARRIVAL[self.table], deliveries, last.label if last else None)
-
-    def deliver(self, load: str, rows: DataFrame) -> None:
-        """Let a load land."""
-        write_version(writer_for(rows), self._folder.next_version(load))
+class Landing(Journal):
+    """The journal through which a backfill delivers one of a data folder's tables."""
 
     def stream(self) -> DataFrame:
-        """The stream of all that lands."""
-        return read_stream(self.spark, f"{self._folder.root}/*", self.table)
+        """The stream of the deliveries completed so far. What a crash left of one is never read."""
+        names = (version.path.rpartition("/")[2] for version in self._folder.finished())
+        return read_stream(self.spark, f"{self._folder.root}/{{{','.join(names)}}}", self.table)

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from statmirror.functions.objects import parent_dir
 from statmirror.operators import sync
 from statmirror.operators.joins import lookup
-from statmirror.operators.listings import (
-    DETAIL_COLUMNS,
-    PAGE_ORDER,
-    good_pages,
-    listed_files,
-    newest_pages,
-)
+from statmirror.operators.listings import DETAIL_COLUMNS, PAGE_ORDER, good_pages, listed_files
+from statmirror.operators.ranking import first_per_group
 from statmirror.sources.mirror import Mirror
 from statmirror.sources.publisher import Publisher, status_is_ok
 from statmirror.sources.stored_tables import KeyedTable, MergeTable
@@ -44,7 +39,8 @@ class MirrorStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         page = F.struct(*PAGE_ORDER)
-        candidates = newest_pages(good_pages(batch)).join(self.applied.read(), "dir", "left")
+        newest = first_per_group(good_pages(batch), ["dir"], [page.desc()])
+        candidates = newest.join(self.applied.read(), "dir", "left")
         is_newer = F.isnull("page") | (page > F.col("page"))
         pages = materialize(candidates.where(is_newer).drop("page"))
         if not pages.isEmpty():
@@ -83,13 +79,15 @@ class ListingChangesStream(StreamJob):
             "dir string, file string, date string, time string, size_bytes string, "
             f"first_seen timestamp_ntz, last_page {_PAGE}",
             lambda sightings: _seen_between(sightings, *DETAIL_COLUMNS),
+            bucket_by=["dir"],
         )
         self.files = KeyedTable(
             spark,
             f"{root}/files",
             "dir string, file string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
             "versions bigint, gone boolean",
-            ["file"],
+            ["dir", "file"],
+            bucket_by=["dir"],
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -112,7 +110,7 @@ class ListingChangesStream(StreamJob):
             F.col("merged").alias("versions"),
             (F.col("last_page") < F.col("newest_page")).alias("gone"),
         )
-        known = self.files.read().join(dirs, "dir", "left_semi")
+        known = self.files.read(matching=dirs)
         self.files.upsert(states.join(known, states.columns, "left_anti"))
 
     def result(self) -> DataFrame:
@@ -150,6 +148,7 @@ class FetchOutagesStream(StreamJob):
             f"{root}/slots",
             f"{schema}, day date, slot int",
             lambda calls: _span(calls, "day", "slot"),
+            bucket_by=["url"],
         )
         self.outages = KeyedTable(spark, f"{root}/outages", schema, ["source", "url"])
 

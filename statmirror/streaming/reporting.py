@@ -38,6 +38,7 @@ class FileIngestStream(StreamJob):
             "series_id string, year bigint, period string, value double, file string, "
             "last_modified timestamp_ntz",
             _from_latest_file,
+            keys=FIGURE_KEY,
         )
         self.quarantine = MergeTable(spark, f"{root}/quarantine", "file string, text string")
 
@@ -58,7 +59,7 @@ class BestYearStream(StreamJob):
     """Keeps the best-year report current. A batch rewrites only the series that it touches."""
 
     inputs = ("observations",)
-    unread = ("footnote_codes", "released_at", "loaded_at")
+    unread = BestYearReport.unread
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -95,10 +96,9 @@ class PopulationStatsStream(StreamJob):
 
 def _in_both(new: DataFrame, old: DataFrame) -> DataFrame:
     """The distinct rows that two sets of deliveries share. Nulls match, and so do NaNs."""
-    day = F.col("release_day")
-    late_ones = new.where(day <= old.agg(F.max(day)).scalar())
-    recent_ones = old.where(day >= new.agg(F.min(day)).scalar())
-    return recent_ones.select(*_ROW_IDENTITY, day).intersect(late_ones.select(*_ROW_IDENTITY, day))
+    late_ones = new.join(old.select("release_day").distinct(), "release_day", "left_semi")
+    columns = (*_ROW_IDENTITY, "release_day")
+    return old.select(*columns).intersect(late_ones.select(*columns))
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class ReleaseVolumeStream(StreamJob):
 
     Since a repeat may come at any time, every distinct row has to be remembered for good. They are
     kept as a Parquet table, which takes a fraction of the time and space of streaming state, and
-    a batch is compared with it only where their release days overlap.
+    a batch reads only the buckets of its own release days.
     """
 
     inputs = ("observations",)
@@ -124,6 +124,7 @@ class ReleaseVolumeStream(StreamJob):
             "series_id string, year bigint, period string, value double, footnote_codes string, "
             "released_at timestamp_ntz, release_day date, delivered bigint, late_rows bigint, "
             "batch string",
+            bucket_by=["release_day"],
         )
         schema = "release_day date, delivered bigint, distinct_rows bigint, late_rows bigint"
         self.days = MergeTable(spark, f"{root}/days", schema, _add_up_days)
@@ -137,7 +138,8 @@ class ReleaseVolumeStream(StreamJob):
             F.lit(name).alias("batch"),
         )
         added = self.seen.add(name, distinct)
-        repeats = _in_both(added, self.seen.read().where(F.col("batch") != name))
+        same_days = self.seen.read(matching=materialize(added.select("release_day").distinct()))
+        repeats = _in_both(added, same_days.where(F.col("batch") != name))
         counts = added.withColumn("distinct_rows", F.lit(1)).unionByName(
             repeats.withColumn("distinct_rows", F.lit(-1)), allowMissingColumns=True
         )
