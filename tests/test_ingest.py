@@ -2,12 +2,13 @@
 
 import pytest
 
-from statmirror.plans import ingest
-from statmirror.sources import data_files, extracts
+from statmirror.defaults import FileEndings
+from statmirror.plans import ingest, report_steps
+from statmirror.sources import data_files, reports
 from statmirror.sources.reports import read_report
 from tests.support import awkward, model
 from tests.support.compare import assert_rows
-from tests.support.rows import data_file, frame, read_rows
+from tests.support.rows import data_file, frame, read_rows, stored, write_tables
 
 
 def test_bad_lines_are_set_aside_and_a_rerun_adds_nothing(spark, awkward_dir, tmp_path):
@@ -69,7 +70,7 @@ def test_inferred_schema_matches_the_standard_csv_reader(spark, data_dir):
 
 def test_extracts_are_written_with_their_inferred_types(spark, awkward_dir, tmp_path):
     ingest.read_csv_inferred(spark, awkward_dir, str(tmp_path))
-    table = read_report(spark, str(tmp_path), "extracts").drop("later", "unused")
+    table = read_report(spark, str(tmp_path), "extracts").drop("later", "unused", "_record")
     assert table.dtypes == [
         ("Note", "string"),
         ("flag", "boolean"),
@@ -89,7 +90,56 @@ def test_extracts_are_written_with_their_inferred_types(spark, awkward_dir, tmp_
     )
 
 
-def test_a_runaway_schema_is_refused(spark):
-    names = spark.range(extracts.MAX_COLUMNS + 1)
-    with pytest.raises(ValueError, match="columns"):
-        extracts.column_types(names.selectExpr("id as column_name", "'string' as inferred_type"))
+def test_any_number_of_columns_is_reported_and_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "COLUMNS_PER_TABLE", 2)
+    extract = stored("pr/wide.csv", b"a,b,c,d,e\n1,2,3,4,x\n5,6,7,8,y\n")
+    data_dir = write_tables(tmp_path / "data", stored_objects=[extract])
+    assert ingest.read_csv_inferred(spark, data_dir, str(tmp_path)).count() == 5
+    first, second, third = (
+        read_report(spark, str(tmp_path), name) for name in ("extracts", "extracts_2", "extracts_3")
+    )
+    joined = first.join(second, "_record").join(third, "_record").drop("_record")
+    assert_rows(joined, [(1, 2, 3, 4, "x"), (5, 6, 7, 8, "y")])
+
+
+@pytest.fixture
+def datasets_dir(tmp_path):
+    history = ["S\t2019\tQ01\t1", "S\t2020\tQ01\t2", "T\t2019\tQ05\t3", "T\t2018\tQ01\tNA"]
+    current = ["S  \t2020\tQ01\t0.000001", "S\t2020\tQ01\t0", "S\t2021\tQ01\t1\t\t"]
+    catalog = b" title \tseries_id  \ttitle\r\nOne \tS \tx\r\n\r\nTwo\tS\r\n \tT\r\nLate\tT"
+    objects = [
+        stored("a/a.data.1.AllData", data_file(*history)),
+        stored("a/a.data.0.Current", data_file(*current)),
+        stored("a/a.catalog.tsv", catalog),
+        stored("b/b.data.1.History", data_file("S\t2000\tQ02\t-4")),
+        stored("b/b.catalog.tsv", b"series_id\tTitle \tunit\nS\tOther\tkg"),
+    ]
+    return write_tables(tmp_path / "data", stored_objects=objects)
+
+
+def test_full_history_prefers_current_figures_and_first_titles(spark, datasets_dir, tmp_path):
+    history = ingest.build_full_history(spark, datasets_dir, str(tmp_path))
+    expected = [
+        ("a/a", "S", 2019, "Q01", 1.0, "history", "One"),
+        ("a/a", "S", 2020, "Q01", 0.000001, "current", "One"),
+        ("a/a", "T", 2019, "Q05", 3.0, "history", None),
+        ("b/b", "S", 2000, "Q02", -4.0, "history", None),
+    ]
+    assert_rows(history, expected)
+    lines = data_files.Load(read_report(spark, str(tmp_path), "full_history_lines"))
+    assert_rows(lines.quarantined, [("a/a.data.0.Current", "S\t2021\tQ01\t1\t\t")])
+
+
+def test_file_endings_are_parameters(spark, datasets_dir):
+    endings = FileEndings(current=(), history=(".AllData",))
+    files = ingest.ingest_observations(spark, datasets_dir, endings=endings).select("file")
+    assert_rows(files, [("a/a.data.1.AllData",)] * 4)
+
+
+def test_stored_headers_are_stripped(spark, datasets_dir):
+    table = report_steps.strip_column_names(spark, datasets_dir)
+    assert table.columns == ["file", "series_id", "title", "Title_", "unit"]
+    assert_rows(
+        table.drop("file").where("series_id = 'S'"),
+        [("S", "One", None, None), ("S", "Two", None, None), ("S", None, "Other", "kg")],
+    )

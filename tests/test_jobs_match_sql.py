@@ -53,6 +53,8 @@ JOBS = [
     (ingest.ingest_population, ingest_sql.INGEST_POPULATION),
     (ingest.read_objects_text, ingest_sql.READ_OBJECTS_TEXT),
     (ingest.read_code_lists, ingest_sql.READ_CODE_LISTS),
+    (ingest.build_full_history, ingest_sql.FULL_HISTORY),
+    (population.census_cross_check, population_sql.CENSUS_CROSS_CHECK),
     (series.best_year, series_sql.BEST_YEAR),
     (series.best_year_lookup, series_sql.BEST_YEAR_LOOKUP),
     (series.yearly_sum, series_sql.YEARLY_SUMS),

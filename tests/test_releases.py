@@ -1,7 +1,6 @@
 """Incremental tables, and the comparison of a stored file with its next edition."""
 
 import statistics
-from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -9,14 +8,12 @@ import pytest
 from statmirror.defaults import CURRENT_SUFFIX
 from statmirror.operators.releases import BestYearReport, LatestReleases
 from statmirror.plans import releases, releases_sql, series_sql
-from statmirror.sources.loads import split_into_loads
+from statmirror.sources.loads import Journal, split_into_loads
 from statmirror.sources.tables import read_table
-from statmirror.streaming.jobs import stream_release_volume
-from statmirror.streaming.jobs_sql import RELEASE_VOLUME
 from tests.support.awkward import HEADLINE, OBSERVATIONS
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.model import MirrorModel, six_places, values_by_figure
-from tests.support.rows import at, frame, write_tables
+from tests.support.rows import at, frame, observation, write_tables
 
 
 def test_release_diff(spark, data_dir):
@@ -50,7 +47,20 @@ def test_every_row_is_in_exactly_one_load(spark, kind, arrivals):
     rows = frame(spark, f"arrival {kind}", zip(arrivals))
     loads = dict(split_into_loads(rows, "arrival", 3))
     assert_rows(rows, [row for load in loads.values() for row in load.collect()])
-    assert not list(split_into_loads(rows, "arrival", 3, after=list(loads)[-1]))
+
+
+def test_a_journal_takes_each_row_once_however_old_or_alike(spark, tmp_path):
+    def row(series_id, loaded, value=1.0):
+        return observation(series_id, 2020, "Q01", value, loaded=loaded)
+
+    first = [row("S", "2022-01-01"), row(None, "2022-02-01", float("nan")), row("S", "2022-03-01")]
+    later = [row("equal", "2022-03-01"), row("older", "2021-06-01"), first[0], first[1], first[1]]
+    journal = Journal(spark, str(tmp_path), "observations")
+    for table, new in ((first, first), (first + later, later)):
+        (load,) = journal.waiting(frame(spark, "observations", table), 1)
+        assert_rows(load[1], new)
+        journal.deliver(*load)
+    assert not journal.waiting(frame(spark, "observations", later + first[1:]), 3)
 
 
 def test_loads_can_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
@@ -79,12 +89,10 @@ def test_loads_can_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_
     [
         pytest.param(releases.refresh_best_year, releases_sql.REFRESH_BEST_YEAR, id="refresh"),
         pytest.param(releases.merge_releases, releases_sql.MERGE_RELEASES, id="merge"),
-        pytest.param(partial(stream_release_volume, deliveries=1), RELEASE_VOLUME, id="backfill"),
     ],
 )
-def test_a_rerun_on_a_grown_table_takes_only_the_new_rows(spark, awkward_dir, tmp_path, job, sql):
-    early = [row for row in OBSERVATIONS if row[-1] < at("2021-03-14 03:00")]
-    job(spark, write_tables(tmp_path / "early", observations=early), str(tmp_path))
+def test_a_rerun_on_a_grown_table_equals_a_fresh_run(spark, awkward_dir, tmp_path, job, sql):
+    job(spark, write_tables(tmp_path / "half", observations=OBSERVATIONS[1::2]), str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
 
 

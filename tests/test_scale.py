@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from statmirror.operators import listings, observations, reconcile, yearly
 from statmirror.operators.joins import lookup
 from statmirror.operators.ranking import number_rows
+from statmirror.operators.releases import BestYearReport, LatestReleases
 from statmirror.operators.timeline import Timeline
-from statmirror.plans import mirroring, series
-from statmirror.sources import data_files
+from statmirror.plans import audits, mirroring, population, quality, releases, report_steps, series
+from statmirror.sources import data_files, sieve
 from statmirror.sources.mirror import Mirror
+from statmirror.sources.publisher import RecordedPublisher
 from statmirror.sources.tables import read_table
+from tests.support import awkward
 from tests.support.compare import assert_rows
-from tests.support.rows import frame, stored
+from tests.support.rows import frame, observation, stored, write_tables
 
 
 def plan_of(rows):
@@ -26,6 +29,24 @@ def plan_of(rows):
     return text.split("== Initial Plan ==")[0]
 
 
+def shuffled(rows, column):
+    """Run the query, and count the rows that went through a shuffle with that column."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        moved = sum(below(node.children().apply(i)) for i in range(node.children().size()))
+        if name == "Exchange" and column in node.schema().fieldNames():
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        return moved
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def largest_share(rows):
     """The share of the rows that the fullest task of the last stage holds."""
     sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
@@ -117,12 +138,73 @@ def test_planning_a_sync_reads_no_bodies(spark, generated_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_digests_are_taken_before_any_shuffle(spark, generated_dir, tmp_path, set_conf):
+def test_no_unchanged_or_unrequested_body_is_shuffled(spark, generated_dir, tmp_path, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    store = Mirror.below(spark, str(tmp_path)).adopt(generated_dir).store
-    store.upsert(frame(spark, "stored_objects", [stored("pr/x")]))
-    above, _, below = plan_of(store.digests()).partition("Exchange")
-    assert "sha2(body" in below and "body" not in above
+    mirroring.mirror_sync(spark, generated_dir, str(tmp_path))
+    store = Mirror.below(spark, str(tmp_path)).store
+    assert shuffled(store.read(), "body") == 0 and "body" not in plan_of(store.digests())
+    urls = read_table(spark, generated_dir, "origin_files").select("url").take(3)
+    answers = RecordedPublisher(spark, generated_dir).answer(frame(spark, "url string", urls))
+    assert shuffled(answers, "body") == 3
+    assert shuffled(audits.silent_content_changes(spark, generated_dir), "body") == 0
+
+
+def test_a_second_sync_reads_no_kept_body(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **awkward.TABLES)
+    first = mirroring.mirror_sync(spark, data_dir, str(tmp_path)).where("action <> 'delete'")
+    digests = first.select("file", "bytes", "sha256").collect()
+    spoilt = [(key, modified, b"?") for key, modified, _ in awkward.STORED_OBJECTS]
+    write_tables(tmp_path / "data", **awkward.TABLES | {"stored_objects": spoilt})
+    second = mirroring.mirror_sync(spark, data_dir, str(tmp_path))
+    assert_rows(second.select("file", "bytes", "sha256"), digests)
+
+
+@pytest.mark.parametrize("word_bits", [3, sieve.WORD_BITS])
+def test_even_a_full_sieve_gives_exact_joins(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(sieve, "WORD_BITS", word_bits)
+    rows, keys = spark.range(900), spark.range(0, 900, 3)
+    assert_rows(sieve.keep_matching(rows, keys), [(n,) for n in range(900) if n % 3 == 0])
+    assert_rows(sieve.drop_matching(rows, keys), [(n,) for n in range(900) if n % 3])
+
+
+def test_a_one_series_batch_reads_only_its_own_state(spark, generated_dir, tmp_path):
+    rows = read_table(spark, generated_dir, "observations")
+    batch = frame(spark, "observations", [observation(awkward.HEADLINE, 2020, "Q01", 1.0)])
+    report, latest = BestYearReport(spark, str(tmp_path)), LatestReleases(spark, str(tmp_path))
+    report.refresh("all", rows)
+    affected = report.totals.add_and_read_affected("one", yearly.as_totals(batch), ["series_id"])
+    assert len({file.split("/")[-2] for file in affected.inputFiles()}) == 1
+    latest.merge("all", rows)
+    figures = latest.table.read().count()
+    latest.merge("one", batch)
+    assert shuffled(latest.table.read(), "value") == 2 and latest.table.read().count() == figures
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [
+        (releases.revision_history, 1, 4),
+        (quality.repeated_key_audit, 1, 3),
+        (quality.audit_sample, 1, 1),
+        (report_steps.join_back_max, 0, 0),
+    ],
+)
+def test_scans_of_the_observations_and_shuffles(spark, generated_dir, job, scans, shuffles):
+    plan = plan_of(job(spark, generated_dir))
+    assert (plan.count("observations.parquet"), plan.count("Exchange hash")) == (scans, shuffles)
+
+
+def test_the_population_goes_to_the_filtered_rows(spark, generated_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = population.first_quarter_population(spark, generated_dir)
+    assert "StringContains(period,Q01)" in plan_of(rows) and "statmirror-" not in plan_of(rows)
+    assert shuffled(rows, "series_id") == 0
+
+
+def test_only_the_newest_pages_are_shuffled(spark, generated_dir, tmp_path):
+    read_table(spark, generated_dir, "listing_pages").repartition(8).write.parquet(f"{tmp_path}/p")
+    newest = listings.newest_pages(spark.read.parquet(f"{tmp_path}/p"))
+    assert shuffled(newest, "html") == newest.count()
 
 
 def test_large_bodies_are_stored_a_few_to_a_row_group(spark, tmp_path):

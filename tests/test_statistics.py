@@ -47,8 +47,7 @@ def test_clipping_matches_exact_arithmetic(spark, data_dir):
     assert_rows(quality.clipped_series_stats(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [0, 5, 1000])
-def test_clipping_is_the_same_inside_a_task_and_across_tasks(spark, max_values_per_task):
+def test_clipping_at_the_edges_of_precision(spark):
     draw = random.Random(3)
     series = {
         "single": [4.2],
@@ -60,7 +59,7 @@ def test_clipping_is_the_same_inside_a_task_and_across_tasks(spark, max_values_p
     }
     rows = [(name, value) for name, values in series.items() for value in values]
     assert_rows(
-        clip_outliers(frame(spark, "series_id string, value double", rows), 3, max_values_per_task),
+        clip_outliers(frame(spark, "series_id string, value double", rows)),
         [(name, *clipped_exactly(list(map(Fraction, values)))) for name, values in series.items()],
     )
 
@@ -187,6 +186,20 @@ def test_series_forecast_continues_trend_and_season_without_looking_ahead(spark)
     )
 
 
+def test_forecasts_use_the_whole_history(spark):
+    counts = {year: 1000 * 2 ** (year - 1990) for year in range(1990, 2011)}
+    counts |= {**dict.fromkeys(range(2011, 2018), 0), 2018: 1000}
+    figures = frame(spark, "year bigint, population bigint", counts.items())
+    forecasts = forecasting.forecast_population(figures.selectExpr("'e' endpoint", "*"), [2018], 1)
+    assert_rows(forecasts.select("estimate"), [(2000.0,)])
+
+    years = [*range(1990, 2016), 2019, 2020, 2021]
+    rows = [("S", y, q, 4.0 * (y < 2016 and q == "Q01")) for y in years for q in QUARTERS]
+    table = frame(spark, "series_id string, year bigint, period string, value double", rows)
+    found = dict(forecasting.forecast_quarters(table, 2022).select("period", "forecast").collect())
+    assert found["Q01"] - found["Q02"] == pytest.approx(4)
+
+
 def test_clusters_explain_most_of_the_spread(spark, larger_dir, tmp_path):
     sums, years = model.yearly_sums(model.observed_values(larger_dir)), range(2013, 2023)
     shapes = {}

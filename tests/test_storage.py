@@ -3,11 +3,15 @@
 import csv
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from statmirror.concurrency import side_by_side
 from statmirror.plans import series
 from statmirror.sources import plain_files, reports, workspace
+from statmirror.sources.files import Files
+from statmirror.sources.mirror import ObjectStore
 from statmirror.sources.stored_tables import KeyedTable, MergeTable
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, stored
@@ -32,11 +36,75 @@ def test_a_report_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         reports.publish(failing(frame(spark, PAIRS, new).checkpoint()), out, "r")
     assert_rows(reports.read_report(spark, out, "r"), old)
+    assert before.items() <= files_below(tmp_path).items()
     reports.publish(frame(spark, PAIRS, new), out, "r")
     assert_rows(reports.read_report(spark, out, "r"), new)
+
+
+def test_publishing_twice_leaves_one_copy_that_plain_readers_open(spark, tmp_path):
+    for value in (1, 2):
+        reports.publish(frame(spark, PAIRS, [("a", value)]), str(tmp_path), "r")
+    assert pq.read_table(tmp_path / "r")["v"].to_pylist() == [2]
+    assert_rows(spark.read.parquet(f"{tmp_path}/r"), [("a", 2, 2)])
+
+
+def test_a_folder_that_this_process_did_not_write_is_never_removed(spark, tmp_path):
+    frame(spark, PAIRS, [("a", 1)]).write.parquet(f"{tmp_path}/r/version=00000001")
+    before = files_below(tmp_path)
+    reports.publish(frame(spark, PAIRS, [("a", 2)]), str(tmp_path), "r")
+    assert_rows(reports.read_report(spark, str(tmp_path), "r"), [("a", 2)])
+    assert not Files(spark, str(tmp_path)).remove_if_own(str(tmp_path))
     assert before.items() <= files_below(tmp_path).items()
 
 
+def test_reclaiming_frees_the_bytes_of_deleted_objects(spark, tmp_path):
+    def bodies_on_disk():
+        tables = map(pq.read_table, tmp_path.glob("v*/part-*"))
+        return [row.get("body") for table in tables for row in table.to_pylist()]
+
+    store = ObjectStore(spark, str(tmp_path))
+    store.upsert(frame(spark, "stored_objects", [stored("a", b"gone"), stored("b", b"kept")]))
+    store.delete(frame(spark, "key string", [("a",)]))
+    assert b"gone" in bodies_on_disk()
+    assert store.reclaim() == [] and bodies_on_disk() == [b"kept"]
+    assert_rows(store.digests().select("file", "bytes"), [("b", 4)])
+
+
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outside = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: workspace.materialize(spark.range(3)))
+    file = inside.inputFiles()[0]
+    assert outside.count() == 3 and not Files(spark, file).exists(file)
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], compact_after=3)
+    table.upsert(spark.range(20_000).selectExpr("string(id) as k", "xxhash64(id) as v"))
+    for number in range(3):
+        table.upsert(frame(spark, PAIRS, [(f"{number}", 0), (f"{number + 1}", 0)]))
+        table.delete(frame(spark, "k string", [(f"{number}",)]))
+    versions = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert "v00000001" in versions and len(versions) <= 3
+    assert table.read().count() == 19_997
+    assert_rows(table.read().where("v = 0"), [("3", 0)])
+
+
+def test_a_commit_does_not_look_at_past_versions(spark, tmp_path, monkeypatch):
+    for number in range(1, 3001):
+        (tmp_path / f"v{number:08d}-load{number}").mkdir()
+    table = MergeTable(spark, str(tmp_path), PAIRS)
+    table.compact()
+    looks, exists = [], Files.exists
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "names")
+        patch.setattr(Files, "exists", lambda *given: looks.append(given) or exists(*given))
+        table.add("new", frame(spark, PAIRS, [("a", 1)]))
+    assert len(looks) < 10
+    MergeTable(spark, str(tmp_path), PAIRS).add("by-another", frame(spark, PAIRS, [("b", 2)]))
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_awkward_text_reads_back_from_every_format(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\", "#x"]
     rows = [(text, i) for i, text in enumerate(texts)]

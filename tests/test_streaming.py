@@ -1,6 +1,7 @@
 """Streams give the batch answer after late input, restarts and repeated batches."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,9 +19,9 @@ from statmirror.streaming.reporting import (
     ReleaseVolumeStream,
 )
 from tests.support import awkward
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.model import MirrorModel
-from tests.support.rows import arrow_table, at, entry, envelope, page, response
+from tests.support.rows import arrow_table, at, entry, envelope, page, response, write_tables
 
 
 class Feed:
@@ -100,6 +101,33 @@ def test_older_pages_never_undo_a_newer_one(spark, awkward_dir, tmp_path, monkey
     assert_rows(job.result(), mirrored_by_stream(awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("backfill", "sql"),
+    [
+        pytest.param(jobs.stream_best_year, series_sql.BEST_YEAR, id="best_year"),
+        pytest.param(jobs.stream_population_stats, jobs_sql.SNAPSHOT_STATISTICS, id="population"),
+        pytest.param(jobs.stream_release_volume, jobs_sql.RELEASE_VOLUME, id="volume"),
+        pytest.param(jobs.stream_listing_changes, jobs_sql.LISTING_CHANGES, id="listing_changes"),
+        pytest.param(jobs.stream_fetch_outages, jobs_sql.FETCH_OUTAGES, id="outages"),
+        pytest.param(jobs.stream_ingest_files, jobs_sql.LATEST_FILE_FIGURES, id="files"),
+        pytest.param(jobs.sync_stream, None, id="mirror"),
+    ],
+)
+def test_a_rerun_after_a_torn_delivery_takes_all_late_rows(
+    spark, awkward_dir, tmp_path, backfill, sql
+):
+    half = write_tables(tmp_path / "half", **{n: rows[1::2] for n, rows in awkward.TABLES.items()})
+    backfill(spark, half, f"{tmp_path}/out", deliveries=1)
+    for landing in tmp_path.glob("out/*/landing/*"):
+        (landing / "v00000002").mkdir()
+        shutil.copy(f"{awkward_dir}/{landing.name}.parquet", landing / "v00000002/part-0.parquet")
+    result = backfill(spark, awkward_dir, f"{tmp_path}/out", deliveries=1)
+    assert_rows(result, run_sql(sql, awkward_dir)[1] if sql else mirrored_by_stream(awkward_dir))
+    if backfill is jobs.stream_ingest_files:
+        job = FileIngestStream(spark, f"{tmp_path}/out/stream_ingest_files")
+        assert job.quarantine.read().count() == 1
+
+
 def test_mirror_backfill(spark, generated_dir):
     assert_rows(jobs.sync_stream(spark, generated_dir), mirrored_by_stream(generated_dir))
 
