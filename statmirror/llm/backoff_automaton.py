@@ -55,7 +55,7 @@ def distinct_ngrams(stream: np.ndarray, word_hashes: np.ndarray, order: int) ->
 
 
 class BackoffAutomaton(NamedTuple):
-    """Arcs sorted by `arc_keys` (state times `alphabet` plus token), and a failure arc per state."""
+    """Arcs sorted by `arc_keys` (state times `alphabet` plus token), and each state's failure."""
 
     order: int
     alphabet: int

@@ -56,7 +56,11 @@ WEAK_RULES = (
         IDENTIFIER,
         _setting("user(?:_?name|_?id)?|uid|login|(?:client|app|key|account)_?s?id"),
     ),
-    Rule(SECRET, SECRET, _setting("pass(?:word|wd|phrase)?|pwd?|pin|secret|token|(?:api)?key|auth")),
+    Rule(
+        SECRET,
+        SECRET,
+        _setting("pass(?:word|wd|phrase)?|pwd?|pin|secret|token|(?:api)?key|auth"),
+    ),
     Rule(
         SECRET,
         SECRET,
@@ -64,7 +68,7 @@ WEAK_RULES = (
         r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])",
     ),
     Rule(ENDPOINT, ENDPOINT, _setting("host(?:name)?|server|endpoint|ur[il]")),
-    Rule(ENDPOINT, ENDPOINT, rf"://(?:[^\s/@]{{1,512}}+@)?{_HOST}"),
+    Rule(ENDPOINT, ENDPOINT, rf"\b[a-z][a-z0-9+]{{1,31}}+://(?:[^\s/@]{{1,512}}+@)?{_HOST}"),
     Rule(SECRET, SECRET, r"://[^\s/@:]{1,255}+:[^\s/@]{1,256}+@"),
 )
 RULES = BASE_RULES + WEAK_RULES

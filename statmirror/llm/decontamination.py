@@ -162,7 +162,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
         .distinct()
         .mapInArrow(partial(_windows, rules.min_literals, every_size, None), _WINDOWS)
         .where(F.col("size") == F.least("tokens", F.lit(rules.window)))
-        .withColumnsRenamed({"text_hash": "item_hash", "start": "item_start", "slots": "item_slots"})
+        .toDF("item_hash", "tokens", "verbatim", "size", "hash", "item_start", "item_slots")
     )
     sizes = [size for (size,) in wanted.select("size").distinct().collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_build_sieve(wanted))
@@ -214,11 +214,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
     Long texts are searched whole. The verdict depends on the text alone, so repeated rows and rows
     without an id each get theirs. Repeated items count once. An empty benchmark leaves all clean.
     """
-    items = benchmark.groupBy(_text_hash().alias("item_hash")).agg(F.min("item_id").alias("item_id"))
+    matches = save_step(_matches(docs, benchmark, rules))
+    items = benchmark.groupBy(_text_hash()).agg(F.min("item_id")).toDF("item_hash", "item_id")
     details = ["item_id", "matched_tokens", "verbatim_tokens", "coverage"]
     best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
     findings = save_step(
-        join_saved(save_step(_matches(docs, benchmark, rules)), save_step(items), "item_hash", "inner")
+        join_saved(matches, save_step(items), "item_hash", "inner")
         .groupBy("text_hash")
         .agg(F.count("*").alias("n_items"), best.alias("best"))
     )

@@ -31,7 +31,7 @@ _SEGMENTS_PER_CALL = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Check a `tokenizers` file, by default the one in `TOKENIZER_DIR`, and send it to executors."""
+    """Check a `tokenizers` file, by default the one in `TOKENIZER_DIR`, and broadcast it."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     if file.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{file} is larger than {MAX_TOKENIZER_BYTES} bytes")

@@ -56,7 +56,8 @@ _GIVEN = list(itertools.chain(*GIVEN_NAMES.values()))
 _NUMBER = rf"(?=[\d+(])(?<![A-Za-z0-9])(?:{'|'.join(NUMBER_PATTERNS.values())})(?![A-Za-z0-9])"
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = (
-    rf"(?!{_TITLE}(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)?(?!\p{{L}})"
+    rf"(?!{_TITLE}(?!\p{{L}}))"
+    r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 )
 _PERSON = (
     r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
@@ -67,7 +68,8 @@ _ENTITIES = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 def _has_personal_data(text: Column) -> Column:
     has_email = text.contains("@") & text.rlike(EMAIL_PATTERN)
-    return text.isNotNull() & (has_email | text.rlike(rf"(?=[\d+(\p{{Lu}}])(?:{_NUMBER}|{_PERSON})"))
+    has_other = text.rlike(rf"(?=[\d+(\p{{Lu}}])(?:{_NUMBER}|{_PERSON})")
+    return text.isNotNull() & (has_email | has_other)
 
 
 def _mention_pattern(text: Column) -> Column:
@@ -86,6 +88,15 @@ def _mention_pattern(text: Column) -> Column:
     )
 
 
+def _mentions(marked: DataFrame) -> DataFrame:
+    """A row per `mention`, with its `pos` in its `row` and the length of the `gap` before it."""
+    pairs = F.arrays_zip(
+        F.col("mentions").alias("mention"), F.transform("gaps", F.length).alias("gap")
+    )
+    numbered = marked.select("row", F.posexplode(F.slice(pairs, 1, F.size("mentions"))))
+    return numbered.select("row", "pos", "col.*")
+
+
 def _kind(mention: Column) -> Column:
     kind = F.when(mention.contains("@"), EMAIL)
     for name, pattern in NUMBER_PATTERNS.items():
@@ -96,10 +107,11 @@ def _kind(mention: Column) -> Column:
 
 
 def _canonical(mentions: DataFrame) -> DataFrame:
-    """Cut each mention into a `prefix` and `suffix` that stay and a `core`, and find its `value`."""
+    """Cut mentions into a `prefix` and `suffix` that stay and a `core`, and find its `value`."""
     kind, mention, core = F.col("kind"), F.col("mention"), F.col("core")
-    prefix = F.when(kind == PHONE, F.regexp_extract(mention, _COUNTRY_CODE, 0)).otherwise("")
-    suffix = F.when(kind == FAMILY_NAME, F.regexp_extract(mention, GENDERED_ENDING, 0)).otherwise("")
+    prefix = F.regexp_extract(F.when(kind == PHONE, mention).otherwise(""), _COUNTRY_CODE, 0)
+    name = F.when(kind == FAMILY_NAME, mention).otherwise("")
+    suffix = F.regexp_extract(name, GENDERED_ENDING, 0)
     core_length = F.length(mention) - F.length("prefix") - F.length("suffix")
     value = F.when(kind.isin(PHONE, CARD, SSN), F.regexp_replace(core, r"\D", ""))
     return (
@@ -156,9 +168,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, entities: str | None = No
             F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
         )
     )
-    pairs = F.arrays_zip("mentions", F.transform("gaps", lambda gap: F.length(gap)).alias("gap"))
-    mentions = marked.select("row", F.posexplode(F.slice(pairs, 1, F.size("mentions"))))
-    mentions = _canonical(mentions.select("row", "pos", F.col("col.mentions").alias("mention"), "col.gap"))
+    mentions = _canonical(_mentions(marked))
     surrogates = assign_surrogates(mentions, key)
     length = F.length("replacement")
     end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("pos"))

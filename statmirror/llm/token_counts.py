@@ -25,7 +25,7 @@ from statmirror.llm.tables import id_and_text
 _CHARS, _TOKENS = 0, 1
 # A cut between segments depends on no character further away, so one beyond this reach survives.
 _CONTEXT_CHARS = 2
-_BLOCK_BYTES = 16 << 20
+_BUILD_BLOCK_BYTES, _EDIT_BLOCK_BYTES = 8 << 20, 2 << 20
 _TREES = "doc_id bigint, text string, tree binary, n_tokens bigint"
 
 
@@ -130,16 +130,17 @@ class _Draft:
 
 def _build(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]):
     encoder = None
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(batches, _BUILD_BLOCK_BYTES):
         encoder = encoder or SegmentEncoder(tokenizer.value)
         trees = map(SegmentTree, _leaves(encoder, block["text"]))
         stored, counts = zip(*((tree.to_bytes(), tree.tokens) for tree in trees))
-        yield block.append_column("tree", pa.array(stored)).append_column("n_tokens", pa.array(counts))
+        with_trees = block.append_column("tree", pa.array(stored))
+        yield with_trees.append_column("n_tokens", pa.array(counts))
 
 
 def _edit(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]):
     encoder = None
-    for block in text_blocks(batches, _BLOCK_BYTES // 8):
+    for block in text_blocks(batches, _EDIT_BLOCK_BYTES):
         encoder = encoder or SegmentEncoder(tokenizer.value)
         drafts = list(map(_Draft, *(block[name].to_pylist() for name in ("text", "tree", "edits"))))
         stale = [draft for draft in drafts if not draft.tree or draft.tree.chars != len(draft.text)]
@@ -187,7 +188,7 @@ def attach_edits(trees: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def apply_edits(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Apply each row's array of `edits` in order, and bring `text`, `tree` and `n_tokens` up to date.
+    """Apply each row's array of `edits` in order, and update `text`, `tree` and `n_tokens`.
 
     An edit puts `replacement` in the place of code points `start` up to `end` of the text as the
     edit before left it. Rows also get `tokens_before`, and `encoded_chars`: how much was encoded.

@@ -30,8 +30,8 @@ def with_clashing_columns(rows):
 
 def prose(seed, words, vocabulary=400):
     """Random words, of which some are far more frequent than others."""
-    names = random.Random(vocabulary)
-    pool = ["".join(names.choices("abcdeéfgilmnorstu", k=names.randint(2, 9))) for _ in range(vocabulary)]
+    draw, letters = random.Random(vocabulary), "abcdeéfgilmnorstu"
+    pool = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(vocabulary)]
     weights = [1 / (rank + 1) for rank in range(vocabulary)]
     return " ".join(random.Random(seed).choices(pool, weights, k=words))
 
@@ -59,7 +59,7 @@ ODD_DOCS = [
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
     (9004, "One"),
-    (9005, "  ÉCOLE École école x\x1fy\x00z \U0001f600 \n\n"),
+    (9005, "  ÉCOLE École\u00a0école\u2003x\x1fy\x00z \U0001f600 \n\n"),
     (9006, "said twice over"),
     (9006, "said twice over"),
     (9007, "one id with two texts"),
@@ -71,7 +71,7 @@ ODD_DOCS = [
 # Fragments at which a tokenizer's splitting is easily got wrong.
 _FRAGMENTS = [
     *" " * 6,
-    *"\n\n\t\r\x0b\x1c\x85  　'.,<|0189éЖ中\U0001f600́\x00",
+    *"\n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'.,<|0189éЖ中\U0001f600\u0301\x00",
     *"a the word 's 'll ll ing <|endoftext|> endoftext|>".split(),
 ]
 

@@ -63,7 +63,7 @@ def test_weak_parts_need_a_complement_in_scope_and_reach(spark):
         f"{ACCESS_ID} {'onlyletter' * 4}": [ACCESS_ID],
         "\U0001f600 Server=db;Uid=ada;Pwd=x1;": ["Server=db", "Uid=ada", "Pwd=x1"],
         "db_user: ada\npassword: madeup1": ["user: ada", "password: madeup1"],
-        "sql://ada:x1@db.example:99/t": ["://ada:x1@db.example:99", "://ada:x1@"],
+        "sql://ada:x1@db.example:99/t": ["sql://ada:x1@db.example:99", "://ada:x1@"],
         "https://docs.example/page": [],
     }
     texts = list(cases)

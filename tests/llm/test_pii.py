@@ -13,11 +13,15 @@ from tests.support.compare import assert_rows
 
 KEY = b"made up for the tests"
 TEXTS = {
-    "emails": "\U0001f600 Ada.9@mail.example.org|ADA.9@MAIL.EXAMPLE.ORG|иван@почта.example|明@a.example",
+    "emails": (
+        "\U0001f600 Ada.9@mail.example.org|ADA.9@MAIL.EXAMPLE.ORG|иван@почта.example|明@a.example"
+    ),
     "phones": "+1 (212) 555-0100|212.555.0100|+12125550100|(212) 555-0101|+44 20 7946 0000",
     "cards": "4000 1234 5678 9010|4000123456789010!!|3700-123456-78901",
     "others": "at 192.0.2.1, then 192.0.2.1. and 078-05-1120",
-    "people": "Maria Quill met Mr. John O'Hare-Vane. Ms. Quill, or QUILL, is Maria; Quills are not.",
+    "people": (
+        "Maria Quill met Mr. John O'Hare-Vane. Ms. Quill, or QUILL, is Maria; Quills are not."
+    ),
     "again": "Dr. Quill wrote to ada.9@mail.example.org.",
     "cyrillic": "Иван Чудаков и Анна Чудакова",
     "greek": "Ελένη Φτιαχτού",

@@ -19,8 +19,8 @@ def test_counts_equal_the_tokenizer(spark, encode):
     trees = build_token_trees(with_clashing_columns(frame(spark, ODD_DOCS)))
     expected = [(doc_id, len(encode(text))) for doc_id, text in ODD_DOCS]
     assert_rows(trees.select("doc_id", "n_tokens"), expected)
-    untouched = edited(spark, with_clashing_columns(trees), [])
-    assert_rows(untouched.select("doc_id", "n_tokens", "encoded_chars"), [(*e, 0) for e in expected])
+    untouched = edited(spark, with_clashing_columns(trees), []).where("encoded_chars = 0")
+    assert_rows(untouched.select("doc_id", "n_tokens"), expected)
 
 
 def test_random_edits_over_two_sessions(spark, encode, tmp_path):
