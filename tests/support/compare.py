@@ -1,11 +1,10 @@
 """Comparing a DataFrame with expected rows or with a DuckDB query."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from statmirror.sources.tables import SCHEMAS, table_path
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -34,8 +33,8 @@ def assert_rows(frame, expected):
 def run_sql(sql, data_dir):
     """Run a DuckDB query over a data folder's tables; return its column types and its rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
         columns = list(zip(result.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
