@@ -16,46 +16,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.llm.backoff_automaton import END, BackoffAutomaton, distinct_ngrams
 from statmirror.llm.batches import Words, hash_strings, offsets_of, run_sums, text_blocks
+from statmirror.llm.count_exchange import QUESTIONS, Exchange, pack, read_totals, unpack
 from statmirror.llm.tables import id_and_text, save_step, shuffle_partitions
 
 _BLOCKS = (
     "doc_ids array<bigint>, trained array<boolean>, tokens bigint, train_tokens bigint, "
     "stream binary, words binary"
 )
-_QUESTIONS = "length int, shard int, block bigint, hashes binary, counts binary"
-_ANSWERS = "length int, shard int, block bigint, counts binary, known_words bigint"
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress non-negative integers one byte position at a time, where they are most alike."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    width = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
-    packer = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(numbers))
-    parts = [
-        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes[:width]
-    ]
-    return b"".join([bytes([width]), *parts, packer.flush()])
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    content = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
-    return numbers.view("<u8").ravel()
-
-
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]):
     """A row per block, with its stream of token codes and the hash of each code's word."""
     for block in text_blocks(batches, block_bytes):
@@ -73,75 +51,36 @@ def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]):
                 "trained": pa.ListArray.from_arrays([0, len(block)], block["trained"]),
                 "tokens": [len(stream) - 1],
                 "train_tokens": [int((words.lengths[trained] + 1).sum())],
-                "stream": [_pack(stream)],
-                "words": [_pack(np.concatenate(hashes))],
+                "stream": [pack(stream)],
+                "words": [pack(np.concatenate(hashes))],
             }
         )
 
 
 def _decode(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ...]:
     """A block's stream, the hashes of its words, and the number of tokens of each text."""
-    stream = _unpack(blocks["stream"][row]).astype(np.int32)
-    return stream, _unpack(blocks["words"][row]), np.diff(np.flatnonzero(stream == END))
+    stream = unpack(blocks["stream"][row]).astype(np.int32)
+    return stream, unpack(blocks["words"][row]), np.diff(np.flatnonzero(stream == END))
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]):
-    """Each block's n-grams and their counts in its training texts, cut into ranges of hashes."""
-    bounds = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+def _ask(order: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]):
+    """Each block's n-grams with their counts in its training texts. Every length is a topic."""
     for batch in batches:
-        for row in range(len(batch)):
+        for row, block in enumerate(batch["block"].to_pylist()):
             stream, word_hashes, lengths = _decode(batch, row)
             trained = batch["trained"][row].values.to_numpy(zero_copy_only=False)
             counted = np.concatenate([[False], np.repeat(trained, lengths)])
             for length, level in enumerate(distinct_ngrams(stream, word_hashes, order), start=1):
                 seen = level.at[counted & (level.at >= 0)]
                 counts = np.bincount(seen, minlength=len(level.hashes))
-                cuts = np.append(np.searchsorted(level.hashes, bounds), len(counts))
-                used = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-                parts = [slice(cuts[shard], cuts[shard + 1]) for shard in used]
-                gaps = (np.diff(level.hashes[part], prepend=np.uint64(0)) for part in parts)
-                yield pa.record_batch(
-                    {
-                        "length": np.full(len(used), length, np.int32),
-                        "shard": used,
-                        "block": pa.repeat(batch["block"][row], len(used)),
-                        "hashes": pa.array(map(_pack, gaps), pa.binary()),
-                        "counts": pa.array((_pack(counts[part]) for part in parts), pa.binary()),
-                    }
-                )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Replace each block's counts with the shard's totals.
-
-    The first row also gets the number of distinct words that the shard saw in training.
-    """
-    hashes = [np.cumsum(_unpack(gaps)) for gaps in questions["hashes"]]
-    ends = np.cumsum([len(part) for part in hashes])
-    codes = pc.dictionary_encode(pa.array(np.concatenate(hashes))).indices.to_numpy()
-    totals = np.zeros(codes.max() + 1, np.uint64)
-    np.add.at(totals, codes, np.concatenate([_unpack(counts) for counts in questions["counts"]]))
-    known_words = np.zeros(len(questions), np.int64)
-    if questions["length"][0].as_py() == 1:
-        known_words[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            **{name: questions[name] for name in ("length", "shard", "block")},
-            "counts": [_pack(totals[part]) for part in np.split(codes, ends[:-1])],
-            "known_words": known_words,
-        }
-    )
+                yield exchange.ask(length, block, level.hashes, counts)
 
 
 def _score(
     block: pa.Table, answers: pa.Table, order: int, strength: float, tokens: int, words: int
 ) -> pa.Table:
     stream, word_hashes, lengths = _decode(block, 0)
-    answers = answers.sort_by("shard")
-    counts = []
-    for length in range(1, order + 1):
-        parts = map(_unpack, answers["counts"].filter(pc.equal(answers["length"], length)))
-        counts.append(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
+    counts = [read_totals(answers.filter(pc.equal(answers["topic"], n + 1))) for n in range(order)]
     root_total = tokens + words + 1
     automaton = BackoffAutomaton.reachable_from(stream, word_hashes, counts, root_total, strength)
     token_counts = counts[0][next(distinct_ngrams(stream, word_hashes, 1)).at[1:]]
@@ -165,6 +104,7 @@ def score_documents(
     strength: float = 1000.0,
     block_bytes: int = 10 << 20,
     shard_tokens: int = 2_000_000,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Score every row of `doc_id` and `text` with a model of the rows where `training` holds.
 
@@ -172,7 +112,8 @@ def score_documents(
     A row gets `trained`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (all
     training tokens), `score` (the text's log10 probability), `base_score` (that under the root's
     add-one unigrams alone) and `perplexity`. `strength` is the number of times that a history must
-    be seen before its own counts weigh as much as the shorter history's estimate.
+    be seen before its own counts weigh as much as the shorter history's estimate. The
+    last three arguments size the work of a task, and change no result.
 
     A null text is empty, and an empty one is just the end token. A text longer than a block makes
     its block longer. A null `training` is false. Repeated rows each count and each get a row, as do
@@ -185,16 +126,13 @@ def score_documents(
     blocks = save_step(blocks.withColumn("block", F.monotonically_increasing_id()))
     size, tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(size / shard_tokens))
-    answers = save_step(
-        blocks.drop("doc_ids")
-        .mapInArrow(partial(_ask, order, shards), _QUESTIONS)
-        .groupBy("length", "shard")
-        .applyInArrow(_answer, _ANSWERS)
-    )
-    words = answers.agg(F.sum("known_words")).first()[0] or 0
+    exchange = Exchange.over(shards, max_fan_out)
+    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, order, exchange), QUESTIONS)
+    answers = save_step(exchange.answer(questions))
+    words = answers.where(F.col("topic") == 1).agg(F.sum("counted_keys")).first()[0] or 0
     scores = (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy("asker"))
         .applyInArrow(
             lambda block, counts: _score(block, counts, order, strength, tokens, words), _SCORES
         )

@@ -50,13 +50,16 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 5000), (2, 1), (3, 700), (5, 1 << 20)])
-def test_scores_equal_the_formula(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, max_fan_out", [(1, 5000, 99), (2, 1, 3), (3, 700, 6), (5, 1 << 20, 99)]
+)
+def test_scores_equal_the_formula(spark, order, block_bytes, max_fan_out):
     rows = [(n, prose(n % 25, n * 7 % 300, 60)) for n in range(40)] + ODD_DOCS
     trained = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in rows]
     model = PlainModel([text for (_, text), used in zip(rows, trained) if used], order, 2.5)
     docs = with_clashing_columns(frame(spark, rows))
-    scores = score_documents(docs, F.col("doc_id") % 3 != 0, order, 2.5, block_bytes, 2000)
+    training = F.col("doc_id") % 3 != 0
+    scores = score_documents(docs, training, order, 2.5, block_bytes, 2000, max_fan_out)
     assert_rows(
         scores.select("doc_id", "trained", *COLUMNS),
         [(doc_id, used, *model.row(text)) for (doc_id, text), used in zip(rows, trained)],
