@@ -35,7 +35,11 @@ _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]{0,251}[A-Za-z0-9])?(?::\d{1,5})?"
 
 def _setting(names: str) -> str:
     """An assignment to one of the names, which may end a longer one such as `db_user`."""
-    return rf"(?<![A-Za-z0-9])(?=[A-Za-z_]++{_ASSIGNED})(?i:{names}){_ASSIGNED}{_VALUE}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Za-z_]{{2,12}}+{_ASSIGNED})(?i:{names}){_ASSIGNED}{_VALUE}"
+
+
+def _weak(role: str, pattern: str, check: str = "") -> Rule:
+    return Rule(role, role, pattern, check)
 
 
 # Reported wherever they stand.
@@ -49,27 +53,21 @@ BASE_RULES = (
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", SECRET, r"[0-9a-f]{24,}"),
 )
-# Reported only beside a complementary part.
+# Reported only beside a complementary part: user names and e-mail addresses; short passwords,
+# 40 random characters and the login of a URL; hosts, URLs and IPv4 addresses.
 WEAK_RULES = (
-    Rule(
-        IDENTIFIER,
-        IDENTIFIER,
-        _setting("user(?:_?name|_?id)?|uid|login|(?:client|app|key|account)_?s?id"),
-    ),
-    Rule(
-        SECRET,
-        SECRET,
-        _setting("pass(?:word|wd|phrase)?|pwd?|pin|secret|token|(?:api)?key|auth"),
-    ),
-    Rule(
-        SECRET,
+    _weak(IDENTIFIER, _setting("user(?:_?name|_?id)?|uid|login|(?:client|app|key|account)_?s?id")),
+    _weak(IDENTIFIER, rf"(?<![\p{{L}}\w.+:/-])[\p{{L}}\w.+-]{{1,64}}+@{_HOST}"),
+    _weak(SECRET, _setting("pass(?:word|wd|phrase)?|pwd?|pin|secret|token|(?:api)?key|auth")),
+    _weak(
         SECRET,
         r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}+(?![A-Za-z0-9+/])",
-        r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])",
+        check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])",
     ),
-    Rule(ENDPOINT, ENDPOINT, _setting("host(?:name)?|server|endpoint|ur[il]")),
-    Rule(ENDPOINT, ENDPOINT, rf"\b[a-z][a-z0-9+]{{1,31}}+://(?:[^\s/@]{{1,512}}+@)?{_HOST}"),
-    Rule(SECRET, SECRET, r"://[^\s/@:]{1,255}+:[^\s/@]{1,256}+@"),
+    _weak(SECRET, r"://[^\s/@:]{1,255}+:[^\s/@]{1,256}+@"),
+    _weak(ENDPOINT, _setting("host(?:name)?|server|endpoint|ur[il]")),
+    _weak(ENDPOINT, rf"\b[a-z][a-z0-9+]{{1,31}}+://(?:[^\s/@]{{1,512}}+@)?{_HOST}"),
+    _weak(ENDPOINT, r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\.?\d)"),
 )
 RULES = BASE_RULES + WEAK_RULES
 
@@ -131,9 +129,9 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     """Keep base matches, and weak ones with a complement at most `reach` characters away.
 
     A secret complements an identifier or an endpoint, and they a secret. `partner` is the start of
-    the nearest complement, or of the earlier one in a tie. A weak candidate within a base match of
-    its role is that match over again, and goes. Parts meet in bins of `reach` characters, so each
-    meets a bounded number of others however many its scope holds.
+    the nearest complement, or of the earlier one in a tie. A weak candidate within a match of an
+    earlier rule for its role is that match over again, and goes. Parts meet in bins of `reach`
+    characters, so each meets a bounded number of others however many its scope holds.
     """
     start, end = F.col("start"), F.col("end")
 
@@ -153,7 +151,7 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
         .groupBy("row", "start", "rule", "end", "kind")
         .agg(
             nearest["start"].alias("partner"),
-            F.bool_or(contains & (other["rule"] < len(BASE_RULES))).alias("covered"),
+            F.bool_or(contains & (other["rule"] < F.col("rule"))).alias("covered"),
         )
         .where(
             (F.col("rule") < len(BASE_RULES)) | (F.col("partner").isNotNull() & ~F.col("covered"))

@@ -35,10 +35,7 @@ from statmirror.operators.joins import join_saved
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"^(?:\+\d{1,3}[ .-]|\+[17]|\+\d\d|1[ .-])"
 
-EMAIL_PATTERN = (
-    r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@"
-    r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
-)
+EMAIL_PATTERN = r"[\p{L}\p{M}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
 NUMBER_PATTERNS = {
     IP_ADDRESS: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     CARD: r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
@@ -57,7 +54,7 @@ _NUMBER = rf"(?=[\d+(])(?<![A-Za-z0-9])(?:{'|'.join(NUMBER_PATTERNS.values())})(
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = (
     rf"(?!{_TITLE}(?!\p{{L}}))"
-    r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
+    r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?(?!\p{L})"
 )
 _PERSON = (
     r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"

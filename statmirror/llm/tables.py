@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The `text` column, with null read as the empty text."""
-    return F.coalesce("text", F.lit(""))
+    """The `text` column, with null read as the empty text and bad bytes as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

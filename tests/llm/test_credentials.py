@@ -64,7 +64,10 @@ def test_weak_parts_need_a_complement_in_scope_and_reach(spark):
         "\U0001f600 Server=db;Uid=ada;Pwd=x1;": ["Server=db", "Uid=ada", "Pwd=x1"],
         "db_user: ada\npassword: madeup1": ["user: ada", "password: madeup1"],
         "sql://ada:x1@db.example:99/t": ["sql://ada:x1@db.example:99", "://ada:x1@"],
-        "https://docs.example/page": [],
+        "https://docs.example/page ada@mail.example 192.0.2.1": [],
+        "ada@mail.example pw: x1 on 192.0.2.1:22": ["ada@mail.example", "pw: x1", "192.0.2.1:22"],
+        "url=https://192.0.2.1 pin=1": ["url=https://192.0.2.1", "pin=1"],
+        "a_" * 200_000: [],
     }
     texts = list(cases)
     for row in credentials.find_secrets(frame(spark, enumerate(texts))).collect():

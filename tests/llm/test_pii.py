@@ -26,6 +26,7 @@ TEXTS = {
     "cyrillic": "Иван Чудаков и Анна Чудакова",
     "greek": "Ελένη Φτιαχτού",
     "clean": "Maria sails. Version 1.2.3.4.5 of 2024-01-02, pi 3.1415926535897932, +5 1, @home",
+    "unbroken": f"Dr. N{'o' * 200_000}@host.example",
     "long": " ".join(f"{prose(n, 20)} user{n % 700}@host.example" for n in range(1500)),
 }
 
@@ -98,6 +99,7 @@ def test_people_keep_gender_script_and_coreference(rows, found):
 def test_clean_and_long_texts(rows, found):
     assert (rows["clean"].text, rows["clean"].entities) == (TEXTS["clean"], [])
     assert len(set(found["long"])) == 700 and found["long"][700:] == found["long"][:800]
+    assert list(map(len, found["unbroken"])) == [64 + len("@host.example")]
 
 
 def test_surrogates_follow_the_key_and_not_the_other_rows(spark, rows):
