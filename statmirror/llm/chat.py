@@ -49,10 +49,9 @@ _FORMATTED = [
     ("attachments", pa.list_(pa.struct(_ATTACHMENT))),
     ("n_tokens", pa.int64()),
 ]
-_TURNS = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), *_FORMATTED])
-_CHUNKS = pa.schema(
-    [("conv_id", pa.int64()), ("chunk", pa.int64()), ("n_turns", pa.int64()), *_FORMATTED]
-)
+_STRETCH = [("conv_id", pa.int64()), ("stretch", pa.int64())]
+_TURNS = pa.schema([*_STRETCH, ("turn", pa.int64()), *_FORMATTED])
+_CHUNKS = pa.schema([*_STRETCH, ("chunk", pa.int64()), ("n_turns", pa.int64()), *_FORMATTED])
 
 Part = dict[str, Any]
 
@@ -130,6 +129,10 @@ class PartFlattener:
         self.visit_text(part)
 
 
+def _stretch_of(row: dict) -> dict:
+    return {"conv_id": row["conv_id"], "stretch": row["stretch"]}
+
+
 def _format_turn(row: dict, expansion: Expansion, trained_role: str) -> tuple[dict, list[str]]:
     """A formatted turn, and the pieces of its text whose tokens are still to be counted."""
     flattener = PartFlattener(expansion)
@@ -148,7 +151,7 @@ def _format_turn(row: dict, expansion: Expansion, trained_role: str) -> tuple[di
             attachment.update(start=at - len(marker), end=at)
     markers = len((TURN_START, BODY_START, TURN_END))
     turn = {
-        "conv_id": row["conv_id"],
+        **_stretch_of(row),
         "turn": row["turn"],
         "text": "".join(pieces),
         "loss_spans": loss_spans,
@@ -181,7 +184,7 @@ def _join_turns(turns: list[dict], chunk: int) -> dict:
             spans += ({**s, "start": s["start"] + at, "end": s["end"] + at} for s in turn[name])
         at += len(turn["text"])
     return {
-        "conv_id": turns[0]["conv_id"],
+        **_stretch_of(turns[0]),
         "chunk": chunk,
         "n_turns": len(turns),
         "text": "".join(turn["text"] for turn in turns),
@@ -196,7 +199,7 @@ def _chunks(chunk_tokens: int, batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         done = []
         for turn in batch.to_pylist():
-            goes_on = bool(held) and held[0]["conv_id"] == turn["conv_id"]
+            goes_on = bool(held) and _stretch_of(held[0]) == _stretch_of(turn)
             if held and (not goes_on or tokens + turn["n_tokens"] > chunk_tokens):
                 done.append(_join_turns(held, chunk))
                 held, tokens, chunk = [], 0, chunk + 1 if goes_on else 0
@@ -221,6 +224,7 @@ def format_conversations(
     tokenizer_path: str | None = None,
     expansion: Expansion = Expansion(),
     trained_role: str = "assistant",
+    stretch_turns: int | None = 1024,
     chunk_tokens: int = 131_072,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and an array of `parts`; by default just `text`.
@@ -228,16 +232,21 @@ def format_conversations(
     A conversation gets its `text`, `n_turns`, `loss_spans` over what `trained_role` says,
     `attachments` with type, uri, span and tokens, and `n_tokens` with attachments expanded and a
     token per marker. Spans count code points. An attachment's own text follows it as a caption.
-    Turns are formatted and counted before the shuffle. A conversation beyond `chunk_tokens` goes
-    on in further rows of whole turns, numbered by `chunk` from 0, so none is ever held whole.
+
+    No conversation is ever held whole. A long one goes on in further rows of whole turns, in the
+    order of `stretch` and `chunk`. Each range of `stretch_turns` turn numbers is a stretch with a
+    task of its own, and is cut into chunks of `chunk_tokens`. With `stretch_turns=None` the chunks
+    of a conversation leave one task in order, for a reader that has to stream through them.
 
     Null roles, texts and parts are empty. Null conv_ids form one conversation, and null turns come
-    last. Tied turns go by role, then text, and repeated rows each stay. A long turn is never cut.
-    No rows give no rows.
+    last in stretch 0. Tied turns go by role, then text, and repeated rows each stay. A long turn is
+    never cut. No rows give no rows.
     """
     parts = F.array(content_part("text", text=F.col("text"))) if parts is None else parts
+    turn = F.col("turn").cast("bigint")
+    stretch = F.call_function("div", turn, F.lit(stretch_turns)) if stretch_turns else F.lit(0)
     rows = turns.select(
-        F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), "role", parts.alias("parts")
+        "conv_id", F.zeroifnull(stretch).alias("stretch"), turn, "role", parts.alias("parts")
     )
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
     formatted = rows.mapInArrow(
@@ -245,7 +254,7 @@ def format_conversations(
     )
     ties = [F.substring_index("text", marker, 1) for marker in (BODY_START, TURN_END)]
     return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), *ties)
+        formatted.repartition("conv_id", "stretch")
+        .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), *ties)
         .mapInArrow(partial(_chunks, chunk_tokens), from_arrow_schema(_CHUNKS))
     )

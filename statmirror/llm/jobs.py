@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.llm import (
+    chat,
     credentials,
     decontamination,
     embedding_dedup,
@@ -15,6 +16,7 @@ from statmirror.llm import (
     packing,
     pii,
     simhash,
+    token_counts,
     toxicity,
 )
 from statmirror.llm.tables import read_table
@@ -63,6 +65,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, with its loss mask and token count."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def token_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens, in a table that can follow later edits."""
+    return token_counts.build_token_trees(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     docs = read_table(spark, data_dir, "documents")
@@ -75,6 +87,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded sequences of token ids that `packed_pieces` lays out."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"))
+    return packing.assemble_sequences(packing.place_pieces(pieces))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list each document's secrets, with a digest of those that need no partner."""
 

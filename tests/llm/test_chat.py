@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from statmirror.llm import chat
 from tests.llm.support import frame, prose, with_clashing_columns
 
@@ -76,11 +78,13 @@ def test_typed_parts_become_ordered_placeholders(spark, encode):
     assert under_loss(row) == "here!"
 
 
-def test_a_long_conversation_goes_on_in_chunks(spark):
+@pytest.mark.parametrize("stretch_turns, stretches", [(None, 1), (50, 4)])
+def test_a_long_conversation_goes_on_in_chunks(spark, stretch_turns, stretches):
     rows = [(5, n, ("user", "assistant")[n % 2], prose(n, 10)) for n in range(200)]
-    formatted = chat.format_conversations(frame(spark, rows, TURNS), chunk_tokens=300)
-    chunks = formatted.collect()
-    assert [row.chunk for row in chunks] == list(range(len(chunks))) and len(chunks) > 10
+    turns = frame(spark, rows, TURNS)
+    formatted = chat.format_conversations(turns, stretch_turns=stretch_turns, chunk_tokens=300)
+    chunks = formatted.orderBy("stretch", "chunk").collect()
+    assert [row.stretch for row in chunks if row.chunk == 0] == list(range(stretches))
     assert max(row.n_tokens for row in chunks) <= 300
     assert chat.parse_turns("".join(row.text for row in chunks)) == [row[2:] for row in rows]
     assert "".join(map(under_loss, chunks)) == "".join(row[3] for row in rows[1::2])
