@@ -8,9 +8,9 @@ Models fitted apart would disagree by chance on every rare expression, and drown
 matter. So they back off to shared counts: unless its counts differ significantly between the
 classes, an n-gram's pooled count is split as that of its backoff is.
 
-Both orders use continuation counts: an n-gram counts once per distinct token before it, shared by
-the classes that have it there. So a passage that is copied a thousand times adds no evidence.
-Tokens are word stems and endings, which lets unseen forms of an insult inherit from seen ones.
+Both orders use continuation counts: an n-gram counts once per distinct token before it, and the
+classes share that count as they share its occurrences. So a passage that is copied a thousand times
+adds no evidence. Tokens are word stems and endings, so unseen forms inherit from seen ones.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ PRIOR_TOKENS = 100
 _BLOCK_BYTES = 4 << 20
 _WORD = re.compile(r"[^\W_]+")
 _CLASSES = ("ordinary", "toxic")
+_OCCURRENCES = "context int, before bigint, token bigint, ordinary bigint, toxic bigint"
 _LIKELIHOODS = "n_tokens bigint, ordinary_loglik double, toxic_loglik double"
 
 
@@ -95,19 +96,30 @@ class KneserNeyPair(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The two language models, and the logistic curve over their margin."""
+    """The two language models, and the logistic curve over their margin.
+
+    Every neutral token speaks a little against toxicity; `length_slope` makes up for that.
+    """
 
     models: KneserNeyPair
     slope: float
+    length_slope: float
     intercept: float
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
+
+
+def _is_distinct(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Whether a G-test shows that a row's counts are not split by `shares`."""
+    expected, tiny = counts.sum(axis=1, keepdims=True) * shares, np.finfo(float).eps
+    return 2 * (counts * np.log((counts + tiny) / (expected + tiny))).sum(axis=1) >= EVIDENCE
+
+
 def _shared_unless_distinct(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Split each row's total by `shares`, unless a G-test shows that its own split differs."""
-    expected = counts.sum(axis=1, keepdims=True) * shares
-    tiny = np.finfo(float).eps
-    statistic = 2 * (counts * np.log((counts + tiny) / (expected + tiny))).sum(axis=1)
-    return np.where((statistic >= EVIDENCE)[:, None], counts, expected)
+    shared = counts.sum(axis=1, keepdims=True) * shares
+    return np.where(_is_distinct(counts, shares)[:, None], counts, shared)
 
 
 def _discounted(counts: np.ndarray) -> np.ndarray:
@@ -122,17 +134,20 @@ def _class_counts(table: pa.Table) -> np.ndarray:
 def _estimate(unigrams: pa.Table, bigrams: pa.Table, totals: np.ndarray) -> KneserNeyPair:
     """Smooth the frequent n-grams' counts. The mass of the rare ones goes to their backoff."""
     tokens = pd.Index(unigrams["token"].to_numpy().view(np.uint64))
-    totals = totals + 1
-    shares = totals / totals.sum()
-    continuations = _shared_unless_distinct(_class_counts(unigrams), shares)
-    pooled = continuations.sum(axis=1, keepdims=True)
-    shared = np.vstack([pooled, [[totals.sum() - pooled.sum()]]]) / totals.sum()
-    own = np.vstack([_discounted(continuations), [[0, 0]]]) / totals
+    counts = _class_counts(unigrams)
+    # The classes' shares of a neutral token leave out the tokens that set them apart.
+    neutral = totals + 1 - counts[_is_distinct(counts, _shares(totals + 1))].sum(axis=0)
+    shares = _shares(neutral)
+    continuations = _shared_unless_distinct(counts, shares)
+    pooled, rare_tokens = counts.sum(axis=1, keepdims=True), totals.sum() - counts.sum() + 1
+    shared = np.vstack([pooled, [[rare_tokens]]]) / (totals.sum() + 1)
+    own = np.vstack([_discounted(continuations), [[0, 0]]])
+    own /= continuations.sum(axis=0) + rare_tokens * shares
     unigram = own + (1 - own.sum(axis=0)) * shared
 
     before, after = (bigrams[name].to_numpy().view(np.uint64) for name in ("before", "token"))
     history, token = tokens.get_indexer(before), tokens.get_indexer(after)
-    counts = _shared_unless_distinct(_class_counts(bigrams), (continuations / pooled)[token])
+    counts = _shared_unless_distinct(_class_counts(bigrams), _shares(continuations)[token])
     rare = np.append(unigrams["rare_followers"].to_numpy(), 0)
     seen = (rare[:, None] + 1) * shares
     freed = seen.copy()
@@ -145,7 +160,7 @@ def _estimate(unigrams: pa.Table, bigrams: pa.Table, totals: np.ndarray) -> Knes
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]):
-    """Each block's distinct bigrams with the token before them, and the classes that have them."""
+    """Each block's distinct bigrams with the token before them, and their count in each class."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         hashes, stream, lengths = _tokens(block["text"])
         before, token = hashes[stream[:-1]], hashes[stream[1:]]
@@ -153,39 +168,34 @@ def _occurrences(batches: Iterator[pa.RecordBatch]):
         codes, distinct = pd.factorize(chain_hashes(chain_hashes(context, before), token))
         place = np.empty(len(distinct), np.int64)
         place[codes] = np.arange(len(codes))
-        classes = np.zeros(len(distinct), np.int8)
-        for label in range(len(_CLASSES)):
-            classes[codes[np.repeat(block["toxic"].to_numpy() == label, lengths)]] |= 1 << label
+        toxic = np.repeat(block["toxic"].to_numpy() == 1, lengths)
         yield pa.record_batch(
             {
                 "context": context[place].astype(np.int32),
                 "before": before[place].view(np.int64),
                 "token": token[place].view(np.int64),
-                "classes": classes,
+                "ordinary": np.bincount(codes[~toxic], minlength=len(distinct)),
+                "toxic": np.bincount(codes[toxic], minlength=len(distinct)),
             }
         )
 
 
 def _fit_models(sample: DataFrame, min_count: int) -> KneserNeyPair:
     class_sums = [F.sum(name).alias(name) for name in _CLASSES]
-    shares = {
-        name: F.getbit("classes", F.lit(label)) / F.bit_count("classes")
-        for label, name in enumerate(_CLASSES)
-    }
+    pooled = F.col("ordinary") + F.col("toxic")
+    shares = [(F.col(name) / pooled).alias(name) for name in _CLASSES]
     bigrams = save_step(
-        sample.mapInArrow(_occurrences, "context int, before bigint, token bigint, classes tinyint")
+        sample.mapInArrow(_occurrences, _OCCURRENCES)
         .groupBy("context", "before", "token")
-        .agg(F.bit_or("classes").alias("classes"))
-        .withColumns(shares)
-        .groupBy("before", "token")
         .agg(*class_sums)
+        .select("before", "token", *shares)
+        .groupBy("before", "token")
+        .agg(*class_sums, F.count("*").alias("count"))
     )
-    pooled = F.col("ordinary") + F.col("toxic")
-    as_token = bigrams.select(
-        "token", pooled.alias("count"), *((F.col(name) / pooled).alias(name) for name in _CLASSES)
-    )
-    as_history = bigrams.where(pooled < min_count).select(
-        F.col("before").alias("token"), pooled.alias("rare_followers")
+    is_frequent = F.col("count") >= min_count
+    as_token = bigrams.select("token", "count", *shares)
+    as_history = bigrams.where(~is_frequent).select(
+        F.col("before").alias("token"), F.col("count").alias("rare_followers")
     )
     unigrams = (
         as_token.unionByName(as_history, allowMissingColumns=True)
@@ -194,11 +204,8 @@ def _fit_models(sample: DataFrame, min_count: int) -> KneserNeyPair:
         .agg(*class_sums, *(F.sum(name).alias(name) for name in ("count", "rare_followers")))
     )
     totals = np.array([total or 0.0 for total in as_token.agg(*class_sums).first()])
-    return _estimate(
-        unigrams.where(F.col("count") >= min_count).toArrow(),
-        bigrams.where(pooled >= min_count).toArrow(),
-        totals,
-    )
+    frequent = (ngrams.where(is_frequent).toArrow() for ngrams in (unigrams, bigrams))
+    return _estimate(*frequent, totals)
 
 
 def _training_sample(
@@ -237,29 +244,32 @@ def _likelihoods(spark: SparkSession, models: KneserNeyPair, text: Column) -> Co
     return likelihoods(text)
 
 
-def _margin(found: Column) -> Column:
-    return (found["toxic_loglik"] - found["ordinary_loglik"]) / (found["n_tokens"] + PRIOR_TOKENS)
+def _curve_inputs(found: Column) -> tuple[Column, Column]:
+    """The margin, and the text's own share of the length by which that is normalised."""
+    length = found["n_tokens"] + PRIOR_TOKENS
+    return (found["toxic_loglik"] - found["ordinary_loglik"]) / length, found["n_tokens"] / length
 
 
-def _fit_curve(margins: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
+def _fit_curve(inputs: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> list[float]:
     """Logistic regression by Newton's method, with each class weighted up to its true size.
 
-    A weak penalty on the slope keeps it finite where the classes separate.
+    A weak penalty on the slopes keeps them finite where the classes separate.
     """
     drawn = np.bincount(labels, minlength=len(_CLASSES))
     if not drawn.all():
-        return 0.0, float("inf") if drawn[1] else float("-inf")
-    centre, spread = margins.mean(), margins.std() or 1.0
-    inputs = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
+        return [0.0, 0.0, float("inf") if drawn[1] else float("-inf")]
+    centre, spread = inputs.mean(axis=0), np.array([inputs[:, 0].std() or 1.0, 1.0])
+    inputs = np.column_stack([(inputs - centre) / spread, np.ones(len(inputs))])
     weights = (sizes / drawn)[labels] * drawn.sum() / sizes.sum()
-    curve, penalty = np.zeros(2), np.diag([0.1, 1e-6])
+    curve, penalty = np.zeros(3), np.diag([0.1, 0.1, 1e-6])
     for _ in range(50):
         chance = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
         gradient = inputs.T @ (weights * (labels - chance)) - penalty @ curve
         hessian = (inputs.T * weights * chance * (1 - chance)) @ inputs + penalty
         step = np.linalg.solve(hessian, gradient)
         curve += step / max(1, np.abs(step).max() / 2)
-    return float(curve[0] / spread), float(curve[1] - curve[0] * centre / spread)
+    slopes = curve[:-1] / spread
+    return [*slopes.tolist(), float(curve[-1] - slopes @ centre)]
 
 
 def fit_toxicity(
@@ -280,16 +290,17 @@ def fit_toxicity(
     sample, sizes = _training_sample(docs, labels, max_texts, max_bytes)
     models = _fit_models(sample, min_count)
     found = _likelihoods(docs.sparkSession, models, F.col("text"))
-    margins = sample.select("toxic", found.alias("found"))
-    margins = margins.select("toxic", _margin(F.col("found")).alias("margin")).toArrow()
-    curve = _fit_curve(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), sizes)
+    scored = sample.select("toxic", found.alias("found"))
+    toxic, *inputs = scored.select("toxic", *_curve_inputs(F.col("found"))).toArrow().columns
+    curve = _fit_curve(np.column_stack(inputs), toxic.to_numpy(), sizes)
     return ToxicityModel(models, *curve)
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, kept: Column) -> DataFrame:
     found = _likelihoods(docs.sparkSession, model.models, text_or_empty())
     rows = docs.select(kept, computed_once(found.alias("found")))
-    logit = model.slope * _margin(F.col("found")) + model.intercept
+    margin, own_length = _curve_inputs(F.col("found"))
+    logit = model.slope * margin + model.length_slope * own_length + model.intercept
     return rows.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 

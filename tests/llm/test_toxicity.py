@@ -57,7 +57,7 @@ def test_odd_rows_are_scored_and_kept(spark, model):
 
 
 def test_a_tie_with_the_threshold_is_toxic(spark, model):
-    undecided = model._replace(slope=0.0, intercept=0.0)
+    undecided = model._replace(slope=0.0, length_slope=0.0, intercept=0.0)
     scores = toxicity.score_toxicity(frame(spark, [(1, "any")]), undecided, threshold=0.5)
     assert_rows(scores.select("score", "predicted"), [(0.5, 1)])
 
