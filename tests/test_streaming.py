@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from statmirror.plans import series_sql
+from statmirror.sources.loads import ARRIVAL
 from statmirror.sources.publisher import RecordedPublisher
 from statmirror.sources.tables import SCHEMAS
 from statmirror.streaming import jobs, jobs_sql
@@ -116,7 +117,8 @@ def test_older_pages_never_undo_a_newer_one(spark, awkward_dir, tmp_path, monkey
 def test_a_rerun_after_a_torn_delivery_takes_all_late_rows(
     spark, awkward_dir, tmp_path, backfill, sql
 ):
-    half = write_tables(tmp_path / "half", **{n: rows[1::2] for n, rows in awkward.TABLES.items()})
+    arrived = {name: awkward.TABLES[name][1::2] for name in ARRIVAL}
+    half = write_tables(tmp_path / "half", **awkward.TABLES | arrived)
     backfill(spark, half, f"{tmp_path}/out", deliveries=1)
     for landing in tmp_path.glob("out/*/landing/*"):
         (landing / "v00000002").mkdir()
