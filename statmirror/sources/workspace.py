@@ -71,12 +71,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    # Only the block that turned it on turns it off, also if blocks overlap in several threads.
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
