@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmirror.concurrency import side_by_side
 from statmirror.functions.objects import parent_dir
 from statmirror.functions.text import decode_lenient
 from statmirror.operators.listings import DETAIL_COLUMNS
@@ -132,8 +133,10 @@ def store_snapshots(store: ObjectStore, responses: DataFrame) -> DataFrame:
         F.col("last.status").alias("last_status"),
         F.col("last.response_id").eqNullSafe(F.col("kept.response_id")).alias("fresh"),
     )
-    receipts = store.commit(changes)
-    store.endpoints.upsert(receipts)
+    called = responses.select("endpoint").distinct()
+    receipts, _ = side_by_side(
+        store.spark, lambda: store.commit(changes), lambda: store.endpoints.upsert(called)
+    )
     return receipts.select(
         "endpoint", "key", "response_id", "bytes", "sha256", "last_status", "fresh"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmirror.concurrency import side_by_side
 from statmirror.defaults import BASE_URL
 from statmirror.functions.objects import byte_count, file_url, sha256
 from statmirror.operators import sync
@@ -50,7 +51,9 @@ def mirror_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output_dir = run_folder(spark, output_dir)
     mirror = Mirror.below(spark, output_dir).adopt(data_dir)
     publisher = RecordedPublisher(spark, data_dir)
-    receipts = sync.sync(mirror, pages_to_sync(publisher.pages()), publisher)
+    # A newly adopted store takes its digests while the pages are parsed.
+    pages, _ = side_by_side(spark, lambda: pages_to_sync(publisher.pages()), mirror.store.digests)
+    receipts = sync.sync(mirror, pages, publisher)
     outcomes = receipts.select("file", "action", "status", "ok")
     return publish(outcomes.join(mirror.store.digests(), "file", "left"), output_dir, "receipts")
 

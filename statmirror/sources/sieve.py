@@ -1,8 +1,8 @@
 """Picking wide rows by key where they are read, so that only those concerned are ever shuffled.
 
-The keys go into a Bloom filter, held as a table of 64-bit words. It has at most 2 ** 22 rows,
-however many keys there are, so it can always be broadcast. Up to some 20 million keys it lets under
-1% of other rows through; with more it saves less, and results stay exact.
+Keys within Spark's broadcast threshold are simply joined. More keys go into a Bloom filter, held as
+a table of 64-bit words. It has at most 2 ** 22 rows, so it can always be broadcast. Up to some 20
+million keys it lets under 1% of other rows through. With more it saves less; results stay exact.
 """
 
 from __future__ import annotations
@@ -14,7 +14,16 @@ WORD_BITS = 22
 _BITS_PER_KEY = 4
 
 
+def _is_broadcast(keys: DataFrame) -> bool:
+    """Whether the planner sizes the keys as small enough to send them to the rows."""
+    size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _join_sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if _is_broadcast(keys):
+        equal = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+        return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), equal, how)
     hashed = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(hashed, 64 - WORD_BITS)
     one, mask = F.lit(1).cast("bigint"), F.lit(0)
@@ -43,6 +52,8 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join that shuffles only the few rows that the filter mistakes for matches."""
+    if _is_broadcast(keys):
+        return rows.join(keys, keys.columns, "left_anti")
     clear = sift_out(rows, keys)
     mistaken = sift(rows.select(*keys.columns), keys).join(keys, keys.columns, "left_anti")
     return clear if mistaken.isEmpty() else clear.unionByName(keep_matching(rows, mistaken))

@@ -160,7 +160,8 @@ def test_a_second_sync_reads_no_kept_body(spark, tmp_path):
 
 
 @pytest.mark.parametrize("word_bits", [3, sieve.WORD_BITS])
-def test_even_a_full_sieve_gives_exact_joins(spark, monkeypatch, word_bits):
+def test_even_a_full_sieve_gives_exact_joins(spark, monkeypatch, set_conf, word_bits):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(sieve, "WORD_BITS", word_bits)
     rows, keys = spark.range(900), spark.range(0, 900, 3)
     assert_rows(sieve.keep_matching(rows, keys), [(n,) for n in range(900) if n % 3 == 0])
