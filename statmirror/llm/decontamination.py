@@ -4,6 +4,9 @@ Texts are read twice: word for word, and as a template of typed placeholders. Wi
 readings are hashed and joined with those of the benchmark. The windows that a text shares with an
 item at one alignment form a passage. A passage counts if its slots are consistent: the same name
 or unit is replaced alike throughout, and different ones stay different. Numbers may change freely.
+
+The windows of a text that the benchmark may have are its excerpt. Each distinct excerpt is joined
+once, so a phrase that many texts and many items share does not pair them all with each other.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS_PER_WINDOW = 512
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_SHIFTS = (0, 32)
+_DETAILS = ("item_id", "matched_tokens", "verbatim_tokens", "coverage")
 _WINDOWS = (
     "text_hash bigint, tokens int, verbatim boolean, size int, hash bigint, start int, "
     "slots array<struct<place: int, value: bigint>>"
@@ -154,24 +158,39 @@ def _is_consistent(slots: Column, min_consistency: float) -> Column:
     return F.size(agreeing) >= min_consistency * F.size(slots)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """A row per distinct text and distinct item that it is contaminated with."""
+def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
     every_size = range(min(rules.min_literals, rules.window), rules.window + 1)
-    wanted = save_step(
+    return save_step(
         _hashed_texts(benchmark)
         .distinct()
         .mapInArrow(partial(_windows, rules.min_literals, every_size, None), _WINDOWS)
         .where(F.col("size") == F.least("tokens", F.lit(rules.window)))
         .toDF("item_hash", "tokens", "verbatim", "size", "hash", "item_start", "item_slots")
     )
+
+
+def _excerpts(docs: DataFrame, wanted: DataFrame, rules: Rules) -> DataFrame:
+    """Each distinct text's `windows` that may be wanted, counted from the first, and their hash."""
     sizes = [size for (size,) in wanted.select("size").distinct().collect()]
     sieve = docs.sparkSession.sparkContext.broadcast(_build_sieve(wanted))
-    seen = _hashed_texts(docs).mapInArrow(
-        partial(_windows, rules.min_literals, sizes, sieve), _WINDOWS
+    window, first = F.struct("start", "verbatim", "size", "hash", "slots"), F.col("found")[0]
+    moved = F.transform("found", lambda one: one.withField("start", one["start"] - first["start"]))
+    return save_step(
+        _hashed_texts(docs)
+        .mapInArrow(partial(_windows, rules.min_literals, sizes, sieve), _WINDOWS)
+        .groupBy("text_hash")
+        .agg(F.sort_array(F.collect_set(window)).alias("found"))
+        .select("text_hash", moved.alias("windows"))
+        .withColumn("excerpt", F.xxhash64("windows"))
     )
+
+
+def _matches(excerpts: DataFrame, wanted: DataFrame, rules: Rules) -> DataFrame:
+    """A row per distinct `excerpt` and distinct item that it is contaminated with."""
+    seen = excerpts.select("excerpt", "windows").distinct().select("excerpt", F.inline("windows"))
     start = F.col("item_start")
-    hits = join_saved(seen.drop("tokens"), wanted, ["verbatim", "size", "hash"], "inner").select(
-        "text_hash",
+    hits = join_saved(seen, wanted, ["verbatim", "size", "hash"], "inner").select(
+        "excerpt",
         "item_hash",
         "tokens",
         "verbatim",
@@ -186,14 +205,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
         ).alias("slots"),
     )
     passages = (
-        hits.groupBy("text_hash", "item_hash", "tokens", "verbatim", "shift")
+        hits.groupBy("excerpt", "item_hash", "tokens", "verbatim", "shift")
         .agg(_union_of("places").alias("places"), F.sort_array(_union_of("slots")).alias("slots"))
         .where(_is_consistent(F.col("slots"), rules.min_consistency))
         .withColumn("copied", F.when(F.col("verbatim"), F.col("places")))
     )
     matched = F.col("matched_tokens")
     return (
-        passages.groupBy("text_hash", "item_hash", "tokens")
+        passages.groupBy("excerpt", "item_hash", "tokens")
         .agg(
             F.size(_union_of("places")).alias("matched_tokens"),
             F.size(_union_of("copied")).alias("verbatim_tokens"),
@@ -203,6 +222,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _findings(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
+    """For each contaminated `text_hash`, its `n_items` and the details of its `best` match."""
+    wanted = _item_windows(benchmark, rules)
+    excerpts = _excerpts(docs, wanted, rules)
+    items = benchmark.groupBy(_text_hash()).agg(F.min("item_id")).toDF("item_hash", "item_id")
+    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *_DETAILS))
+    verdicts = save_step(
+        _matches(excerpts, wanted, rules)
+        .join(items, "item_hash")
+        .groupBy("excerpt")
+        .agg(F.count("*").alias("n_items"), best.alias("best"))
+    )
+    return save_step(join_saved(excerpts.drop("windows"), verdicts, "excerpt", "inner"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Say for each row of `doc_id` and `text` whether it is `contaminated` with `benchmark` items.
 
@@ -214,25 +248,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
     Long texts are searched whole. The verdict depends on the text alone, so repeated rows and rows
     without an id each get theirs. Repeated items count once. An empty benchmark leaves all clean.
     """
-    matches = save_step(_matches(docs, benchmark, rules))
-    items = benchmark.groupBy(_text_hash()).agg(F.min("item_id")).toDF("item_hash", "item_id")
-    details = ["item_id", "matched_tokens", "verbatim_tokens", "coverage"]
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-    findings = save_step(
-        join_saved(matches, save_step(items), "item_hash", "inner")
-        .groupBy("text_hash")
-        .agg(F.count("*").alias("n_items"), best.alias("best"))
-    )
+    findings = _findings(docs, benchmark, rules)
     return join_saved(docs.select("doc_id", _text_hash()), findings, "text_hash", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        *(f"best.{name}" for name in details),
+        *(f"best.{name}" for name in _DETAILS),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Keep the rows that `find_contamination` finds clean, with all their columns."""
-    tainted = save_step(_matches(docs, benchmark, rules).select("text_hash").distinct())
+    tainted = _findings(docs, benchmark, rules).select("text_hash")
     rows = docs.select(_text_hash(), F.struct("*").alias("doc"))
     return rows.join(tainted, "text_hash", "left_anti").select("doc.*")

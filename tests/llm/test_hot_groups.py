@@ -34,6 +34,18 @@ def test_copies_are_found_contaminated_by_several_tasks(spark, docs):
     assert verdicts.where("contaminated").count() == 4000 and largest_share(verdicts) < 0.25
 
 
+def test_a_phrase_in_all_texts_and_items_does_not_pair_them_all(spark):
+    def numbered(pattern, name):
+        word = F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjkpq")
+        return spark.range(5000).select("id", F.format_string(pattern, word)).toDF(name, "text")
+
+    phrase = "which of the following is the best answer"
+    benchmark = numbered(f"{phrase} {'item%1$s ' * 9}", "item_id")
+    docs = numbered(f"text%s {phrase} here", "doc_id").union(benchmark.limit(1))
+    verdicts = decontamination.find_contamination(docs, benchmark).where("contaminated")
+    assert [row.n_items for row in verdicts.collect()] == [1]
+
+
 def test_a_common_address_is_replaced_by_several_tasks(docs):
     replaced = pii.replace_personal_data(docs, b"made up")
     assert len({row.text for row in replaced.collect()}) == 4001
