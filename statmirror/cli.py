@@ -1,4 +1,4 @@
-"""The command line: `python -m statmirror {run,report,export,import,job,jobs}`."""
+"""The command line: `python -m statmirror {run,report,export,import,compact,job,jobs}`."""
 
 from __future__ import annotations
 
@@ -96,6 +96,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFram
     return {"imported": imported.groupBy().count()}
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    for path in ObjectStore.existing(spark, args.store).reclaim():
+        print(path)
+    return {}
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     job = jobs()[args.name]
     if "output_dir" in inspect.signature(job).parameters:
@@ -135,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
         transfer.add_argument("folder")
         transfer.set_defaults(action=action)
 
+    compact = commands.add_parser(
+        "compact", help="rewrite a store without its deleted objects; list the folders left unused"
+    )
+    compact.add_argument("--store", required=True, help="root of the object store")
+    compact.set_defaults(action=_compact)
+
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from statmirror import cli
 from statmirror.concurrency import side_by_side
 from statmirror.plans import series
 from statmirror.sources import plain_files, reports, workspace
@@ -70,6 +71,15 @@ def test_reclaiming_frees_the_bytes_of_deleted_objects(spark, tmp_path):
     assert_rows(store.digests().select("file", "bytes"), [("b", 4)])
 
 
+def test_compacting_lists_what_it_may_not_remove(spark, awkward_dir, tmp_path, capsys):
+    store = ObjectStore(spark, str(tmp_path))
+    store.adopt(f"{awkward_dir}/stored_objects.parquet")
+    adopted = store.read()
+    cli.main(["compact", "--store", str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path}/v00000001-_adopted\n"
+    assert_rows(store.read(), adopted.collect())
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = workspace.materialize(spark.range(3))
     with workspace.scratch_scope(spark):
