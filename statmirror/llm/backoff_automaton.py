@@ -14,7 +14,7 @@ which lets a task build just the part of the automaton that its texts can reach.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,22 +36,23 @@ class NGrams(NamedTuple):
     at: np.ndarray
 
 
-def distinct_ngrams(stream: np.ndarray, word_hashes: np.ndarray, order: int) -> Iterator[NGrams]:
-    """The n-grams of each length from 1 to `order`.
+def distinct_ngrams(stream: np.ndarray, word_hashes: np.ndarray, length: int) -> NGrams:
+    """The n-grams of that length.
 
     The stream opens with `END`, and each text closes with it. That `END` is also the history with
     which the next text starts, and no n-gram reaches back beyond it.
     """
-    hashes, rank = np.unique(word_hashes, return_inverse=True)
-    level = NGrams(hashes, rank.astype(np.int32)[stream])
-    yield level
-    for length in range(2, order + 1):
-        before = np.flatnonzero((level.at[:-1] >= 0) & ((stream[:-1] != END) | (length == 2)))
-        found = chain_hashes(level.hashes[level.at[before]], word_hashes[stream[before + 1]])
-        hashes, rank = np.unique(found, return_inverse=True)
-        level = NGrams(hashes, np.full(len(stream), -1, np.int32))
-        level.at[before + 1] = rank
-        yield level
+    if length == 1:
+        hashes, rank = np.unique(word_hashes, return_inverse=True)
+        return NGrams(hashes, rank.astype(np.int32)[stream])
+    words = word_hashes[stream]
+    found, within_text = chain_hashes(words[:-1], words[1:]), np.ones(len(stream) - 1, bool)
+    for last in range(2, length):
+        found = chain_hashes(found[:-1], words[last:])
+        within_text = within_text[:-1] & (stream[last - 1 : -1] != END)
+    at = np.full(len(stream), -1, np.int32)
+    hashes, at[length - 1 :][within_text] = np.unique(found[within_text], return_inverse=True)
+    return NGrams(hashes, at)
 
 
 class BackoffAutomaton(NamedTuple):
@@ -77,9 +78,9 @@ class BackoffAutomaton(NamedTuple):
         """The states and arcs that a stream can reach, given the corpus counts of its n-grams."""
         order, alphabet = len(counts), len(word_hashes)
         arcs, failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
-        next_state = 1
-        for length, level in enumerate(distinct_ngrams(stream, word_hashes, order), start=1):
-            count = counts[length - 1]
+        next_state, shorter_at = 1, None
+        for length, count in enumerate(counts, start=1):
+            level = distinct_ngrams(stream, word_hashes, length)
             place = np.empty(len(count), np.int32)
             place[level.at[level.at >= 0]] = np.flatnonzero(level.at >= 0)
             token = stream[place]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,17 +63,17 @@ def _decode(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, ..
     return stream, unpack(blocks["words"][row]), np.diff(np.flatnonzero(stream == END))
 
 
-def _ask(order: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]):
-    """Each block's n-grams with their counts in its training texts. Every length is a topic."""
+def _ask(length: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]):
+    """Each block's n-grams of one length, the topic, with their counts in its training texts."""
     for batch in batches:
         for row, block in enumerate(batch["block"].to_pylist()):
             stream, word_hashes, lengths = _decode(batch, row)
             trained = batch["trained"][row].values.to_numpy(zero_copy_only=False)
             counted = np.concatenate([[False], np.repeat(trained, lengths)])
-            for length, level in enumerate(distinct_ngrams(stream, word_hashes, order), start=1):
-                seen = level.at[counted & (level.at >= 0)]
-                counts = np.bincount(seen, minlength=len(level.hashes))
-                yield exchange.ask(length, block, level.hashes, counts)
+            ngrams = distinct_ngrams(stream, word_hashes, length)
+            seen = ngrams.at[counted & (ngrams.at >= 0)]
+            counts = np.bincount(seen, minlength=len(ngrams.hashes))
+            yield exchange.ask(length, block, ngrams.hashes, counts)
 
 
 def _score(
@@ -83,7 +83,7 @@ def _score(
     counts = [read_totals(answers.filter(pc.equal(answers["topic"], n + 1))) for n in range(order)]
     root_total = tokens + words + 1
     automaton = BackoffAutomaton.reachable_from(stream, word_hashes, counts, root_total, strength)
-    token_counts = counts[0][next(distinct_ngrams(stream, word_hashes, 1)).at[1:]]
+    token_counts = counts[0][distinct_ngrams(stream, word_hashes, 1).at[1:]]
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
@@ -127,12 +127,13 @@ def score_documents(
     size, tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(size / shard_tokens))
     exchange = Exchange.over(shards, max_fan_out)
-    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, order, exchange), QUESTIONS)
-    answers = save_step(exchange.answer(questions))
-    words = answers.where(F.col("topic") == 1).agg(F.sum("counted_keys")).first()[0] or 0
+    # One length at a time, so that only the largest shuffle and not their sum needs disk.
+    asks = (partial(_ask, length, exchange) for length in range(1, order + 1))
+    answers = [save_step(exchange.answer(blocks.mapInArrow(ask, QUESTIONS))) for ask in asks]
+    words = answers[0].agg(F.sum("counted_keys")).first()[0] or 0
     scores = (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("asker"))
+        .cogroup(reduce(DataFrame.union, answers).groupBy("asker"))
         .applyInArrow(
             lambda block, counts: _score(block, counts, order, strength, tokens, words), _SCORES
         )
