@@ -14,7 +14,7 @@ which lets a task build just the part of the automaton that its texts can reach.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,16 @@ class NGrams(NamedTuple):
     at: np.ndarray
 
 
+def _ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and each hash's rank, in half the memory of `np.unique`."""
+    order = np.argsort(hashes).astype(np.int32)
+    ordered, is_new = hashes[order], np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    rank = np.empty(len(hashes), np.int32)
+    rank[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], rank
+
+
 def distinct_ngrams(stream: np.ndarray, word_hashes: np.ndarray, length: int) -> NGrams:
     """The n-grams of that length.
 
@@ -43,18 +53,51 @@ def distinct_ngrams(stream: np.ndarray, word_hashes: np.ndarray, length: int) ->
     which the next text starts, and no n-gram reaches back beyond it.
     """
     if length == 1:
-        hashes, rank = np.unique(word_hashes, return_inverse=True)
-        return NGrams(hashes, rank.astype(np.int32)[stream])
-    words = word_hashes[stream]
-    found, within_text = chain_hashes(words[:-1], words[1:]), np.ones(len(stream) - 1, bool)
+        hashes, rank = _ranked(word_hashes)
+        return NGrams(hashes, rank[stream])
+    found = chain_hashes(word_hashes[stream[:-1]], word_hashes[stream[1:]])
+    within_text = np.ones(len(found), bool)
     for last in range(2, length):
-        found = chain_hashes(found[:-1], words[last:])
+        found = chain_hashes(found[:-1], word_hashes[stream[last:]])
         within_text = within_text[:-1] & (stream[last - 1 : -1] != END)
-    at = np.full(len(stream), -1, np.int32)
-    hashes, at[length - 1 :][within_text] = np.unique(found[within_text], return_inverse=True)
+    found, at = found[within_text], np.full(len(stream), -1, np.int32)
+    hashes, at[length - 1 :][within_text] = _ranked(found)
     return NGrams(hashes, at)
 
 
+def _layers(
+    stream: np.ndarray,
+    word_hashes: np.ndarray,
+    counts: Sequence[np.ndarray],
+    root_total: int,
+    strength: float,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length of n-gram, its arcs and the failure arcs of the states that they open."""
+    next_state, shorter_at = 1, None
+    for length, count in enumerate(counts, start=1):
+        at = distinct_ngrams(stream, word_hashes, length).at
+        place = np.empty(len(count), np.int32)
+        place[at[at >= 0]] = np.flatnonzero(at >= 0)
+        token = stream[place]
+        if length == 1:
+            source = fallback = np.full(len(count), _ROOT, np.int32)
+            chance, has_arc = (count + 1) / root_total, np.ones(len(count), bool)
+        else:
+            history, suffix = shorter_at[place - 1], shorter_at[place]
+            source, fallback, has_arc = target[history], target[suffix], count > 0
+            chance = (count + strength * chance[suffix]) / (counts[length - 2][history] + strength)
+        is_state = (count > 0) & (length < len(counts)) & ((token != END) | (length == 1))
+        target = fallback.copy()
+        target[is_state] = next_state + np.arange(is_state.sum())
+        next_state, shorter_at = next_state + is_state.sum(), at
+        keys = source[has_arc].astype(np.int64) * len(word_hashes) + token[has_arc]
+        # Longer histories have higher numbers, so sorting each length sorts them all.
+        arcs = np.flatnonzero(has_arc).astype(np.int32)[np.argsort(keys)]
+        keys.sort()
+        failure_weights = np.log10(strength / (count[is_state] + strength))
+        yield keys, target[arcs], np.log10(chance[arcs]), fallback[is_state], failure_weights
+
+
 class BackoffAutomaton(NamedTuple):
     """Arcs sorted by `arc_keys` (state times `alphabet` plus token), and each state's failure."""
 
@@ -76,36 +119,11 @@ class BackoffAutomaton(NamedTuple):
         strength: float,
     ) -> BackoffAutomaton:
         """The states and arcs that a stream can reach, given the corpus counts of its n-grams."""
-        order, alphabet = len(counts), len(word_hashes)
-        arcs, failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
-        next_state, shorter_at = 1, None
-        for length, count in enumerate(counts, start=1):
-            level = distinct_ngrams(stream, word_hashes, length)
-            place = np.empty(len(count), np.int32)
-            place[level.at[level.at >= 0]] = np.flatnonzero(level.at >= 0)
-            token = stream[place]
-            if length == 1:
-                source = fallback = np.full(len(count), _ROOT, np.int32)
-                chance, has_arc = (count + 1) / root_total, np.ones(len(count), bool)
-            else:
-                history, suffix = shorter_at[place - 1], shorter_at[place]
-                source, fallback = target[history], target[suffix]
-                total = counts[length - 2][history] + strength
-                chance, has_arc = (count + strength * chance[suffix]) / total, count > 0
-            is_state = (count > 0) & (length < order) & ((token != END) | (length == 1))
-            target = fallback.copy()
-            target[is_state] = next_state + np.arange(is_state.sum())
-            next_state += is_state.sum()
-            failure_chance = strength / (count[is_state] + strength)
-            failures.append((fallback[is_state], np.log10(failure_chance)))
-            keys = source[has_arc].astype(np.int64) * alphabet + token[has_arc]
-            # Longer histories have higher numbers, so sorting each length sorts them all.
-            by_key = np.argsort(keys)
-            arcs.append((keys[by_key], target[has_arc][by_key], np.log10(chance[has_arc][by_key])))
-            shorter_at = level.at
-        return cls(
-            order, alphabet, *map(np.concatenate, zip(*arcs)), *map(np.concatenate, zip(*failures))
-        )
+        layers = _layers(stream, word_hashes, counts, root_total, strength)
+        *arcs, fallbacks, costs = map(np.concatenate, zip(*layers))
+        # The root has an arc for every token, so its own failure arc is never taken.
+        failures = np.insert(fallbacks, _ROOT, _ROOT), np.insert(costs, _ROOT, 0.0)
+        return cls(len(counts), len(word_hashes), *arcs, *failures)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read a token in each state, failing until it has an arc. Gives states and weights."""
