@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmirror.sources.workspace import materialize
+
 WORD_BITS = 22
 _BITS_PER_KEY = 4
 
@@ -20,10 +22,14 @@ def _is_broadcast(keys: DataFrame) -> bool:
     return size <= keys.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _join_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    equal = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), equal, how)
+
+
 def _join_sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if _is_broadcast(keys):
-        equal = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-        return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), equal, how)
+        return _join_equal(rows, keys, how)
     hashed = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(hashed, 64 - WORD_BITS)
     one, mask = F.lit(1).cast("bigint"), F.lit(0)
@@ -51,9 +57,15 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti join that shuffles only the few rows that the filter mistakes for matches."""
+    """An anti join that shuffles only the few rows that the filter mistakes for matches.
+
+    As in any anti join, a row with a null key stays.
+    """
     if _is_broadcast(keys):
         return rows.join(keys, keys.columns, "left_anti")
     clear = sift_out(rows, keys)
-    mistaken = sift(rows.select(*keys.columns), keys).join(keys, keys.columns, "left_anti")
-    return clear if mistaken.isEmpty() else clear.unionByName(keep_matching(rows, mistaken))
+    suspects = sift(rows.select(*keys.columns), keys).distinct()
+    mistaken = materialize(suspects.join(keys, keys.columns, "left_anti"))
+    if mistaken.isEmpty():
+        return clear
+    return clear.unionByName(_join_equal(sift(rows, mistaken), mistaken, "left_semi"))

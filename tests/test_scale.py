@@ -168,6 +168,13 @@ def test_even_a_full_sieve_gives_exact_joins(spark, monkeypatch, set_conf, word_
     assert_rows(sieve.drop_matching(rows, keys), [(n,) for n in range(900) if n % 3])
 
 
+def test_a_full_sieve_drops_no_row_with_a_null_key(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sieve, "WORD_BITS", 1)
+    rows = frame(spark, "id bigint, name string", [(None, "a"), (None, "b"), (3, "c"), (-1, "d")])
+    assert_rows(sieve.drop_matching(rows, spark.range(900)), [(None, "a"), (None, "b"), (-1, "d")])
+
+
 def test_a_one_series_batch_reads_only_its_own_state(spark, generated_dir, tmp_path):
     rows = read_table(spark, generated_dir, "observations")
     batch = frame(spark, "observations", [observation(awkward.HEADLINE, 2020, "Q01", 1.0)])
