@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.llm.batches import Words, offsets_of, text_blocks
-from statmirror.llm.tables import save_step, text_or_empty
+from statmirror.llm.tables import drop_documents, save_step, text_or_empty
 from statmirror.llm.templates import LITERAL, NAME, UNIT, Reading, readings, split_tokens
 from statmirror.operators.joins import join_saved
 
@@ -259,6 +259,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Keep the rows that `find_contamination` finds clean, with all their columns."""
-    tainted = _findings(docs, benchmark, rules).select("text_hash")
-    rows = docs.select(_text_hash(), F.struct("*").alias("doc"))
-    return rows.join(tainted, "text_hash", "left_anti").select("doc.*")
+    return drop_documents(docs, _text_hash(), _findings(docs, benchmark, rules).select("text_hash"))

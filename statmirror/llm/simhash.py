@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.llm.components import LINK_SCHEMA, LINKS_PER_TASK, label_components, star_links
-from statmirror.llm.tables import id_and_text, save_step
+from statmirror.llm.tables import drop_documents, id_and_text, save_step
 from statmirror.llm.tiles import pair_tiles
 from statmirror.operators.joins import join_saved
 from statmirror.operators.ranking import first_per_group
+from statmirror.sources.sieve import keep_matching
 
 BITS = 64
 SEED = 42
@@ -134,10 +135,11 @@ def drop_near_duplicates(
     leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
     verdicts = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("copies"))
     surplus = save_step(verdicts.where(~F.col("leads") | (F.col("copies") > 1)))
-    kept = docs.join(surplus.select("doc_id"), "doc_id", "left_anti")
+    doc_id = F.col("doc_id").cast("bigint")
+    kept = drop_documents(docs, doc_id, surplus.select("doc_id"))
     repeated = surplus.where("leads").select("doc_id")
     if not repeated.isEmpty():
-        rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("doc"))
-        firsts = first_per_group(rows, ["doc.doc_id"], [F.asc_nulls_last("doc.text")])
+        rows = keep_matching(docs.select(doc_id, F.struct("*").alias("doc")), repeated)
+        firsts = first_per_group(rows, ["doc_id"], [F.asc_nulls_last("doc.text")])
         kept = kept.unionByName(firsts.select("doc.*"))
     return kept

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmirror.sources.sieve import drop_matching
 from statmirror.sources.tables import table_path
 from statmirror.sources.workspace import materialize, shuffles_released
 
@@ -39,6 +40,15 @@ def save_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def drop_documents(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `key` is not in a saved table of one column.
+
+    They are filtered where they are read, so texts stay out of the shuffle of an anti join.
+    """
+    keyed = docs.select(key.alias(*dropped.columns), F.struct("*").alias("doc"))
+    return drop_matching(keyed, dropped).select("doc.*")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

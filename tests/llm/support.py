@@ -13,6 +13,7 @@ DOCS = "doc_id bigint, text string"
 CLASHING = """
     doc row node block score found spans pattern text_hash length start ids kind value trained
     component_id leads copies matches gaps mentions parts width n_links _place
+    _word _bits _key_doc_id _key_text_hash
 """.split()
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from statmirror.llm import decontamination, packing, pii, simhash
 from statmirror.llm.tables import save_step
-from tests.llm.support import frame, prose
-from tests.test_scale import largest_share, plan_of
+from statmirror.sources import sieve
+from tests.llm.support import ODD_DOCS, frame, prose, with_clashing_columns
+from tests.support.compare import assert_rows
+from tests.test_scale import largest_share, plan_of, shuffled
 
 ITEM = prose(1, 20)
 
@@ -34,6 +36,29 @@ def test_copies_are_found_contaminated_by_several_tasks(spark, docs):
     assert verdicts.where("contaminated").count() == 4000 and largest_share(verdicts) < 0.25
 
 
+@pytest.fixture(params=["near_duplicates", "contaminated"])
+def drop(request, spark):
+    if request.param == "near_duplicates":
+        return simhash.drop_near_duplicates
+    benchmark = frame(spark, [(1, ITEM)], "item_id bigint, text string")
+    return lambda docs: decontamination.drop_contaminated(docs, benchmark)
+
+
+def test_dropping_more_than_fits_a_broadcast_shuffles_no_text(docs, drop):
+    kept = drop(docs)
+    assert shuffled(kept, "text") + shuffled(kept, "doc") == 0
+    assert kept.where("doc_id > 0").count() == 4000
+
+
+def test_a_full_sieve_keeps_the_same_odd_rows(spark, drop, set_conf, monkeypatch):
+    leaked = [(n, f"{ITEM} {prose(n // 2, 30)}") for n in range(400)]
+    docs = with_clashing_columns(frame(spark, ODD_DOCS + leaked))
+    expected = drop(docs).collect()
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sieve, "WORD_BITS", 1)
+    assert_rows(drop(docs), expected)
+
+
 def test_a_phrase_in_all_texts_and_items_does_not_pair_them_all(spark):
     def numbered(pattern, name):
         word = F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjkpq")
