@@ -1,6 +1,6 @@
 """Replacing personal data in texts with surrogates, in DataFrame code alone.
 
-Mentions of e-mail addresses, phone, card and social security numbers, IPv4 addresses and people are
+Mentions of e-mail and IP addresses, phone, card and social security numbers, IBANs and people are
 reduced to canonical values, so that `(212) 555-0100` and `+1 212.555.0100` are one entity. Each
 entity gets one surrogate for the whole corpus, which is then written in each mention's own layout.
 
@@ -23,7 +23,9 @@ from statmirror.llm.surrogates import (
     GENDERED_ENDING,
     GIVEN_NAME,
     GIVEN_NAMES,
+    IBAN,
     IP_ADDRESS,
+    IPV6_ADDRESS,
     PHONE,
     SSN,
     assign_surrogates,
@@ -34,10 +36,37 @@ from statmirror.operators.joins import join_saved
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"^(?:\+\d{1,3}[ .-]|\+[17]|\+\d\d|1[ .-])"
-
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
+# The kinds whose value is their capitals and digits, however those are spaced.
+_SPACED_KINDS = (PHONE, CARD, SSN, IBAN)
+
+# European countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 EMAIL_PATTERN = r"[\p{L}\p{M}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
 NUMBER_PATTERNS = {
     IP_ADDRESS: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    IPV6_ADDRESS: (
+        rf"[23]\p{{XDigit}}{{3}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{1,5}}:{_HEX_GROUP}{{1,5}})"
+        r"(?!:\p{XDigit}|\.\d)"
+    ),
+    IBAN: "|".join(
+        rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
     CARD: r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     SSN: r"\d{3}-\d\d-\d{4}",
     PHONE: (
@@ -50,7 +79,10 @@ NUMBER_PATTERNS = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
 
 _GIVEN = list(itertools.chain(*GIVEN_NAMES.values()))
-_NUMBER = rf"(?=[\d+(])(?<![A-Za-z0-9])(?:{'|'.join(NUMBER_PATTERNS.values())})(?![A-Za-z0-9])"
+_NUMBER = (
+    r"(?=[\d+(A-Z])(?<![A-Za-z0-9])(?=[\d+(]|[A-Z]{2}\d)"
+    rf"(?:{'|'.join(NUMBER_PATTERNS.values())})(?![A-Za-z0-9])"
+)
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = (
     rf"(?!{_TITLE}(?!\p{{L}}))"
@@ -103,6 +135,13 @@ def _kind(mention: Column) -> Column:
     return kind.when(is_given, GIVEN_NAME).otherwise(FAMILY_NAME)
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address as its eight groups, in lower case and without leading zeros."""
+    omitted = F.repeat(F.lit(":0"), 8 - F.regexp_count(address, F.lit("[^:]+")))
+    whole = F.replace(F.lower(address), F.lit("::"), F.concat(omitted, F.lit(":")))
+    return F.regexp_replace(whole, "(?<=:)0+(?=[^:])", "")
+
+
 def _canonical(mentions: DataFrame) -> DataFrame:
     """Cut mentions into a `prefix` and `suffix` that stay and a `core`, and find its `value`."""
     kind, mention, core = F.col("kind"), F.col("mention"), F.col("core")
@@ -110,7 +149,8 @@ def _canonical(mentions: DataFrame) -> DataFrame:
     name = F.when(kind == FAMILY_NAME, mention).otherwise("")
     suffix = F.regexp_extract(name, GENDERED_ENDING, 0)
     core_length = F.length(mention) - F.length("prefix") - F.length("suffix")
-    value = F.when(kind.isin(PHONE, CARD, SSN), F.regexp_replace(core, r"\D", ""))
+    value = F.when(kind.isin(*_SPACED_KINDS), F.regexp_replace(core, "[^A-Z0-9]", ""))
+    value = value.when(kind == IPV6_ADDRESS, _all_groups(core))
     return (
         mentions.select("*", computed_once(_kind(mention).alias("kind")))
         .select("*", computed_once(prefix.alias("prefix"), suffix.alias("suffix")))
@@ -132,10 +172,14 @@ def _replacement() -> Column:
             F.substr(core, place + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(letter)
         ).otherwise(letter),
     )
-    same_separators = _interleave(F.split(core, r"\d"), characters(surrogate))
+    same_separators = _interleave(F.split(core, "[A-Z0-9]"), characters(surrogate))
+    in_capitals = core == F.upper(core)
+    figures = F.translate(F.when(in_capitals, F.upper(surrogate)).otherwise(surrogate), "0:", "")
+    same_zeros = _interleave(F.split(core, "[^0:]"), characters(figures))
     written = (
-        F.when(F.col("kind").isin(PHONE, CARD, SSN), same_separators)
-        .when(core == F.upper(core), F.upper(surrogate))
+        F.when(F.col("kind").isin(*_SPACED_KINDS), same_separators)
+        .when(F.col("kind") == IPV6_ADDRESS, same_zeros)
+        .when(in_capitals, F.upper(surrogate))
         .otherwise(F.array_join(same_case, ""))
     )
     return F.concat("prefix", written, "suffix")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import itertools
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from statmirror.functions.rowwise import computed_once, let
 from statmirror.llm.tables import save_step
 
-EMAIL, PHONE, CARD, SSN, IP_ADDRESS = "email", "phone", "card", "ssn", "ip_address"
+EMAIL, PHONE, CARD, SSN, IBAN = "email", "phone", "card", "ssn", "iban"
+IP_ADDRESS, IPV6_ADDRESS = "ip_address", "ipv6_address"
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
 # Common given names by script and gender.
@@ -148,6 +150,25 @@ def _card(value: Column, draw: Draw, extra: int) -> Column:
     return let(F.concat(F.left(value, F.lit(1)), middle), checked)
 
 
+def _iban(value: Column, draw: Draw, extra: int) -> Column:
+    """The country stays, letters and digits keep their places, and the check digits are valid."""
+    country = F.left(value, F.lit(2))
+
+    def redrawn(character: Column, place: Column) -> Column:
+        pool = F.when(character.rlike(r"\d"), _DIGITS).otherwise(string.ascii_uppercase)
+        return _pick(draw, place, pool)
+
+    def checked(account: Column) -> Column:
+        # Letters count as 10 to 35, and the check digits make the whole leave 1 modulo 97.
+        digits = _respell(F.concat(account, country, F.lit("00")), lambda c, _: F.conv(c, 36, 10))
+        remainder = F.aggregate(
+            characters(digits), F.lit(0), lambda rest, digit: (10 * rest + digit.cast("int")) % 97
+        )
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+    return let(_respell(F.concat(F.substr(value, F.lit(5)), F.lit("0" * extra)), redrawn), checked)
+
+
 def _ip_address(draw: Draw, extra: int) -> Column:
     """A unicast address. Once those are crowded, a port number sets it apart."""
     octets = [draw(0, 223) + 1, draw(1, 256), draw(2, 256), draw(3, 254) + 1]
@@ -155,6 +176,17 @@ def _ip_address(draw: Draw, extra: int) -> Column:
     return F.concat_ws(":", address, draw(4, 65535) + 1) if extra else address
 
 
+def _ipv6_address(value: Column, draw: Draw, extra: int) -> Column:
+    """Zeros stay, so it shortens like the original. Once crowded, a zone sets it apart."""
+
+    def redrawn(character: Column, place: Column) -> Column:
+        pool = F.when(place == 0, character).when(character.rlike("[1-9]"), _DIGITS[1:])
+        pool = pool.when(character.rlike("[a-f]"), "abcdef")
+        return _pick(draw, place, pool.otherwise(character))
+
+    return _respell(F.concat(value, F.lit(f"%{'1' * extra}" if extra else "")), redrawn)
+
+
 def _family_name(value: Column, draw: Draw, extra: int) -> Column:
     """Consonants and vowels in turn, in the name's script."""
     length = F.greatest(F.length(value), F.lit(5)) + extra
@@ -176,7 +208,9 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     surrogate = (
         F.when(kind == EMAIL, _email(value, draw, extra))
         .when(kind == CARD, _card(value, draw, extra))
+        .when(kind == IBAN, _iban(value, draw, extra))
         .when(kind == IP_ADDRESS, _ip_address(draw, extra))
+        .when(kind == IPV6_ADDRESS, _ipv6_address(value, draw, extra))
         .when(kind == GIVEN_NAME, given[value])
         .when(kind == FAMILY_NAME, _family_name(value, draw, extra))
         .otherwise(_number(value, draw, extra))

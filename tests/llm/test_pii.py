@@ -1,6 +1,7 @@
 """Surrogates keep type, format and coreference. All people and numbers here are made up."""
 
 import hmac
+import ipaddress
 import re
 
 import pytest
@@ -19,6 +20,9 @@ TEXTS = {
     "phones": "+1 (212) 555-0100|212.555.0100|+12125550100|(212) 555-0101|+44 20 7946 0000",
     "cards": "4000 1234 5678 9010|4000123456789010!!|3700-123456-78901",
     "others": "at 192.0.2.1, then 192.0.2.1. and 078-05-1120",
+    "accounts": "DE00 1234 5678 9012 3456 78|DE00123456789012345678|GB00 MADE 1234 5678 9012 34 OK",
+    "hosts": "2001:db8::a01|2001:0DB8:0:0:0000:0:0:0A01|[2001:db8::a01:0]:80",
+    "lookalikes": "DE00 1234 is short, XX00123456789012345678 from nowhere, 2024:01:02 12:30 a time",
     "people": (
         "Maria Quill met Mr. John O'Hare-Vane. Ms. Quill, or QUILL, is Maria; Quills are not."
     ),
@@ -77,8 +81,22 @@ def test_numbers_keep_layout_and_identity(rows, found):
     assert found["others"][0] == found["others"][1]
 
 
+def test_accounts_keep_country_and_layout_and_pass_their_check(rows, found):
+    spaced, solid, british = found["accounts"]
+    assert shape(rows["accounts"].text) == shape(TEXTS["accounts"])
+    assert spaced.replace(" ", "") == solid and (solid[:2], british[:2]) == ("DE", "GB")
+    for account in (solid, british.replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_spellings_of_an_ipv6_address_stay_one_address(rows, found):
+    short, long, other = map(ipaddress.IPv6Address, found["hosts"])
+    assert short == long != other and shape(rows["hosts"].text) == shape(TEXTS["hosts"])
+    assert rows["lookalikes"].text == TEXTS["lookalikes"]
+
+
 def test_no_original_is_left(found):
-    for name in ("emails", "phones", "cards", "others", "long"):
+    for name in ("emails", "phones", "cards", "others", "accounts", "hosts", "long"):
         assert not any(surrogate in TEXTS[name] for surrogate in found[name])
 
 
