@@ -20,7 +20,9 @@ TEXTS = {
     "phones": "+1 (212) 555-0100|212.555.0100|+12125550100|(212) 555-0101|+44 20 7946 0000",
     "cards": "4000 1234 5678 9010|4000123456789010!!|3700-123456-78901",
     "others": "at 192.0.2.1, then 192.0.2.1. and 078-05-1120",
-    "accounts": "DE00 1234 5678 9012 3456 78|DE00123456789012345678|GB00 MADE 1234 5678 9012 34 OK",
+    "accounts": (
+        "DE00 1234 5678 9012 3456 78|DE00123456789012345678|GB00 MADE 1234 5678 9012 34 OK"
+    ),
     "hosts": "2001:db8::a01|2001:0DB8:0:0:0000:0:0:0A01|[2001:db8::a01:0]:80",
     "lookalikes": "DE00 1234 is short, XX00123456789012345678 from nowhere, 2024:01:02 12:30 a time",
     "people": (
@@ -126,8 +128,10 @@ def test_surrogates_follow_the_key_and_not_the_other_rows(spark, rows):
 
 
 def test_a_crowded_format_stays_distinct(spark):
-    values = [str(number) for number in range(20, 45)]
-    entities = frame(spark, [("phone", value) for value in values * 2], "kind string, value string")
+    crowd = [("phone", str(number)) for number in range(20, 45)]
+    crowd += [("ipv6_address", f"2000:0:0:0:0:0:0:{number}") for number in range(1, 10)]
+    values = sorted(value for _, value in crowd)
+    entities = frame(spark, crowd * 2, "kind string, value string")
     assigned = surrogates.assign_surrogates(entities, KEY).collect()
     assert sorted(row.value for row in assigned) == values
     assert len({row.surrogate for row in assigned} - set(values)) == len(values)
