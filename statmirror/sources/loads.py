@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statmirror.functions.rowwise import row_checksum
 from statmirror.sources.sieve import sift
 from statmirror.sources.tables import SCHEMAS
+from statmirror.sources.task_sizes import ROW_GROUP_BYTES
 from statmirror.sources.versions import Version, VersionedFolder, write_version
 from statmirror.sources.workspace import materialize, writer_for
 
@@ -72,8 +73,9 @@ class Journal:
         return list(split_into_loads(rows, ARRIVAL[self.table], loads))
 
     def deliver(self, load: str, rows: DataFrame) -> None:
-        """Take a load, whole or not at all."""
-        write_version(writer_for(rows), self._folder.next_version(load))
+        """Take a load, whole or not at all. Small row groups let many tasks share its reading."""
+        writer = writer_for(rows).option("parquet.block.size", ROW_GROUP_BYTES)
+        write_version(writer, self._folder.next_version(load))
 
     def taken(self) -> DataFrame:
         """All rows of all loads; there must be a load."""

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmirror.operators.joins import join_saved
 from statmirror.sources.files import Files
 from statmirror.sources.sieve import drop_matching, sift, sift_out
+from statmirror.sources.task_sizes import bounded_tasks
 from statmirror.sources.versions import Version, VersionedFolder, write_version
 from statmirror.sources.workspace import has_bodies, materialize, writer_for
 
@@ -116,7 +119,8 @@ class _StoredTable(ABC):
             bucket = F.concat_ws("of", self._slot() % buckets, F.lit(buckets))
             dealt = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
             writer = writer_for(dealt).partitionBy(_BUCKET)
-        write_version(writer, version)
+        with nullcontext() if has_bodies(rows.schema) else bounded_tasks(rows):
+            write_version(writer, version)
         if len(live := self._live()) > max(1, self._compact_after):
             sizes = list(map(self._size, live))
             outweighed = (i for i in range(len(live) - 2) if sizes[i] <= sum(sizes[i + 1 :]))
@@ -160,7 +164,7 @@ class MergeTable(_StoredTable):
         """Commit a load, and return all merged rows of the keys that it touched."""
         added = self.add(load, rows)
         is_all = [version.label for version in self._live()] == [load]
-        return added if is_all else self.read(matching=added.select(*keys))
+        return added if is_all else self.read(matching=added.select(*keys).distinct())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The merged rows; with `matching`, only those that agree with one of its rows."""
@@ -171,7 +175,10 @@ class MergeTable(_StoredTable):
 
         def scan(some: Sequence[Version]) -> DataFrame:
             rows = self._scan(some, self.schema, slots)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            # A plain join would share its tasks with the merge and every later step by these keys.
+            return join_saved(rows, matching, matching.columns, "left_semi")
 
         if len(versions) < 2:
             rows = scan(versions)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from statmirror.sources.tables import read_table
+from statmirror.sources.task_sizes import bounded_tasks
 from statmirror.sources.workspace import scratch_scope
 from statmirror.streaming.landing import Landing
 
@@ -69,7 +70,9 @@ class StreamJob(ABC):
                 for landing, loads in zip(landings, waiting, strict=True):
                     if loads:
                         landing.deliver(*loads.popleft())
-                self.start(*(landing.stream() for landing in landings)).awaitTermination()
+                streams = [landing.stream() for landing in landings]
+                with bounded_tasks(streams[0]):
+                    self.start(*streams).awaitTermination()
         return self.result()
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
