@@ -14,6 +14,7 @@ from statmirror.functions.text import strip_code
 from statmirror.operators.frames import all_present
 from statmirror.operators.observations import FIGURE_KEY, clean
 from statmirror.sources.data_files import ROWS, Load
+from statmirror.sources.sieve import sift_repeated
 
 # Rank error of at most 0.1%, and a standard error of 0.8% in 8 KiB per distinct count.
 QUANTILE_ACCURACY = 1_000
@@ -39,13 +40,21 @@ def line_counts(load: Load) -> DataFrame:
 def repeated_figures(observations: DataFrame) -> DataFrame:
     """The figures with several rows: how many, from how many releases, and how far apart.
 
-    Rows are first counted per release and value, so a much repeated figure shrinks on the map side.
+    Figures with one row are shed where they are read. The others are first summed up per release,
+    so a much repeated figure shrinks on the map side. A release then counts with its first value
+    only, because a second distinct count would make Spark shuffle every row three times over.
     """
     rows = clean(observations.where(all_present(*FIGURE_KEY)))
-    counted = rows.groupBy(*FIGURE_KEY, "released_at", "value").count()
-    figures = counted.groupBy(*FIGURE_KEY).agg(
-        F.sum("count").alias("n"),
-        F.count_distinct("released_at").alias("releases"),
+    repeated = sift_repeated(rows.select(*FIGURE_KEY, "released_at", "value"), FIGURE_KEY)
+    # Adding zero turns a negative zero into a plain one.
+    releases = repeated.groupBy(*FIGURE_KEY, "released_at").agg(
+        F.count("*").alias("count"), F.collect_set(F.col("value") + 0.0).alias("values")
+    )
+    stated = releases.select("*", F.posexplode_outer("values").alias("place", "value"))
+    is_first = F.zeroifnull("place") == 0
+    figures = stated.groupBy(*FIGURE_KEY).agg(
+        F.sum(F.when(is_first, F.col("count"))).alias("n"),
+        F.count(F.when(is_first, F.col("released_at"))).alias("releases"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),

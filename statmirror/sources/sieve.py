@@ -7,9 +7,13 @@ million keys it lets under 1% of other rows through. With more it saves less; re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmirror.functions.rowwise import computed_once
+from statmirror.sources.task_sizes import bounded_tasks
 from statmirror.sources.workspace import materialize
 
 WORD_BITS = 22
@@ -51,6 +55,18 @@ def sift_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_sieve(rows, keys, "left_anti")
 
 
+def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur more than once, and a few more.
+
+    The rows are read twice. Only hashes of their keys are shuffled, once per task that has them.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    repeated = rows.groupBy(hashed).count().where(F.col("count") > 1).select("_hash")
+    with bounded_tasks(repeated):
+        repeated = materialize(repeated)
+    return sift(rows.select("*", computed_once(hashed)), repeated).drop("_hash")
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi join that shuffles next to none of the rows that it drops."""
     return sift(rows, keys).join(keys, keys.columns, "left_semi")

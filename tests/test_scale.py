@@ -202,6 +202,25 @@ def test_scans_of_the_observations_and_shuffles(spark, generated_dir, job, scans
     assert (plan.count("observations.parquet"), plan.count("Exchange hash")) == (scans, shuffles)
 
 
+@pytest.fixture
+def mostly_single_dir(tmp_path):
+    """Many figures with one row, and two with several."""
+    rows = [observation(f"S{n}", 2020, "Q01", float(n)) for n in range(500)]
+    rows += [observation("R", 2020, "Q01", value) for value in (-0.0, 0.0, 3.0)]
+    rows += [observation(" R ", 2020, "Q01", 3.0, released="2021-02-05")]
+    rows += [observation("M", 2020, "Q01", value) for value in (None, float("nan"))]
+    return write_tables(tmp_path, observations=rows)
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_the_audit_shuffles_only_repeated_figures(spark, mostly_single_dir, set_conf, broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    found = quality.repeated_key_audit(spark, mostly_single_dir)
+    assert shuffled(found, "series_id") == 3 + 4 + 3 and "Expand" not in plan_of(found)
+    expected = [("R", 2020, "Q01", 4, 2, 2, 0.0, 3.0), ("M", 2020, "Q01", 2, 1, 0, None, None)]
+    assert_rows(found, expected)
+
+
 def test_the_population_goes_to_the_filtered_rows(spark, generated_dir, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = population.first_quarter_population(spark, generated_dir)
