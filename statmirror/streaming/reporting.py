@@ -111,7 +111,7 @@ class ReleaseVolumeStream(StreamJob):
 
     Since a repeat may come at any time, every distinct row has to be remembered for good. They are
     kept as a Parquet table, which takes a fraction of the time and space of streaming state, and
-    a batch reads only the buckets of its own release days.
+    a batch reads only the buckets of its own release days. A large day is shared by many tasks.
     """
 
     inputs = ("observations",)

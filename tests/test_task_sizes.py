@@ -1,11 +1,15 @@
 """Large inputs are cut into more tasks, also where Spark's defaults would give them just one."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from statmirror.sources.tables import read_table, table_path
 from statmirror.sources.task_sizes import bounded_tasks
-from statmirror.streaming.reporting import BestYearStream
+from statmirror.streaming.reporting import BestYearStream, ReleaseVolumeStream
+from tests.support.compare import assert_rows
 
 ROWS = 30_000
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -71,3 +75,10 @@ def test_smaller_limits_stay_and_settings_are_restored_after_a_failure(spark, bu
         assert (spark.conf.get(SPLIT), spark.conf.get(ADVISORY)) == ("1MB", str(16 << 20))
         raise OSError
     assert spark.conf.getAll == before
+
+
+def test_one_large_release_day_is_read_and_stored_by_several_tasks(spark, bulky_dir, tmp_path):
+    job = ReleaseVolumeStream(spark, str(tmp_path))
+    assert fullest_task_of_a_backfill(job, bulky_dir) < ROWS / 2
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("seen/*/*/part-*")) < ROWS
+    assert_rows(job.result(), [(date(2021, 1, 5), ROWS, ROWS, 0)])
