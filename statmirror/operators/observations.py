@@ -13,6 +13,8 @@ from statmirror.defaults import ANNUAL_PERIOD, PERIODS
 from statmirror.functions.numbers import finite_or_null, is_finite, steady_mean
 from statmirror.operators.frames import all_present, trim_all_strings
 from statmirror.operators.ranking import first_per_group, highest_first, top_n
+from statmirror.sources.task_sizes import bounded_tasks
+from statmirror.sources.workspace import materialize
 
 # What identifies a figure. Revisions and repeated deliveries share it.
 FIGURE_KEY = ("series_id", "year", "period")
@@ -82,10 +84,15 @@ def annual_row_counts(rows: DataFrame) -> DataFrame:
 
 
 def figure_means(rows: DataFrame) -> DataFrame:
-    """Per figure: the number `n` of its rows and their mean `value`."""
-    return rows.groupBy(*FIGURE_KEY).agg(
+    """Per figure: the number `n` of its rows and their mean `value`.
+
+    A task holds nearly as many figures as it reads rows, so they are computed now, in small tasks.
+    """
+    means = rows.groupBy(*FIGURE_KEY).agg(
         F.count("*").alias("n"), steady_mean(F.col("value")).alias("value")
     )
+    with bounded_tasks(means):
+        return materialize(means)
 
 
 def peak_row(rows: DataFrame, series_id: str, period: str) -> DataFrame:

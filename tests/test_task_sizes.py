@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from statmirror.operators.observations import figure_means
 from statmirror.sources.tables import read_table, table_path
 from statmirror.sources.task_sizes import bounded_tasks
 from statmirror.streaming.reporting import BestYearStream, ReleaseVolumeStream
@@ -82,3 +83,15 @@ def test_one_large_release_day_is_read_and_stored_by_several_tasks(spark, bulky_
     assert fullest_task_of_a_backfill(job, bulky_dir) < ROWS / 2
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("seen/*/*/part-*")) < ROWS
     assert_rows(job.result(), [(date(2021, 1, 5), ROWS, ROWS, 0)])
+
+
+@pytest.fixture
+def marked_rows(spark, bulky_dir):
+    """Rows whose value is the number of the task that read them."""
+    rows = read_table(spark, bulky_dir, "observations")
+    return rows.withColumn("value", F.spark_partition_id().cast("double"))
+
+
+def test_means_of_many_figures_are_taken_by_several_tasks(marked_rows):
+    sizes = [size for _, size in figure_means(marked_rows).groupBy("value").sum("n").collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
