@@ -13,6 +13,7 @@ from statmirror.operators.ranking import first_per_group, highest_first
 from statmirror.operators.timeline import Timeline
 from statmirror.sources.data_files import parse_files
 from statmirror.sources.loads import Journal
+from statmirror.sources.sieve import sift_repeated
 from statmirror.sources.stored_tables import KeyedTable, MergeTable
 from statmirror.sources.tables import SCHEMAS
 
@@ -86,8 +87,12 @@ class BestYearReport:
 
 
 def revisions(rows: DataFrame) -> DataFrame:
-    """Each release of usable rows that changed a figure, numbered per figure as `revision`."""
-    published = rows.groupBy(*FIGURE_KEY, "released_at").agg(
+    """Each release of usable rows that changed a figure, numbered per figure as `revision`.
+
+    A figure with a single row has no revision, so it is shed before any sort or window.
+    """
+    restated = sift_repeated(rows.select(*FIGURE_KEY, "released_at", "value"), FIGURE_KEY)
+    published = restated.groupBy(*FIGURE_KEY, "released_at").agg(
         rounded_mean(F.col("value")).alias("value")
     )
     releases = Timeline.by_time(FIGURE_KEY, "released_at")

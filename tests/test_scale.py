@@ -20,7 +20,7 @@ from statmirror.sources.publisher import RecordedPublisher
 from statmirror.sources.tables import read_table
 from tests.support import awkward
 from tests.support.compare import assert_rows
-from tests.support.rows import frame, observation, stored, write_tables
+from tests.support.rows import at, frame, observation, stored, write_tables
 
 
 def plan_of(rows):
@@ -221,6 +221,14 @@ def test_the_audit_shuffles_only_repeated_figures(spark, mostly_single_dir, set_
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_revisions_shuffle_only_repeated_figures(spark, mostly_single_dir, set_conf, broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    found = releases.revision_history(spark, mostly_single_dir)
+    assert shuffled(found, "series_id") == 7
+    assert_rows(found, [("R", 2020, "Q01", at("2021-02-05"), at("2021-01-05"), 1, 1.0, 3.0)])
+
+
 def test_the_population_goes_to_the_filtered_rows(spark, generated_dir, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = population.first_quarter_population(spark, generated_dir)
