@@ -185,12 +185,16 @@ class MergeTable(_StoredTable):
         elif self._keys and self._size(versions[0]) > sum(map(self._size, versions[1:])):
             old, new = scan(versions[:1]), scan(versions[1:])
             touched = new.select(*self._keys)
-            merged = self._merge(sift(old, touched).unionByName(new)).select(*self.columns)
+            merged = self._merge_stored(sift(old, touched).unionByName(new)).select(*self.columns)
             rows = sift_out(old, touched).unionByName(merged)
         else:
-            rows = self._merge(scan(versions))
+            rows = self._merge_stored(scan(versions))
         return rows.select(*self.columns)
 
+    def _merge_stored(self, rows: DataFrame) -> DataFrame:
+        """Each version is merged already, so sorting it before the shuffle would shed nothing."""
+        return self._merge(rows.repartition(*self._keys) if self._keys else rows)
+
     def _compact(self, versions: Sequence[Version], after: int) -> None:
         self._write(self._merged(versions), self._folder.next_version(f"{_COMPACTED}{after}"))
 

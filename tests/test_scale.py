@@ -188,6 +188,17 @@ def test_a_one_series_batch_reads_only_its_own_state(spark, generated_dir, tmp_p
     assert shuffled(latest.table.read(), "value") == 2 and latest.table.read().count() == figures
 
 
+@pytest.mark.parametrize("sizes", [(500, 1), (1, 500)])
+def test_stored_releases_are_not_sorted_where_they_are_read(spark, tmp_path, sizes):
+    latest = LatestReleases(spark, str(tmp_path))
+    for load, size in enumerate(sizes):
+        rows = [observation(f"S{n}", 2020, "Q01", float(load)) for n in range(size)]
+        latest.merge(f"load{load}", frame(spark, "observations", rows))
+    found = latest.table.read().select("series_id", "value")
+    assert "Sort" not in plan_of(found).rpartition("Exchange hashpartitioning")[2]
+    assert_rows(found, [(f"S{n}", float(n < sizes[1])) for n in range(500)])
+
+
 @pytest.mark.parametrize(
     ("job", "scans", "shuffles"),
     [

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmirror.operators.observations import figure_means
+from statmirror.operators.releases import LatestReleases
 from statmirror.sources.tables import read_table, table_path
 from statmirror.sources.task_sizes import bounded_tasks
 from statmirror.streaming.reporting import BestYearStream, ReleaseVolumeStream
@@ -95,3 +96,10 @@ def marked_rows(spark, bulky_dir):
 def test_means_of_many_figures_are_taken_by_several_tasks(marked_rows):
     sizes = [size for _, size in figure_means(marked_rows).groupBy("value").sum("n").collect()]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_a_large_load_of_releases_is_merged_by_several_tasks(spark, marked_rows, tmp_path):
+    latest = LatestReleases(spark, str(tmp_path))
+    latest.merge("all", marked_rows)
+    sizes = [size for _, size in latest.table.read().groupBy("value").count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
